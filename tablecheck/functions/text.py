@@ -9,8 +9,8 @@ from tablecheck.functions.numbers import ASCII_WHITESPACE
 
 # Characters removed around an id before matching it to the registry:
 # ASCII whitespace plus the no-break space U+00A0.
-ID_PADDING = ASCII_WHITESPACE + " "
-NON_BREAKING_HYPHEN = "‑"
+ID_PADDING = ASCII_WHITESPACE + "\u00a0"
+NON_BREAKING_HYPHEN = "\u2011"
 
 
 def _col(c: str | Column) -> Column:

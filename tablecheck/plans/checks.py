@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.operators import rules as R
 from tablecheck.operators.verify import verify
+from tablecheck.plans import sqltext as S
 from tablecheck.plans.tables import RECORD_COLUMNS, load
 
 CHECK_COLUMNS = ["column_name", "passed_rows", "scope_rows", "metric", "status"]
@@ -100,3 +101,27 @@ def satisfies_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
     rule = R.satisfies("GENDER = 'F' OR STATE = 'PARIS'", label="female or Paris")
     result = verify(_feed(spark, data_dir), R.numbered([rule]))
     return result.select("label", "passed_rows", "scope_rows", "metric", "status")
+
+
+# -- the same checks restated in DuckDB SQL, for tests ------------------------
+
+COMPLETENESS_SQL = S.check_sql([(c, f"{S.q(c)} IS NOT NULL", None) for c in RECORD_COLUMNS])
+ALLOWED_VALUES_SQL = S.check_sql([
+    ("STATE", "\"STATE\" IS NULL OR \"STATE\" IN ('PARIS', 'INDIA', 'OKLAHOMA')", None),
+    ("GENDER", "\"GENDER\" IS NULL OR \"GENDER\" IN ('M', 'F')", None)])
+NON_NEGATIVE_SQL = S.check_sql([(c, f"COALESCE({S.num(c)}, 0) >= 0", None) for c in ("AGE", "SALARY")])
+POSITIVE_SQL = S.check_sql([(c, f"{S.q(c)} IS NULL OR {S.num(c)} > 0", None) for c in ("AGE", "SALARY")])
+AGE_RANGE_SQL = S.check_sql([("AGE", f"{S.num('AGE')} BETWEEN 0 AND 100", None)])
+AGE_FRACTIONAL_RANGE_SQL = S.check_sql([("AGE", f"{S.num('AGE')} BETWEEN 0.5 AND 100.95", None)])
+BLANK_SQL = S.check_sql([(c, f"{S.q(c)} IS NULL OR {S.q(c)} = ''", None) for c in ("DISTIBUTOR_ID", "STATE")])
+UPPERCASE_SQL = S.check_sql([(c, f"{S.q(c)} IS NULL OR {S.q(c)} = upper({S.q(c)})", None)
+                             for c in ("DISTIBUTOR_ID", "STATE", "GENDER")])
+TRIMMED_SQL = S.check_sql([(c, f"{S.q(c)} IS NULL OR {S.q(c)} = trim({S.q(c)}, ' ')", None)
+                           for c in RECORD_COLUMNS])
+AGE_NULL_SQL = S.check_sql([("AGE", '"AGE" IS NULL', None)])
+STATE_AND_AGE_NULL_SQL = S.check_sql([("STATE,AGE", '"STATE" IS NULL AND "AGE" IS NULL', None)])
+SALARY_ZERO_SQL = S.check_sql([("SALARY", f"{S.num('SALARY')} = 0", None)])
+SALARY_ZERO_FOR_MINORS_SQL = S.check_sql([("SALARY", f"{S.num('SALARY')} = 0", f"{S.num('AGE')} < 15")])
+FEMALE_OR_PARIS_SQL = S.with_metric(
+    S.counts_select("'female or Paris' AS label", "\"GENDER\" = 'F' OR \"STATE\" = 'PARIS'", None,
+                    "distributor_feed"), label_col="label")

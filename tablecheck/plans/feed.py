@@ -49,3 +49,26 @@ def apply_to_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return trim_fn(_feed(spark, data_dir), RECORD_COLUMNS)
+
+
+# -- DuckDB restatements, for tests --------------------------------------------
+
+LATEST_DELIVERY_ROWS_SQL = (
+    "SELECT DISTINCT f.* FROM distributor_feed f JOIN "
+    "(SELECT src_file, max(landed_at) AS m FROM distributor_feed GROUP BY src_file) l "
+    "ON f.src_file = l.src_file AND f.landed_at = l.m")
+DELIVERIES_SQL = (
+    "SELECT src_file, landed_at, min(batch_date) AS batch_date, count(*) AS rows, "
+    "count(DISTINCT line_no) AS distinct_lines, count(*) - count(DISTINCT line_no) AS repeated_rows, "
+    "CAST(floor((epoch_us(landed_at) - epoch_us(CAST(min(batch_date) AS TIMESTAMP))) / 86400000000.0) "
+    "AS INTEGER) AS late_days, "
+    "CAST(row_number() OVER (PARTITION BY src_file ORDER BY landed_at) AS INTEGER) AS delivery_no "
+    "FROM distributor_feed GROUP BY src_file, landed_at")
+LATEST_RECORDS_SQL = (
+    "SELECT DISTIBUTOR_ID, STATE, GENDER, AGE, SALARY, src_file, line_no, landed_at, records FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY DISTIBUTOR_ID ORDER BY landed_at DESC, line_no DESC, "
+    "src_file DESC) AS rn, count(*) OVER (PARTITION BY DISTIBUTOR_ID) AS records "
+    "FROM distributor_feed WHERE DISTIBUTOR_ID IS NOT NULL) WHERE rn = 1")
+TRIMMED_FEED_SQL = (
+    "SELECT src_file, line_no, batch_date, landed_at, "
+    + ", ".join(f"trim({c}, ' ') AS {c}" for c in RECORD_COLUMNS) + " FROM distributor_feed")

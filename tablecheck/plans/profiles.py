@@ -11,6 +11,7 @@ from tablecheck.functions.numbers import number
 from tablecheck.functions.text import canonical_id
 from tablecheck.operators import profile as P
 from tablecheck.operators.membership import flag_membership, lookup_join
+from tablecheck.plans import sqltext as S
 from tablecheck.plans.tables import RECORD_COLUMNS, load
 
 QUANTILE_PROBABILITIES = [0.01, 0.25, 0.5, 0.75, 0.99]
@@ -126,3 +127,57 @@ def fixable_distributor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def retired_distributor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from tablecheck.operators.feed import retired_rows
     return retired_rows(_feed(spark, data_dir), load(spark, data_dir, "distributor_registry"))
+
+
+def suggest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate rules for the distributor record and rate table columns."""
+    from tablecheck.operators.suggest import suggest_rules as suggest
+    from tablecheck.plans.tables import RATE_KEYS, RATE_VALUES
+    feed = suggest(_feed(spark, data_dir), "DISTRIBUTOR", RECORD_COLUMNS)
+    rates = suggest(load(spark, data_dir, "rate_extract"), "RATE_TABLE", RATE_KEYS + RATE_VALUES)
+    return feed.unionByName(rates)
+
+
+# -- DuckDB restatements, for tests --------------------------------------------
+
+def _profile_one(c: str) -> str:
+    qc = S.q(c)
+    return (f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {qc} IS NULL) AS nulls, "
+            f"count(*) FILTER (WHERE {qc} = '') AS empties, count(DISTINCT {qc}) AS distinct_values, "
+            f"CAST(min(length({qc})) AS INTEGER) AS min_length, CAST(max(length({qc})) AS INTEGER) AS max_length, "
+            f"count({S.num(c)}) AS numeric, min({S.num(c)}) AS min_number, max({S.num(c)}) AS max_number "
+            f"FROM distributor_feed")
+
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(_profile_one(c) for c in RECORD_COLUMNS)
+PARSE_FAILURES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {S.q(c)} AS value, count(*) AS rows FROM distributor_feed "
+    f"WHERE {S.q(c)} IS NOT NULL AND {S.num(c)} IS NULL GROUP BY {S.q(c)}" for c in ("AGE", "SALARY"))
+TOP_IDS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY rows DESC, DISTIBUTOR_ID) AS INTEGER) AS rank, DISTIBUTOR_ID, "
+    "rows, rows / (SELECT count(*) FROM distributor_feed)::DOUBLE AS share FROM ("
+    "SELECT DISTIBUTOR_ID, count(*) AS rows FROM distributor_feed WHERE DISTIBUTOR_ID IS NOT NULL "
+    "GROUP BY DISTIBUTOR_ID) QUALIFY rank <= 10")
+VALUE_FREQUENCIES_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{c}' AS column_name, CAST(row_number() OVER (ORDER BY count(*) DESC, "
+    f"{S.q(c)} ASC NULLS LAST) AS INTEGER) AS rank, {S.q(c)} AS value, count(*) AS rows, "
+    f"count(*) / (SELECT count(*) FROM distributor_feed)::DOUBLE AS share FROM distributor_feed "
+    f"GROUP BY {S.q(c)} QUALIFY rank <= 10)" for c in ("STATE", "GENDER"))
+COMPLETENESS_BY_DATE_SQL = " UNION ALL ".join(
+    f"SELECT batch_date, '{c}' AS column_name, count(*) AS rows, count({S.q(c)}) AS non_null, "
+    f"count({S.q(c)}) / count(*)::DOUBLE AS completeness FROM distributor_feed GROUP BY batch_date"
+    for c in RECORD_COLUMNS)
+UNKNOWN_IDS_SQL = (
+    "SELECT DISTIBUTOR_ID, count(*) AS rows, count(DISTINCT src_file) AS files, "
+    "min(landed_at) AS first_landed_at FROM distributor_feed WHERE DISTIBUTOR_ID IS NOT NULL "
+    "AND DISTIBUTOR_ID NOT IN (SELECT DISTIBUTOR_ID FROM distributor_registry) GROUP BY DISTIBUTOR_ID")
+_CANONICAL = f"upper(replace(trim(f.DISTIBUTOR_ID, {S.ASCII_WS} || chr(160)), chr(8209), '-'))"
+FIXABLE_IDS_SQL = (
+    f"SELECT f.DISTIBUTOR_ID, r.DISTIBUTOR_ID AS registry_id, count(*) AS rows FROM distributor_feed f "
+    f"JOIN distributor_registry r ON {_CANONICAL} = r.DISTIBUTOR_ID "
+    f"WHERE f.DISTIBUTOR_ID NOT IN (SELECT DISTIBUTOR_ID FROM distributor_registry) "
+    f"GROUP BY f.DISTIBUTOR_ID, r.DISTIBUTOR_ID")
+RETIRED_ROWS_SQL = (
+    "SELECT f.src_file, f.line_no, f.landed_at, f.DISTIBUTOR_ID, f.batch_date, r.retired_on "
+    "FROM distributor_feed f JOIN distributor_registry r ON f.DISTIBUTOR_ID = r.DISTIBUTOR_ID "
+    "WHERE r.retired_on IS NOT NULL AND f.batch_date > r.retired_on")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablecheck.functions.numbers import number
 from tablecheck.operators import compare as C
 from tablecheck.operators.normalize import round_columns as round_fn, round_half_away, select_normalized as select_fn
+from tablecheck.plans import sqltext as S
 from tablecheck.plans.tables import RATE_KEYS, RATE_MEASURES, RATE_VALUES, load
 
 EXTRACT, PUBLISHED = "rate_extract", "rate_published"
@@ -85,3 +86,52 @@ def rate_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
                                           F.collect_list("y").alias("present"))
     missing = F.array_sort(F.array_except(F.sequence("first_year", "last_year"), F.col("present")))
     return per.select(*SERIES_KEYS, "first_year", "last_year", "years", missing.alias("missing"))
+
+
+# -- DuckDB restatements, for tests --------------------------------------------
+
+def _keys(trim: bool = False) -> str:
+    return ", ".join(f"trim({S.q(k)}, ' ') AS {S.q(k)}" if trim else S.q(k) for k in RATE_KEYS)
+
+
+SYMMETRIC_DIFFERENCE_SQL = (
+    f"WITH a AS (SELECT DISTINCT {_keys()}, \"LM_ACPT\" FROM rate_extract), "
+    f"b AS (SELECT DISTINCT {_keys()}, \"LM_ACPT\" FROM rate_published) "
+    f"SELECT *, 'extract' AS side FROM (SELECT * FROM a EXCEPT SELECT * FROM b) "
+    f"UNION ALL SELECT *, 'published' AS side FROM (SELECT * FROM b EXCEPT SELECT * FROM a)")
+LM_AC_EQUAL_SQL = (
+    f"WITH a AS (SELECT DISTINCT {_keys()}, \"LM_AC\" FROM rate_extract), "
+    f"b AS (SELECT DISTINCT {_keys()}, \"LM_AC\" FROM rate_published), "
+    f"d AS (SELECT * FROM (SELECT * FROM a EXCEPT SELECT * FROM b) "
+    f"UNION ALL SELECT * FROM (SELECT * FROM b EXCEPT SELECT * FROM a)) "
+    f"SELECT 'LM_AC' AS column_name, count(*) = 0 AS equal, "
+    f"CASE WHEN count(*) = 0 THEN 'Success' ELSE 'Failure' END AS status FROM d")
+KEY_PRESENCE_SQL = (
+    f"WITH a AS (SELECT DISTINCT {_keys(True)} FROM rate_extract), "
+    f"b AS (SELECT DISTINCT {_keys(True)} FROM rate_published) "
+    f"SELECT 'both' AS side, (SELECT count(*) FROM (SELECT * FROM a INTERSECT SELECT * FROM b)) AS keys "
+    f"UNION ALL SELECT 'extract_only', (SELECT count(*) FROM (SELECT * FROM a EXCEPT SELECT * FROM b)) "
+    f"UNION ALL SELECT 'published_only', (SELECT count(*) FROM (SELECT * FROM b EXCEPT SELECT * FROM a))")
+DUPLICATE_KEYS_SQL = (
+    f"WITH full_rows AS (SELECT *, count(*) AS n FROM rate_extract GROUP BY ALL) "
+    f"SELECT {_keys()}, sum(n)::BIGINT AS rows, count(*) AS distinct_rows, count(*) > 1 AS conflict "
+    f"FROM full_rows GROUP BY {_keys()} HAVING sum(n) >= 2")
+ROUNDED_EXTRACT_SQL = (
+    f"SELECT {_keys()}, "
+    + ", ".join(f"round({S.num(v)}) + 0.0 AS {S.q(v)}" for v in RATE_VALUES)
+    + " FROM rate_extract")
+NORMALIZED_PUBLISHED_SQL = (
+    f"SELECT {_keys(True)}, " + ", ".join(S.q(v) for v in RATE_MEASURES) + " FROM rate_published")
+
+
+def _reconcile_one(v: str) -> str:
+    side = f"SELECT DISTINCT {_keys(True)}, round({S.num(v)}) + 0.0 AS v FROM"
+    return (f"SELECT '{v}' AS column_name, "
+            f"(SELECT count(*) FROM ({side} rate_extract EXCEPT {side} rate_published)) AS only_a, "
+            f"(SELECT count(*) FROM ({side} rate_published EXCEPT {side} rate_extract)) AS only_b")
+
+
+RATE_RECONCILE_SQL = (
+    "SELECT column_name, only_a, only_b, only_a = 0 AND only_b = 0 AS equal, "
+    "CASE WHEN only_a = 0 AND only_b = 0 THEN 'Success' ELSE 'Failure' END AS status FROM ("
+    + " UNION ALL ".join(_reconcile_one(v) for v in RATE_VALUES) + ")")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablecheck.operators import report as rpt
 from tablecheck.operators.rules import Rule, load_rule_set
 from tablecheck.operators.verify import flag_rows, verify
+from tablecheck.plans import sqltext as S
 from tablecheck.plans.tables import FEED_COLUMNS, RECORD_COLUMNS, load
 from tablecheck.session import run_folder
 from tablecheck.sources.writers import write_report_csv, write_summary_tsv
@@ -167,3 +168,30 @@ def quarantine_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     written = spark.read.parquet(base)
     cols = ["src_file", "line_no", "landed_at", *RECORD_COLUMNS, "failed", "clean"]
     return written.select(*cols)
+
+
+# -- DuckDB restatements of the DISTRIBUTOR results, for tests ----------------
+
+_COUNTS = S.with_labels(S.distributor_counts_sql())
+DISTRIBUTOR_CHECK_RESULTS_SQL = (
+    f"SELECT check_name AS \"check\", ordinal, label AS \"constraint\", passed_rows, scope_rows, "
+    f"status AS constraint_status FROM ({_COUNTS})")
+DISTRIBUTOR_REPORT_SQL = (
+    f"SELECT 'DISTRIBUTOR' AS FileName, column_name AS ColumnName, "
+    f"'DISTRIBUTOR_TC_' || ordinal AS TestCaseID, status AS Result, "
+    f"replace(label, ',', '|') AS TestCase FROM ({_COUNTS})")
+STANDARDIZED_RESULTS_SQL = (
+    f"SELECT ordinal, 'DISTRIBUTOR' AS FileName, column_name AS ColumnName, label AS TestCase, "
+    f"status AS Result FROM ({_COUNTS})")
+COMPLIANCE_BY_RULE_SQL = (
+    f"SELECT ordinal, label, CASE WHEN scope_rows = 0 THEN NULL "
+    f"ELSE passed_rows::DOUBLE / scope_rows END AS compliance FROM ({_COUNTS})")
+SUMMARY_LINES_SQL = (
+    f"SELECT ordinal, 'DISTRIBUTOR' || chr(9) || column_name || chr(9) || label || chr(9) || status "
+    f"AS line FROM ({_COUNTS})")
+BATCH_DATE_RESULTS_SQL = (
+    f"SELECT batch_date, ordinal, passed_rows, scope_rows, status "
+    f"FROM ({S.distributor_counts_sql(['batch_date'])})")
+DELIVERY_RESULTS_SQL = (
+    f"SELECT src_file, landed_at, ordinal, passed_rows, scope_rows, status "
+    f"FROM ({S.distributor_counts_sql(['src_file', 'landed_at'])})")
