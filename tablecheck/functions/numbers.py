@@ -49,3 +49,13 @@ def number_sql(column: str) -> str:
     stripped = f"btrim({quoted}, {ws})"
     return (f"(CASE WHEN {stripped} RLIKE '{PLAIN_DECIMAL}' "
             f"THEN try_cast({stripped} AS DOUBLE) END)")
+
+
+def numeric_sql(column: str, data_type: DataType | None = None) -> str:
+    """SQL text of `numeric` for a column name."""
+    if data_type is None or isinstance(data_type, StringType):
+        return number_sql(column)
+    quoted = "`" + column.replace("`", "``") + "`"
+    if isinstance(data_type, NumericType):
+        return f"CAST({quoted} AS DOUBLE)"
+    return number_sql(column).replace(quoted, f"CAST({quoted} AS STRING)")

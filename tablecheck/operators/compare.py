@@ -16,6 +16,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecheck.functions.numbers import number_sql
+
 SIDE = "__side"
 
 
@@ -84,27 +86,30 @@ def key_presence(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
         .select("side", F.col("keys").cast("bigint").alias("keys"))
 
 
-def cell_differences(a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str],
-                     value_fn) -> DataFrame:
+def cell_differences(a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """For keys present in both tables and each value column, the sets of
-    distinct `value_fn(column)` over the key's rows in a and in b, where
-    they differ: keys, column_name, a_values, b_values (ascending, NULL
-    first)."""
-    def long(df: DataFrame) -> DataFrame:
-        projected = df.select(*keys, *[value_fn(v).alias(v) for v in values])
-        return projected.unpivot(list(keys), list(values), "column_name", "value")
-
-    sides = tuple_sides(long(a), long(b), [*keys, "column_name", "value"])
-    per = sides.groupBy(*keys, "column_name").agg(
-        F.max(F.col("in_a").cast("int")).alias("key_in_a"),
-        F.max(F.col("in_b").cast("int")).alias("key_in_b"),
-        F.max((F.col("in_a") != F.col("in_b")).cast("int")).alias("differs"),
-        F.collect_list(F.when(F.col("in_a"), F.struct(F.col("value").alias("v")))).alias("av"),
-        F.collect_list(F.when(F.col("in_b"), F.struct(F.col("value").alias("v")))).alias("bv"))
-    diff = per.where((F.col("key_in_a") == 1) & (F.col("key_in_b") == 1) & (F.col("differs") == 1))
-    return diff.select(*keys, "column_name",
-                       F.sort_array(F.transform("av", lambda s: s["v"])).alias("a_values"),
-                       F.sort_array(F.transform("bv", lambda s: s["v"])).alias("b_values"))
+    distinct numbers (NULL for text without one) over the key's rows in a
+    and in b, where they differ: keys, column_name, a_values, b_values
+    (ascending, NULL first).
+
+    Both tables are unpivoted to (keys, column_name, value) and grouped
+    once; each side's set is collected per key and column, which holds as
+    many entries as the key has distinct values."""
+    def long(df: DataFrame, side: int) -> DataFrame:
+        nums = [f"{number_sql(v)} AS `{v}`" for v in values]
+        projected = df.selectExpr(*[f"`{k}`" for k in keys], *nums)
+        return projected.unpivot(list(keys), list(values), "column_name", "value") \
+            .withColumn(SIDE, F.lit(side))
+
+    rows = long(a, 0).unionByName(long(b, 1))
+    wrapped = F.struct(F.col("value").alias("v"))
+    per = rows.groupBy(*keys, "column_name").agg(
+        F.collect_set(F.when(F.col(SIDE) == 0, wrapped)).alias("av"),
+        F.collect_set(F.when(F.col(SIDE) == 1, wrapped)).alias("bv"))
+    a_values = F.sort_array("av")["v"]
+    b_values = F.sort_array("bv")["v"]
+    diff = per.where((F.size("av") > 0) & (F.size("bv") > 0) & (a_values != b_values))
+    return diff.select(*keys, "column_name", a_values.alias("a_values"), b_values.alias("b_values"))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

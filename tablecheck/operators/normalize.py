@@ -11,7 +11,7 @@ from typing import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecheck.functions.numbers import numeric
+from tablecheck.functions.numbers import numeric_sql
 
 
 def apply_to_columns(df: DataFrame, columns: Sequence[str], fn: Callable[[Column], Column]) -> DataFrame:
@@ -32,13 +32,24 @@ def round_half_away(x: Column) -> Column:
 
 def round_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The listed columns as numbers rounded to whole units (doubles);
-    values without a number become NULL."""
+    values without a number become NULL. Other columns keep their place."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.withColumns({c: round_half_away(numeric(F.col(f"`{c}`"), types.get(c))) for c in columns})
+    chosen = set(columns)
+    return df.selectExpr(*[f"round({numeric_sql(c, types.get(c))}, 0) + 0.0D AS {_q(c)}"
+                           if c in chosen else _q(c) for c in df.columns])
+
+
+def trim_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The listed columns without outer U+0020 spaces; others unchanged."""
+    chosen = set(columns)
+    return df.selectExpr(*[f"trim({_q(c)}) AS {_q(c)}" if c in chosen else _q(c) for c in df.columns])
 
 
 def select_normalized(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Key columns with outer spaces trimmed, then the value columns as
     they are. Nothing is grouped or rounded."""
-    return df.select(*[F.trim(F.col(f"`{k}`")).alias(k) for k in keys],
-                     *[F.col(f"`{v}`") for v in values])
+    return df.selectExpr(*[f"trim({_q(k)}) AS {_q(k)}" for k in keys], *[_q(v) for v in values])
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

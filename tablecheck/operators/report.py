@@ -53,6 +53,16 @@ def format_report(standard: DataFrame) -> DataFrame:
         "Result", F.regexp_replace("TestCase", ",", "|").alias("TestCase"))
 
 
+def report_with_lines(standard: DataFrame) -> DataFrame:
+    """The report columns plus each rule's summary line, in one projection."""
+    parts = [F.coalesce(F.col(c), F.lit("")) for c in ("FileName", "ColumnName", "TestCase", "Result")]
+    return standard.select(
+        "ordinal", "FileName", "ColumnName",
+        F.concat(F.col("FileName"), F.lit("_TC_"), F.col("ordinal").cast("string")).alias("TestCaseID"),
+        "Result", F.regexp_replace("TestCase", ",", "|").alias("TestCase"),
+        F.concat_ws("\t", *parts).alias("line"))
+
+
 def summary_lines(standard: DataFrame) -> DataFrame:
     """ordinal, line: FileName, ColumnName, TestCase and Result joined by tabs."""
     parts = [F.coalesce(F.col(c), F.lit("")) for c in ("FileName", "ColumnName", "TestCase", "Result")]

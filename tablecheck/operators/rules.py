@@ -43,7 +43,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tablecheck.functions.numbers import number_sql, numeric
+from tablecheck.functions.numbers import number_sql, numeric_sql
 
 KINDS = (
     "complete", "contained_in", "in_registry", "non_negative", "positive",
@@ -145,59 +145,85 @@ class Rule:
         return k
 
     # -- compilation --------------------------------------------------------
-    def predicate(self, schema: StructType) -> Column:
-        """Boolean column that is TRUE where the row passes the rule."""
-        types = {f.name.lower(): f.dataType for f in schema.fields}
+    def numeric_columns(self) -> list[str]:
+        """Columns whose number the rule reads."""
+        if self.kind in ("non_negative", "positive", "in_range", "in_range_double", "equals"):
+            return [self.column]
+        return []
+
+    def predicate_sql(self, schema: StructType, numbers: dict[str, str] | None = None) -> str:
+        """SQL text that is TRUE where the row passes the rule.
 
-        def col(name: str) -> Column:
-            return F.col(_quote(name))
+        `numbers` maps a column to a column already holding its number, so
+        that a number is parsed once per row however many rules read it."""
+        types = {f.name.lower(): f.dataType for f in schema.fields}
+        numbers = numbers or {}
 
-        def text(name: str) -> Column:
+        def text(name: str) -> str:
             dt = types.get(name.lower())
-            return col(name) if isinstance(dt, StringType) or dt is None else col(name).cast("string")
+            q = _quote(name)
+            return q if isinstance(dt, StringType) or dt is None else f"CAST({q} AS STRING)"
 
-        def num(name: str) -> Column:
-            return numeric(col(name), types.get(name.lower()))
+        def num(name: str) -> str:
+            if name in numbers:
+                return _quote(numbers[name])
+            return numeric_sql(name, types.get(name.lower()))
 
         c, a, k = self.column, self.args, self.kind
+        qc = _quote(c) if c else None
         if k == "complete":
-            return col(c).isNotNull()
+            return f"({qc} IS NOT NULL)"
         if k == "contained_in":
-            return col(c).isNull() | text(c).isin(list(a))
+            listed = ", ".join(sql_string(v) for v in a)
+            return f"({qc} IS NULL OR {text(c)} IN ({listed}))" if a else f"({qc} IS NULL)"
         if k == "in_registry":
-            return col(c).isNull() | F.col(registry_flag(c))
+            return f"({qc} IS NULL OR {_quote(registry_flag(c))})"
         if k == "non_negative":
-            return F.coalesce(num(c), F.lit(0.0)) >= 0
+            return f"(COALESCE({num(c)}, 0.0D) >= 0)"
         if k == "positive":
-            return col(c).isNull() | (num(c) > 0)
+            return f"({qc} IS NULL OR {num(c)} > 0)"
         if k in ("in_range", "in_range_double"):
-            return num(c).between(float(a[0]), float(a[1]))
+            return f"({num(c)} BETWEEN {float(a[0])!r}D AND {float(a[1])!r}D)"
         if k == "uppercase":
-            return col(c).isNull() | (text(c) == F.upper(text(c)))
+            return f"({qc} IS NULL OR {text(c)} = upper({text(c)}))"
         if k == "trimmed":
-            return col(c).isNull() | (text(c) == F.trim(text(c)))
+            return f"({qc} IS NULL OR {text(c)} = trim({text(c)}))"
         if k == "blank":
-            return col(c).isNull() | (text(c) == F.lit(""))
+            return f"({qc} IS NULL OR {text(c)} = '')"
         if k == "is_null":
-            return col(c).isNull()
+            return f"({qc} IS NULL)"
         if k == "all_null":
-            return reduce(and_, [col(x).isNull() for x in a])
+            return "(" + " AND ".join(f"{_quote(x)} IS NULL" for x in a) + ")"
         if k == "equals":
-            return num(c) == F.lit(float(a[0]))
+            return f"({num(c)} = {float(a[0])!r}D)"
         if k == "satisfies":
-            if self.predicate_col is not None:
-                return self.predicate_col
-            return F.expr(bind_numeric_comparisons(a[0], schema))
+            return f"({bind_numeric_comparisons(a[0], schema, numbers)})"
         raise ValueError(k)
 
+    def scope_sql(self, schema: StructType, numbers: dict[str, str] | None = None) -> str | None:
+        """SQL text that is TRUE for rows in scope, or None for all rows."""
+        if self.filter_sql:
+            return f"({bind_numeric_comparisons(self.filter_sql, schema, numbers)})"
+        return None
+
+    def predicate(self, schema: StructType) -> Column:
+        """Boolean column that is TRUE where the row passes the rule."""
+        if self.predicate_col is not None:
+            return self.predicate_col
+        return F.expr(self.predicate_sql(schema))
+
     def scope(self, schema: StructType) -> Column | None:
         """Boolean column that is TRUE for rows in the rule's scope, or None
         when every row is in scope."""
         if self.filter_col is not None:
             return self.filter_col
-        if self.filter_sql:
-            return F.expr(bind_numeric_comparisons(self.filter_sql, schema))
-        return None
+        text = self.scope_sql(schema)
+        return None if text is None else F.expr(text)
+
+
+def sql_string(s: str) -> str:
+    """A SQL string literal."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _quote(name: str) -> str:
@@ -208,14 +234,16 @@ _NUMBER_LITERAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _OPERATOR = r"<=>|<=|>=|<>|!=|==|=|<|>"
 
 
-def bind_numeric_comparisons(sql: str, schema: StructType) -> str:
+def bind_numeric_comparisons(sql: str, schema: StructType,
+                              numbers: dict[str, str] | None = None) -> str:
     """Rewrite ``col <op> <number>`` (and the mirrored form) so that a text
     column is compared by its number. Other SQL is left untouched."""
     text_columns = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    numbers = numbers or {}
     out = sql
     for name in sorted(text_columns, key=len, reverse=True):
         ident = rf"(?:`{re.escape(name)}`|(?<![\w`.]){re.escape(name)}(?![\w`]))"
-        repl = number_sql(name)
+        repl = _quote(numbers[name]) if name in numbers else number_sql(name)
         out = re.sub(rf"{ident}(\s*(?:{_OPERATOR})\s*{_NUMBER_LITERAL}(?![\w.]))",
                      lambda m: repl + m.group(1), out, flags=re.IGNORECASE)
         out = re.sub(rf"((?<![\w.]){_NUMBER_LITERAL}\s*(?:{_OPERATOR})\s*){ident}",

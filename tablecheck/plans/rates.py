@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.functions.numbers import number
 from tablecheck.operators import compare as C
-from tablecheck.operators.normalize import round_columns as round_fn, round_half_away, select_normalized as select_fn
+from tablecheck.operators.normalize import round_columns as round_fn, select_normalized as select_fn, trim_keys
 from tablecheck.plans import sqltext as S
 from tablecheck.plans.tables import RATE_KEYS, RATE_MEASURES, RATE_VALUES, load
 
@@ -25,7 +25,7 @@ def _pair(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def trimmed_keys(df: DataFrame, keys=RATE_KEYS) -> DataFrame:
-    return df.withColumns({k: F.trim(F.col(k)) for k in keys})
+    return trim_keys(df, keys)
 
 
 def rate_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def rate_key_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_cell_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     a, b = _pair(spark, data_dir)
-    return C.cell_differences(trimmed_keys(a), trimmed_keys(b), RATE_KEYS, RATE_VALUES, number)
+    return C.cell_differences(trimmed_keys(a), trimmed_keys(b), RATE_KEYS, RATE_VALUES)
 
 
 def rate_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

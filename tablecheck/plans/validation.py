@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.operators import report as rpt
 from tablecheck.operators.rules import Rule, load_rule_set
-from tablecheck.operators.verify import flag_rows, verify
+from tablecheck.operators.verify import failed_ordinals, verify, violations
 from tablecheck.plans import sqltext as S
 from tablecheck.plans.tables import FEED_COLUMNS, RECORD_COLUMNS, load
 from tablecheck.session import run_folder
@@ -53,9 +53,7 @@ def validate_dataset(df: DataFrame, rules: list[Rule], file_name: str, *,
     result = verify(df, rules, registry=registry)
     standard = rpt.standardize_results(result.where(F.col("table_rows") > 0), file_name,
                                        check=first_check(rules))
-    both = (rpt.format_report(standard)
-            .join(rpt.summary_lines(standard), "ordinal").orderBy("ordinal"))
-    rows = both.collect()
+    rows = sorted(rpt.report_with_lines(standard).collect(), key=lambda r: r["ordinal"])
     report = spark.createDataFrame(
         [(r["ordinal"], r["FileName"], r["ColumnName"], r["TestCaseID"], r["Result"],
           r["TestCase"], r["line"]) for r in rows],
@@ -144,16 +142,14 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feed row and DISTRIBUTOR rule it breaks."""
     feed, rules, registry = distributor_inputs(spark, data_dir)
-    flagged = flag_rows(feed, rules, registry=registry)
-    return flagged.select("src_file", "line_no", "landed_at", F.inline("broken"))
+    return violations(feed, rules, keep=["src_file", "line_no", "landed_at"], registry=registry)
 
 
 def quarantine_rows(feed: DataFrame, rules: list[Rule], registry: DataFrame) -> DataFrame:
     """Feed rows with `failed` (ordinals of broken rules) and `clean`."""
-    flagged = flag_rows(feed, rules, registry=registry)
-    failed = F.transform("broken", lambda x: x["ordinal"])
-    return flagged.select("src_file", "line_no", "landed_at", *RECORD_COLUMNS,
-                          failed.alias("failed"), (F.size(failed) == 0).alias("clean"))
+    flagged = failed_ordinals(feed, rules, registry=registry)
+    return flagged.select("src_file", "line_no", "landed_at", *RECORD_COLUMNS, "failed",
+                          (F.size("failed") == 0).alias("clean"))
 
 
 def quarantine_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:

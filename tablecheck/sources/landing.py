@@ -36,11 +36,23 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
+def _field_arrays(line: Column) -> tuple[Column, Column]:
+    """(quoted, plain): per field, its quoted content or its plain text;
+    the other is '' (both '' for an empty field)."""
+    padded = F.concat(F.lit(","), line)
+    return (F.regexp_extract_all(padded, F.lit(FIELD_PATTERN), 1),
+            F.regexp_extract_all(padded, F.lit(FIELD_PATTERN), 2))
+
+
+def _field(quoted: Column, plain: Column, pos: Column) -> Column:
+    q = F.try_element_at(quoted, pos)
+    return F.when(q != "", F.replace(q, F.lit('""'), F.lit('"'))).otherwise(
+        F.nullif(F.try_element_at(plain, pos), F.lit("")))
+
+
 def split_fields(line: Column) -> Column:
     """array<string> of the line's CSV fields; empty fields are NULL."""
-    padded = F.concat(F.lit(","), line)
-    quoted = F.regexp_extract_all(padded, F.lit(FIELD_PATTERN), 1)
-    plain = F.regexp_extract_all(padded, F.lit(FIELD_PATTERN), 2)
+    quoted, plain = _field_arrays(line)
     pairs = F.arrays_zip(quoted.alias("q"), plain.alias("p"))
     return F.transform(pairs, lambda x: F.when(x["q"] != "", F.replace(x["q"], F.lit('""'), F.lit('"')))
                        .otherwise(F.nullif(x["p"], F.lit(""))))
@@ -63,14 +75,24 @@ def header_names(header: Column) -> Column:
     return F.transform(split_fields(header), lambda n: F.upper(n))
 
 
-def map_fields(line: Column, names: Column, columns: Sequence[str]) -> list[Column]:
-    """One Column per expected column: the line's field under that header
-    name, or NULL when the header lacks it or the line is short."""
-    fields = split_fields(line)
+def with_field_arrays(df: DataFrame, line: str) -> DataFrame:
+    """Add the line's field arrays (__quoted, __plain) as columns, so that
+    the regular expressions run once per line however many fields are
+    read (Spark keeps a projection of costly expressions that are
+    referenced several times instead of inlining them)."""
+    quoted, plain = _field_arrays(F.col(line))
+    return df.withColumns({"__quoted": quoted, "__plain": plain})
+
+
+def map_fields(names: Column, columns: Sequence[str]) -> list[Column]:
+    """One Column per expected column, read from the field arrays added by
+    `with_field_arrays`: the field under that header name, or NULL when
+    the header lacks it or the line is short."""
+    quoted, plain = F.col("__quoted"), F.col("__plain")
     out = []
     for c in columns:
-        pos = F.array_position(names, F.lit(c.upper()))
-        out.append(F.when(pos > 0, F.try_element_at(fields, pos.cast("int"))).alias(c))
+        pos = F.array_position(names, F.lit(c.upper())).cast("int")
+        out.append(F.when(pos > 0, _field(quoted, plain, pos)).alias(c))
     return out
 
 
@@ -88,8 +110,8 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     head = headers(lines).select(F.col("file_path").alias("__file"),
                                  header_names(F.col("header")).alias("__names"))
     joined = lookup_join(data_lines(lines), "file_path", head, "__file", how="inner", measure=False)
-    return joined.select("file_path", "line_no",
-                         *map_fields(F.col("__line"), F.col("__names"), columns))
+    return with_field_arrays(joined, "__line").select(
+        "file_path", "line_no", *map_fields(F.col("__names"), columns))
 
 
 def header_drift(lines: DataFrame, expected: Sequence[str]) -> DataFrame:

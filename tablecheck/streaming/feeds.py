@@ -25,7 +25,8 @@ from tablecheck.functions.time import utc_midnight
 from tablecheck.operators.feed import MASTER_COLUMNS, _winner_struct
 from tablecheck.operators.rules import Rule
 from tablecheck.operators.verify import verify
-from tablecheck.sources.landing import data_lines, header_names, header_text, map_fields
+from tablecheck.sources.landing import (data_lines, header_names, header_text, map_fields,
+                                        with_field_arrays)
 
 
 def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
@@ -215,8 +216,8 @@ def parse_landing_stream(lines: DataFrame, columns: Sequence[str], out_dir: str,
             & (F.col("landed_at") >= F.col("__head_landed") - F.expr(f"INTERVAL {max_spread}"))
             & (F.col("landed_at") <= F.col("__head_landed") + F.expr(f"INTERVAL {max_spread}")))
     joined = data.join(heads, cond, "inner")
-    records = joined.select("file_path", "line_no",
-                            *map_fields(F.col("__line"), F.col("__names"), columns))
+    records = with_field_arrays(joined, "__line").select(
+        "file_path", "line_no", *map_fields(F.col("__names"), columns))
     q = (records.writeStream.format("parquet").option("path", out_dir)
          .option("checkpointLocation", checkpoint).outputMode("append")
          .trigger(availableNow=True).start())
