@@ -234,21 +234,28 @@ _NUMBER_LITERAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _OPERATOR = r"<=>|<=|>=|<>|!=|==|=|<|>"
 
 
+_STRING_LITERAL = r"('(?:[^'\\]|\\.)*')"
+
+
 def bind_numeric_comparisons(sql: str, schema: StructType,
                               numbers: dict[str, str] | None = None) -> str:
     """Rewrite ``col <op> <number>`` (and the mirrored form) so that a text
-    column is compared by its number. Other SQL is left untouched."""
+    column is compared by its number. String literals and all other SQL
+    are left untouched."""
     text_columns = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
     numbers = numbers or {}
-    out = sql
-    for name in sorted(text_columns, key=len, reverse=True):
-        ident = rf"(?:`{re.escape(name)}`|(?<![\w`.]){re.escape(name)}(?![\w`]))"
-        repl = _quote(numbers[name]) if name in numbers else number_sql(name)
-        out = re.sub(rf"{ident}(\s*(?:{_OPERATOR})\s*{_NUMBER_LITERAL}(?![\w.]))",
-                     lambda m: repl + m.group(1), out, flags=re.IGNORECASE)
-        out = re.sub(rf"((?<![\w.]){_NUMBER_LITERAL}\s*(?:{_OPERATOR})\s*){ident}",
-                     lambda m: m.group(1) + repl, out, flags=re.IGNORECASE)
-    return out
+    parts = re.split(_STRING_LITERAL, sql)
+    for i in range(0, len(parts), 2):
+        out = parts[i]
+        for name in sorted(text_columns, key=len, reverse=True):
+            ident = rf"(?:`{re.escape(name)}`|(?<![\w`.]){re.escape(name)}(?![\w`]))"
+            repl = _quote(numbers[name]) if name in numbers else number_sql(name)
+            out = re.sub(rf"{ident}(\s*(?:{_OPERATOR})\s*{_NUMBER_LITERAL}(?![\w.]))",
+                         lambda m: repl + m.group(1), out, flags=re.IGNORECASE)
+            out = re.sub(rf"((?<![\w.]){_NUMBER_LITERAL}\s*(?:{_OPERATOR})\s*){ident}",
+                         lambda m: m.group(1) + repl, out, flags=re.IGNORECASE)
+        parts[i] = out
+    return "".join(parts)
 
 
 # -- constructors for rules declared in code -------------------------------
