@@ -197,24 +197,29 @@ def on_time_completeness_stream(stream: DataFrame, columns: Sequence[str], out_d
 # -- parsing landed lines --------------------------------------------------------
 
 def parse_landing_stream(lines: DataFrame, columns: Sequence[str], out_dir: str, checkpoint: str,
-                         max_spread: str = "7 days") -> DataFrame:
+                         max_spread: str | None = "7 days") -> DataFrame:
     """Records of landed CSV lines, parsed as soon as their file's header
     has arrived.
 
     Header lines and data lines are two sides of a stream-stream inner join
     on the file path; Spark holds whichever side arrives first in state.
-    Lines of one file land together, so the join also bounds their landing
-    times by `max_spread`, which lets the watermark release the state of
-    files that are complete."""
+    Lines of one file land together, so with `max_spread` the join also
+    bounds their landing times, which lets the watermark release the state
+    of complete files; lines arriving more than `max_spread` behind the
+    newest landing are then late. With ``max_spread=None`` nothing is ever
+    late and the join state is kept for the life of the query."""
     spark = lines.sparkSession
     heads = (lines.where(F.col("line_no") == 1)
              .select(F.col("file_path").alias("__file"), F.col("landed_at").alias("__head_landed"),
-                     header_names(header_text(F.col("line"))).alias("__names"))
-             .withWatermark("__head_landed", max_spread))
-    data = data_lines(lines).withWatermark("landed_at", max_spread)
-    cond = ((F.col("file_path") == F.col("__file"))
-            & (F.col("landed_at") >= F.col("__head_landed") - F.expr(f"INTERVAL {max_spread}"))
-            & (F.col("landed_at") <= F.col("__head_landed") + F.expr(f"INTERVAL {max_spread}")))
+                     header_names(header_text(F.col("line"))).alias("__names")))
+    data = data_lines(lines)
+    cond = F.col("file_path") == F.col("__file")
+    if max_spread is not None:
+        heads = heads.withWatermark("__head_landed", max_spread)
+        data = data.withWatermark("landed_at", max_spread)
+        spread = F.expr(f"INTERVAL {max_spread}")
+        cond = (cond & (F.col("landed_at") >= F.col("__head_landed") - spread)
+                & (F.col("landed_at") <= F.col("__head_landed") + spread))
     joined = data.join(heads, cond, "inner")
     records = with_field_arrays(joined, "__line").select(
         "file_path", "line_no", *map_fields(F.col("__names"), columns))
