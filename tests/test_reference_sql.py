@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablecheck.plans import checks, deliveries, feed, profiles, rates, validation
+from tablecheck.plans import checks, deliveries, feed, profiles, rates, shared, validation
 from tests.reference import assert_same, duck
 
 CASES = [
@@ -48,6 +48,8 @@ CASES = [
     (profiles.unknown_distributor_ids, profiles.UNKNOWN_IDS_SQL),
     (profiles.fixable_distributor_ids, profiles.FIXABLE_IDS_SQL),
     (profiles.retired_distributor_rows, profiles.RETIRED_ROWS_SQL),
+    (shared.customer_publish_check, shared.CUSTOMER_CHECK_SQL),
+    (shared.lineitem_rule_counts, shared.LINEITEM_CHECK_SQL),
 ]
 
 
@@ -56,3 +58,11 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_customer_publish_check_counts(spark, sf001):
+    got = [(r["passed_rows"], r["scope_rows"], r["status"]) for r in
+           shared.customer_publish_check(spark, sf001).orderBy("ordinal").collect()]
+    assert got == [(1500, 1500, "Success"), (1500, 1500, "Success"), (0, 1500, "Failure"),
+                   (1500, 1500, "Success"), (1500, 1500, "Success"), (1378, 1500, "Failure"),
+                   (276, 302, "Failure")]
