@@ -41,7 +41,7 @@ def first_check(rules: list[Rule]) -> str | None:
 
 def validate_dataset(df: DataFrame, rules: list[Rule], file_name: str, *,
                      registry: DataFrame | None = None, report_dir: str | None = None,
-                     summary_dir: str | None = None) -> DataFrame:
+                     summary_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """Verify `df`, and write the report (and summary lines) when it has rows.
 
     Returns the report: FileName, ColumnName, TestCaseID, Result, TestCase
@@ -60,9 +60,9 @@ def validate_dataset(df: DataFrame, rules: list[Rule], file_name: str, *,
         "ordinal int, FileName string, ColumnName string, TestCaseID string, Result string, "
         "TestCase string, line string")
     if rows and report_dir:
-        write_report_csv(report.drop("line"), report_dir)
+        write_report_csv(report.drop("line"), report_dir, overwrite=overwrite)
     if rows and summary_dir:
-        write_summary_tsv(report.select("ordinal", "line"), summary_dir)
+        write_summary_tsv(report.select("ordinal", "line"), summary_dir, overwrite=overwrite)
     return report.drop("line")
 
 
@@ -70,7 +70,7 @@ def validate_distributor_dataset(spark: SparkSession, data_dir: str) -> DataFram
     """The DISTRIBUTOR report over all feed rows, also written as CSV."""
     feed, rules, registry = distributor_inputs(spark, data_dir)
     out = validate_dataset(feed.select(*RECORD_COLUMNS), rules, DISTRIBUTOR, registry=registry,
-                           report_dir=run_folder(spark, "distributor-report"))
+                           report_dir=run_folder(spark, "distributor-report"), overwrite=True)
     return out.drop("ordinal")
 
 
@@ -106,7 +106,7 @@ def write_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     standard = rpt.standardize_results(result, DISTRIBUTOR, check=first_check(rules))
     rows = rpt.summary_lines(standard).orderBy("ordinal").collect()
     lines = spark.createDataFrame([(r["ordinal"], r["line"]) for r in rows], "ordinal int, line string")
-    write_summary_tsv(lines, run_folder(spark, "distributor-summary"))
+    write_summary_tsv(lines, run_folder(spark, "distributor-summary"), overwrite=True)
     return lines
 
 
@@ -161,7 +161,7 @@ def quarantine_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     split = quarantine_rows(feed, rules, registry)
     base = run_folder(spark, "quarantine")
     split.write.mode("overwrite").partitionBy("clean").parquet(base)
-    written = spark.read.parquet(base)
+    written = spark.read.schema(split.schema).parquet(base)
     cols = ["src_file", "line_no", "landed_at", *RECORD_COLUMNS, "failed", "clean"]
     return written.select(*cols)
 
@@ -191,3 +191,18 @@ BATCH_DATE_RESULTS_SQL = (
 DELIVERY_RESULTS_SQL = (
     f"SELECT src_file, landed_at, ordinal, passed_rows, scope_rows, status "
     f"FROM ({S.distributor_counts_sql(['src_file', 'landed_at'])})")
+
+
+def rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The DISTRIBUTOR rule set as the engine runs it: one row per rule with
+    its kind, column, arguments, label, and the SQL its pass and scope
+    conditions compile to against the feed's schema."""
+    from tablecheck.operators.verify import compile_rules, number_columns
+    feed, rules, _ = distributor_inputs(spark, data_dir)
+    compiled = compile_rules(feed, rules, number_columns(rules, feed))
+    rows = [(c.rule.rule_id, c.rule.ordinal, c.rule.kind, c.rule.column, list(c.rule.args), c.rule.text,
+             c.rule.filter_sql, c.passes if isinstance(c.passes, str) else None,
+             c.scope if isinstance(c.scope, str) else None, c.error) for c in compiled]
+    return spark.createDataFrame(rows, "rule_id bigint, ordinal int, kind string, column_name string, "
+                                       "args array<string>, label string, filter_sql string, "
+                                       "pass_sql string, scope_sql string, error string")
