@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.operators.membership import lookup_join
+from tablecheck.operators.partitioning import spread
 
 BYTE_ORDER_MARK = "\ufeff"
 # One CSV field, preceded by its separating comma (a comma is prepended to
@@ -109,11 +110,21 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     `columns` mapped by the file's own header."""
     head = headers(lines).select(F.col("file_path").alias("__file"),
                                  header_names(F.col("header")).alias("__names"))
-    joined = lookup_join(data_lines(lines), "file_path", head, "__file", how="inner", measure=False)
+    joined = lookup_join(spread(data_lines(lines)), "file_path", head, "__file", how="inner", measure=False)
     return with_field_arrays(joined, "__line").select(
         "file_path", "line_no", *map_fields(F.col("__names"), columns))
 
 
+def header_gaps(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """Files whose header lacks an expected column: file_path, header and
+    the missing names. Reads header lines only."""
+    head = headers(lines)
+    exp = F.array(*[F.lit(e) for e in expected])
+    upper_names = F.transform("names", lambda n: F.upper(n))
+    missing = F.filter(exp, lambda e: ~F.array_contains(upper_names, e))
+    return head.select("file_path", "header", missing.alias("missing")).where(F.size("missing") > 0)
+
+
 def header_drift(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Per file: header, missing and extra names, reordered and data_lines."""
     head = headers(lines)
