@@ -35,8 +35,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field, replace
-from functools import reduce
-from operator import and_
 from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
