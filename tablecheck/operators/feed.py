@@ -23,11 +23,18 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:
-    """Rows of each file's latest delivery, exact repeats removed."""
+    """Rows of each file's latest delivery, exact repeats removed.
+
+    Repeats are removed first (a shuffle keyed by every column, which
+    spreads even one huge file evenly), then the distinct rows are joined
+    with each file's latest landing. The join is the last step, so adaptive
+    execution may broadcast the small per-file side or split a skewed file
+    over several tasks."""
+    distinct = feed.dropDuplicates(feed.columns)
     latest = feed.groupBy("src_file").agg(F.max("landed_at").alias("__latest"))
-    kept = lookup_join(feed, "src_file", latest, "src_file", how="inner", measure=False)
-    kept = kept.where(F.col("landed_at") == F.col("__latest")).drop("__latest")
-    return kept.dropDuplicates(feed.columns).select(*feed.columns)
+    kept = distinct.join(latest.withColumnRenamed("src_file", "__file"),
+                         (F.col("src_file") == F.col("__file")) & (F.col("landed_at") == F.col("__latest")))
+    return kept.select(*feed.columns)
 
 
 def deliveries(feed: DataFrame) -> DataFrame:
@@ -55,15 +62,21 @@ def redelivered_files(feed: DataFrame, columns: Sequence[str] = RECORD_COLUMNS)
     deliveries (NULL equal to NULL, repeats ignored). Only rows of files with
     two or more deliveries, and of their first and latest delivery, reach
     the line comparison."""
-    files = (feed.select("src_file", "landed_at").distinct().groupBy("src_file")
+    landings = feed.select("src_file", "landed_at").distinct()
+    files = (landings.groupBy("src_file")
              .agg(F.count(F.lit(1)).alias("deliveries"),
                   F.min("landed_at").alias("first_landed_at"),
                   F.max("landed_at").alias("last_landed_at"))
              .where(F.col("deliveries") >= 2))
-    rows = lookup_join(feed.select("src_file", "line_no", "landed_at", *columns), "src_file",
-                       files, "src_file", how="inner", measure=False)
-    rows = rows.where((F.col("landed_at") == F.col("first_landed_at"))
-                      | (F.col("landed_at") == F.col("last_landed_at")))
+    # One row per first or latest delivery of a redelivered file: joined on
+    # (file, landing), so the feed side needs no shuffle by file alone and
+    # a file holding many rows is not sent to one task.
+    ends = (landings.join(files, "src_file")
+            .where((F.col("landed_at") == F.col("first_landed_at")) | (F.col("landed_at") == F.col("last_landed_at")))
+            .select(F.col("src_file").alias("__file"), F.col("landed_at").alias("__landed"),
+                    "first_landed_at", "last_landed_at"))
+    rows = feed.select("src_file", "line_no", "landed_at", *columns).join(
+        ends, (F.col("src_file") == F.col("__file")) & (F.col("landed_at") == F.col("__landed")))
     tuples = rows.groupBy("src_file", "line_no", *columns).agg(
         F.max((F.col("landed_at") == F.col("first_landed_at")).cast("int")).alias("in_first"),
         F.max((F.col("landed_at") == F.col("last_landed_at")).cast("int")).alias("in_last"))

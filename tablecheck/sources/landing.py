@@ -3,7 +3,9 @@
 Landed files arrive as (file_path, line_no, line) rows; line 1 of each file
 is its header, which says where each field sits. Parsing happens in the JVM
 with regular expressions, so it is vectorised and splits over any number of
-tasks; the only shuffle is the join of data lines with their file's header.
+tasks. Data lines meet their file's header in a join whose header side
+(one row per file) is counted first: broadcast when small, else salted, so
+one very large file is still spread over many tasks.
 
 CSV rules: a field is either quoted (commas inside belong to it, a doubled
 quote is one quote, spaces after the closing quote are ignored) or runs to
@@ -110,7 +112,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     `columns` mapped by the file's own header."""
     head = headers(lines).select(F.col("file_path").alias("__file"),
                                  header_names(F.col("header")).alias("__names"))
-    joined = lookup_join(spread(data_lines(lines)), "file_path", head, "__file", how="inner", measure=False)
+    joined = lookup_join(spread(data_lines(lines)), "file_path", head, "__file", how="inner")
     return with_field_arrays(joined, "__line").select(
         "file_path", "line_no", *map_fields(F.col("__names"), columns))
 
