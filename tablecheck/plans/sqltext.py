@@ -95,3 +95,51 @@ def with_labels(counts_sql: str, dataset: str = "DISTRIBUTOR") -> str:
     """Join rule counts with the catalog's labels and check names."""
     return (f"SELECT c.*, r.label, r.check_name FROM ({counts_sql}) c JOIN check_rules r "
             f"ON r.dataset = {lit(dataset)} AND r.ordinal = c.ordinal")
+
+
+# The RATE_TABLE rule set, restated: (ordinal, column, predicate, scope).
+def rate_rules() -> list[tuple[int, str | None, str, str | None]]:
+    def upper(c): return f"({q(c)} IS NULL OR {q(c)} = upper({q(c)}))"
+    def trimmed(c): return f"({q(c)} IS NULL OR {q(c)} = trim({q(c)}, ' '))"
+    def positive(c): return f"({q(c)} IS NULL OR {num(c)} > 0)"
+    def non_negative(c): return f"(COALESCE({num(c)}, 0) >= 0)"
+    return [
+        (0, "LOB", '("LOB" IS NOT NULL)', None),
+        (1, "LOB", "(\"LOB\" IS NULL OR \"LOB\" IN ('COMMERCIAL', 'MEDICARE', 'MEDICAID'))", None),
+        (2, "PAYER_TYPE", "(\"PAYER_TYPE\" IS NULL OR \"PAYER_TYPE\" = '')", "\"LOB\" = 'COMMERCIAL'"),
+        (3, "BT_CAT", trimmed("BT_CAT"), None),
+        (4, "BT_CAT", upper("BT_CAT"), None),
+        (5, "MR_LINE_COM_BT", '("MR_LINE_COM_BT" IS NOT NULL)', None),
+        (6, "BENCH_YEAR", f"({num('BENCH_YEAR')} BETWEEN 2010 AND 2030)", None),
+        (7, "LM_ACPT", positive("LM_ACPT"), None),
+        (8, "WM_ACPT", positive("WM_ACPT"), None),
+        (9, "LM_AC", non_negative("LM_AC"), None),
+        (10, "WM_AC", non_negative("WM_AC"), None),
+        (11, "fCPTlm_TRD", f"({num('fCPTlm_TRD')} BETWEEN -5.0 AND 5.0)", None),
+        (12, None, '(TRY_CAST("LM_AUPT" AS DOUBLE) >= TRY_CAST("LM_ACPT" AS DOUBLE))', None),
+        (13, None, '("LM_ACPT" IS NULL AND "WM_ACPT" IS NULL)', '"LM_AC" IS NULL'),
+        (14, "PAYER_TYPE", '("PAYER_TYPE" IS NULL)', "\"BT_CAT\" = 'PHAR'"),
+    ]
+
+
+def rule_counts_sql(rules, table: str, keys: Sequence[str] = ()) -> str:
+    """(keys..., ordinal, column_name, passed_rows, scope_rows, status)."""
+    parts = [counts_select(f"{o} AS ordinal, {lit(c) if c else 'CAST(NULL AS VARCHAR)'} AS column_name",
+                           p, s, table, keys) for o, c, p, s in rules]
+    key_cols = "".join(f"{q(k)}, " for k in keys)
+    return (f"SELECT {key_cols}ordinal, column_name, passed_rows, scope_rows, "
+            f"CASE WHEN scope_rows > 0 AND passed_rows = scope_rows THEN 'Success' ELSE 'Failure' END "
+            f"AS status FROM ({' UNION ALL '.join(parts)})")
+
+
+def violations_sql(rules, table: str, keep: Sequence[str]) -> str:
+    """One row per row of `table` and rule it breaks: keep..., ordinal,
+    column_name and the row's value in that column."""
+    cols = ", ".join(q(k) for k in keep)
+    parts = []
+    for o, c, p, s in rules:
+        scope = f"coalesce({s}, false) AND " if s else ""
+        value = f"CAST({q(c)} AS VARCHAR)" if c else "CAST(NULL AS VARCHAR)"
+        parts.append(f"SELECT {cols}, {o} AS ordinal, {lit(c) if c else 'CAST(NULL AS VARCHAR)'} AS column_name, "
+                     f"{value} AS value FROM {table} WHERE {scope}NOT coalesce({p}, false)")
+    return " UNION ALL ".join(parts)

@@ -206,3 +206,20 @@ def rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "rule_id bigint, ordinal int, kind string, column_name string, "
                                        "args array<string>, label string, filter_sql string, "
                                        "pass_sql string, scope_sql string, error string")
+
+_RATE_COUNTS = S.with_labels(S.rule_counts_sql(S.rate_rules(), "rate_extract"), dataset="RATE_TABLE")
+RATE_REPORT_SQL = (
+    f"SELECT 'RATE_TABLE' AS FileName, coalesce(column_name, split_part(label, ' ', 1)) AS ColumnName, "
+    f"'RATE_TABLE_TC_' || ordinal AS TestCaseID, status AS Result, replace(label, ',', '|') AS TestCase "
+    f"FROM ({_RATE_COUNTS})")
+_CATALOG_COLUMNS = (
+    "r.rule_id, r.dataset, c.ordinal, c.column_name, r.label, c.passed_rows, c.scope_rows, "
+    "CASE WHEN c.scope_rows = 0 THEN NULL ELSE c.passed_rows::DOUBLE / c.scope_rows END AS metric, "
+    "c.status, CASE WHEN c.scope_rows = 0 THEN 'no rows in scope' END AS message")
+RULE_CATALOG_SQL = (
+    f"SELECT {_CATALOG_COLUMNS} FROM ({S.distributor_counts_sql()}) c JOIN check_rules r "
+    f"ON r.dataset = 'DISTRIBUTOR' AND r.ordinal = c.ordinal UNION ALL "
+    f"SELECT {_CATALOG_COLUMNS} FROM ({S.rule_counts_sql(S.rate_rules(), 'rate_extract')}) c "
+    f"JOIN check_rules r ON r.dataset = 'RATE_TABLE' AND r.ordinal = c.ordinal")
+ROW_VIOLATIONS_SQL = S.violations_sql(S.distributor_rules(), "distributor_feed",
+                                      ["src_file", "line_no", "landed_at"])

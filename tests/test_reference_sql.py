@@ -27,6 +27,9 @@ CASES = [
     (validation.write_summary_lines, validation.SUMMARY_LINES_SQL),
     (validation.validation_by_batch_date, validation.BATCH_DATE_RESULTS_SQL),
     (validation.validate_deliveries, validation.DELIVERY_RESULTS_SQL),
+    (validation.validate_rate_table, validation.RATE_REPORT_SQL),
+    (validation.run_rule_catalog, validation.RULE_CATALOG_SQL),
+    (validation.row_rule_violations, validation.ROW_VIOLATIONS_SQL),
     (deliveries.incremental_validation, validation.DELIVERY_RESULTS_SQL),
     (deliveries.restart_after_stop, validation.DELIVERY_RESULTS_SQL),
     (rates.symmetric_difference, rates.SYMMETRIC_DIFFERENCE_SQL),
