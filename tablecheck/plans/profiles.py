@@ -181,3 +181,51 @@ RETIRED_ROWS_SQL = (
     "SELECT f.src_file, f.line_no, f.landed_at, f.DISTIBUTOR_ID, f.batch_date, r.retired_on "
     "FROM distributor_feed f JOIN distributor_registry r ON f.DISTIBUTOR_ID = r.DISTIBUTOR_ID "
     "WHERE r.retired_on IS NOT NULL AND f.batch_date > r.retired_on")
+
+
+def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch month of the feed: registered distributors active that
+    month, how many of them appear in the month's feed rows (ids exactly),
+    and the share.
+
+    A registration is active in a month when it was registered by the
+    month's last day and not retired before its first day. Each
+    registration is expanded to the months it is active (bounded by the
+    feed's last month), so no registration is paired with every month."""
+    feed = _feed(spark, data_dir)
+    registry = load(spark, data_dir, "distributor_registry")
+    month_start = F.trunc("batch_date", "month")
+    seen = (feed.where(F.col("DISTIBUTOR_ID").isNotNull())
+            .select(month_start.alias("month_start"), "DISTIBUTOR_ID").distinct())
+    last = feed.agg(F.max(month_start)).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "month string, active_registered bigint, seen bigint, coverage double")
+    end = F.least(F.coalesce(F.trunc("retired_on", "month"), F.lit(last)), F.lit(last))
+    active = (registry.where(F.trunc("registered_on", "month") <= F.lit(last))
+              .select("DISTIBUTOR_ID", F.explode(F.sequence(F.trunc("registered_on", "month"), end,
+                                                            F.expr("INTERVAL 1 MONTH"))).alias("month_start")))
+    months = feed.select(month_start.alias("month_start")).distinct()
+    per_month = active.groupBy("month_start").agg(F.count(F.lit(1)).alias("active_registered"))
+    hits = (seen.join(active, ["month_start", "DISTIBUTOR_ID"])
+            .groupBy("month_start").agg(F.count(F.lit(1)).alias("seen")))
+    out = months.join(per_month, "month_start", "left").join(hits, "month_start", "left")
+    act = F.coalesce(F.col("active_registered"), F.lit(0)).cast("bigint")
+    hit = F.coalesce(F.col("seen"), F.lit(0)).cast("bigint")
+    return out.select(F.date_format("month_start", "yyyy-MM").alias("month"), act.alias("active_registered"),
+                      hit.alias("seen"), F.try_divide(hit.cast("double"), act).alias("coverage"))
+
+
+REGISTRY_COVERAGE_SQL = (
+    "WITH months AS (SELECT DISTINCT date_trunc('month', batch_date) AS m FROM distributor_feed), "
+    "active AS (SELECT m.m, r.DISTIBUTOR_ID FROM months m JOIN distributor_registry r "
+    "ON r.registered_on < m.m + INTERVAL 1 MONTH AND (r.retired_on IS NULL OR r.retired_on >= m.m)), "
+    "seen AS (SELECT DISTINCT date_trunc('month', batch_date) AS m, DISTIBUTOR_ID FROM distributor_feed "
+    "WHERE DISTIBUTOR_ID IS NOT NULL) "
+    "SELECT strftime(months.m, '%Y-%m') AS month, "
+    "(SELECT count(*) FROM active a WHERE a.m = months.m) AS active_registered, "
+    "(SELECT count(*) FROM active a JOIN seen s ON a.m = s.m AND a.DISTIBUTOR_ID = s.DISTIBUTOR_ID "
+    "WHERE a.m = months.m) AS seen, "
+    "CASE WHEN (SELECT count(*) FROM active a WHERE a.m = months.m) = 0 THEN NULL ELSE "
+    "(SELECT count(*) FROM active a JOIN seen s ON a.m = s.m AND a.DISTIBUTOR_ID = s.DISTIBUTOR_ID "
+    "WHERE a.m = months.m)::DOUBLE / (SELECT count(*) FROM active a WHERE a.m = months.m) END AS coverage "
+    "FROM months")

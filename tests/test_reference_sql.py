@@ -52,6 +52,7 @@ CASES = [
     (profiles.fixable_distributor_ids, profiles.FIXABLE_IDS_SQL),
     (profiles.retired_distributor_rows, profiles.RETIRED_ROWS_SQL),
     (shared.customer_publish_check, shared.CUSTOMER_CHECK_SQL),
+    (profiles.registry_coverage, profiles.REGISTRY_COVERAGE_SQL),
     (shared.lineitem_rule_counts, shared.LINEITEM_CHECK_SQL),
 ]
 
