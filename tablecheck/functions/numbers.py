@@ -21,6 +21,11 @@ ASCII_WHITESPACE = " \t\n\r\x0b\x0c"
 # A plain decimal: sign, digits with an optional point, optional exponent.
 # Written without backslashes so the same text works in SQL literals.
 PLAIN_DECIMAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# The same, surrounded by optional ASCII whitespace, the decimal captured as
+# group 1, as Java regular-expression text. One match both checks and
+# extracts the number's text.
+PADDED_DECIMAL = (r"^[ \t\n\r\x0B\f]*([+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)"
+                  r"[ \t\n\r\x0B\f]*$")
 
 
 def _col(c: str | Column) -> Column:
@@ -28,9 +33,11 @@ def _col(c: str | Column) -> Column:
 
 
 def number(c: str | Column) -> Column:
-    """The double held by a text value, or NULL when it holds none."""
-    stripped = F.btrim(_col(c), F.lit(ASCII_WHITESPACE))
-    return F.when(stripped.rlike(PLAIN_DECIMAL), stripped.try_cast("double"))
+    """The double held by a text value, or NULL when it holds none.
+
+    The regular expression extracts the decimal, or '' when there is none,
+    which the cast turns into NULL, so each value is matched once."""
+    return F.regexp_extract(_col(c), PADDED_DECIMAL, 1).try_cast("double")
 
 
 def numeric(c: str | Column, data_type: DataType | None = None) -> Column:
@@ -43,12 +50,11 @@ def numeric(c: str | Column, data_type: DataType | None = None) -> Column:
 
 
 def number_sql(column: str) -> str:
-    """SQL text of `number` for a column name, for use inside SQL filters."""
+    """SQL text of `number` for a column name, for use inside SQL filters.
+    Backslashes are doubled because SQL string literals unescape them."""
     quoted = "`" + column.replace("`", "``") + "`"
-    ws = "concat(' ', char(9), char(10), char(13), char(11), char(12))"
-    stripped = f"btrim({quoted}, {ws})"
-    return (f"(CASE WHEN {stripped} RLIKE '{PLAIN_DECIMAL}' "
-            f"THEN try_cast({stripped} AS DOUBLE) END)")
+    pattern = PADDED_DECIMAL.replace("\\", "\\\\")
+    return f"try_cast(regexp_extract({quoted}, '{pattern}', 1) AS DOUBLE)"
 
 
 def numeric_sql(column: str, data_type: DataType | None = None) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.functions.numbers import number
 from tablecheck.operators import compare as C
+from tablecheck.operators.partitioning import spread
 from tablecheck.operators.normalize import round_columns as round_fn, select_normalized as select_fn, trim_keys
 from tablecheck.plans import sqltext as S
 from tablecheck.plans.tables import RATE_KEYS, RATE_MEASURES, RATE_VALUES, load
@@ -32,7 +33,7 @@ def rate_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per measure and trend column: (trimmed keys, rounded value) tuples
     only in the extract and only in the published table."""
     a, b = _pair(spark, data_dir)
-    norm = lambda df: round_fn(trimmed_keys(df), RATE_VALUES)
+    norm = lambda df: round_fn(trimmed_keys(spread(df)), RATE_VALUES)
     return C.column_set_differences(norm(a), norm(b), RATE_KEYS, RATE_VALUES)
 
 
@@ -53,7 +54,7 @@ def rate_key_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_cell_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     a, b = _pair(spark, data_dir)
-    return C.cell_differences(trimmed_keys(a), trimmed_keys(b), RATE_KEYS, RATE_VALUES)
+    return C.cell_differences(trimmed_keys(spread(a)), trimmed_keys(spread(b)), RATE_KEYS, RATE_VALUES)
 
 
 def rate_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,4 +140,4 @@ def test_bind_numeric_comparisons_leaves_other_sql():
     from pyspark.sql.types import StringType, StructField, StructType
     schema = StructType([StructField("AGE", StringType()), StructField("LOB", StringType())])
     out = R.bind_numeric_comparisons("AGE < 15 AND LOB = 'AGE < 15' OR 3 >= AGE", schema)
-    assert out.count("CASE WHEN") == 2 and "LOB = 'AGE < 15'" in out
+    assert out.count("regexp_extract") == 2 and "LOB = 'AGE < 15'" in out
