@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.functions.numbers import number_sql
+from tablecheck.operators.report import status_of
 
 SIDE = "__side"
 
@@ -46,8 +47,7 @@ def is_column_equal(a: DataFrame, b: DataFrame, keys: Sequence[str], column: str
     (keys, column) tuples) and status."""
     diff = symmetric_difference(a, b, [*keys, column])
     verdict = diff.agg((F.count(F.lit(1)) == 0).alias("equal"))
-    return verdict.select(F.lit(column).alias("column_name"), "equal",
-                          F.when(F.col("equal"), "Success").otherwise("Failure").alias("status"))
+    return verdict.select(F.lit(column).alias("column_name"), "equal", status_of(F.col("equal")).alias("status"))
 
 
 def column_set_differences(a: DataFrame, b: DataFrame, keys: Sequence[str],
@@ -71,7 +71,7 @@ def column_set_differences(a: DataFrame, b: DataFrame, keys: Sequence[str],
     only_b = F.coalesce(F.col("only_b"), F.lit(0)).cast("bigint")
     equal = (only_a == 0) & (only_b == 0)
     return out.select("column_name", only_a.alias("only_a"), only_b.alias("only_b"),
-                      equal.alias("equal"), F.when(equal, "Success").otherwise("Failure").alias("status"))
+                      equal.alias("equal"), status_of(equal).alias("status"))
 
 
 def key_presence(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:

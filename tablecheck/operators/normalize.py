@@ -25,11 +25,6 @@ def trim_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return apply_to_columns(df, columns, F.trim)
 
 
-def round_half_away(x: Column) -> Column:
-    """Round to a whole number, halves away from zero, -0 folded into 0."""
-    return F.round(x, 0) + F.lit(0.0)
-
-
 def round_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The listed columns as numbers rounded to whole units (doubles);
     values without a number become NULL. Other columns keep their place."""

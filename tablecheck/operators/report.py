@@ -8,7 +8,7 @@ with stable test-case ids, and tab-separated summary lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REPORT_SCHEMA = ("FileName string, ColumnName string, TestCaseID string, "
@@ -16,7 +16,7 @@ REPORT_SCHEMA = ("FileName string, ColumnName string, TestCaseID string, "
 STANDARD_SCHEMA = "FileName string, ColumnName string, TestCase string, Result string"
 
 
-def status_of(ok) -> "F.Column":
+def status_of(ok: Column) -> Column:
     """'Success' where `ok` is TRUE, else 'Failure'."""
     return F.when(ok, "Success").otherwise("Failure")
 
@@ -27,7 +27,7 @@ def check_results(result: DataFrame) -> DataFrame:
                          "passed_rows", "scope_rows", F.col("status").alias("constraint_status"))
 
 
-def column_of(result_label: str = "label") -> "F.Column":
+def column_of(result_label: str = "label") -> Column:
     """The checked column, or the label's first word for multi-column rules."""
     return F.coalesce(F.col("column_name"), F.substring_index(F.col(result_label), " ", 1))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.functions.numbers import number
+from tablecheck.functions.numbers import PADDED_DECIMAL, number
 from tablecheck.operators import compare as C
 from tablecheck.operators.partitioning import spread
 from tablecheck.operators.normalize import round_columns as round_fn, select_normalized as select_fn, trim_keys
@@ -136,3 +136,60 @@ RATE_RECONCILE_SQL = (
     "SELECT column_name, only_a, only_b, only_a = 0 AND only_b = 0 AS equal, "
     "CASE WHEN only_a = 0 AND only_b = 0 THEN 'Success' ELSE 'Failure' END AS status FROM ("
     + " UNION ALL ".join(_reconcile_one(v) for v in RATE_VALUES) + ")")
+
+
+# Most decimals a value may carry and still be compared exactly.
+MAX_DECIMALS = 18
+
+
+def _rounded_to(x: F.Column, places: F.Column) -> F.Column:
+    """`x` (a decimal) rounded half away from zero to `places` decimals;
+    `round` needs a constant scale, so each possible scale is a branch."""
+    out = F.when(places == 0, F.round(x, 0))
+    for d in range(1, MAX_DECIMALS + 1):
+        out = out.when(places == d, F.round(x, d))
+    return out
+
+
+def rate_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changed rate cells, told apart as real restatements or precision only.
+
+    For each key (trimmed key columns) present in both tables and each
+    measure and trend column holding exactly one number on each side, the
+    two numbers are compared as exact decimals: 'precision' when the one
+    with more decimals, rounded half away from zero to the other's number
+    of decimals, equals the other; 'restated' otherwise. Cells with several
+    values, or text without a number, are left to rate_cell_differences.
+    Output: keys, column_name, a_value, b_value (as written, trimmed),
+    a_decimals, b_decimals, kind."""
+    a, b = _pair(spark, data_dir)
+    group = [*RATE_KEYS, "column_name"]
+
+    def cells(df: DataFrame, side: str) -> DataFrame:
+        long = trimmed_keys(spread(df)).select(*RATE_KEYS, *RATE_VALUES).unpivot(
+            RATE_KEYS, RATE_VALUES, "column_name", "text")
+        digits = F.regexp_extract("text", PADDED_DECIMAL, 1)
+        valued = long.select(*group, F.nullif(digits, F.lit("")).alias("t"))
+        return valued.groupBy(*group).agg(
+            F.count(F.lit(1)).alias("rows"), F.count("t").alias("numbers"),
+            F.count_distinct(F.col("t").try_cast("decimal(38,18)")).alias("distinct"),
+            F.min("t").alias("t")) \
+            .select(*[F.col(c).alias(f"{side}_{c}" if c not in group else c) for c in
+                      [*group, "rows", "numbers", "distinct", "t"]])
+
+    ca, cb = cells(a, "a"), cells(b, "b").select(*[F.col(c).alias(f"__{c}") if c in group else F.col(c)
+                                                   for c in [*group, "b_rows", "b_numbers", "b_distinct", "b_t"]])
+    joined = ca.join(cb, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in group])
+    single = ((F.col("a_numbers") == F.col("a_rows")) & (F.col("b_numbers") == F.col("b_rows"))
+              & (F.col("a_distinct") == 1) & (F.col("b_distinct") == 1))
+    da, db = F.col("a_t").try_cast("decimal(38,18)"), F.col("b_t").try_cast("decimal(38,18)")
+    places = lambda t: F.length(F.regexp_extract(t, r"[.]([0-9]*)", 1))
+    pa, pb = places(F.col("a_t")), places(F.col("b_t"))
+    changed = joined.where(single & (da != db))
+    precision = (F.when((pa > pb) & (pa <= MAX_DECIMALS), _rounded_to(da, pb) == db)
+                 .when((pb > pa) & (pb <= MAX_DECIMALS), _rounded_to(db, pa) == da)
+                 .otherwise(F.lit(False)))
+    return changed.select(*RATE_KEYS, "column_name", F.col("a_t").alias("a_value"),
+                          F.col("b_t").alias("b_value"), pa.cast("int").alias("a_decimals"),
+                          pb.cast("int").alias("b_decimals"),
+                          F.when(precision, "precision").otherwise("restated").alias("kind"))

@@ -112,3 +112,43 @@ def test_year_gaps_match_python(spark, request, folder):
     got = {tuple(r[:4]): (r["first_year"], r["last_year"], r["years"], list(r["missing"]))
            for r in rates.rate_year_gaps(spark, data_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_restatements_match_python(spark, request, folder):
+    from decimal import ROUND_HALF_UP, Decimal
+    data_dir = request.getfixturevalue(folder)
+    pattern = re.compile(r"^[ \t\n\r\x0b\x0c]*([+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)"
+                         r"[ \t\n\r\x0b\x0c]*$")
+    sides = []
+    for table in ("rate_extract", "rate_published"):
+        per = defaultdict(list)
+        for r in spark.read.parquet(f"{data_dir}/{table}.parquet").collect():
+            key = _trimmed_key(r, RATE_KEYS)
+            for c in RATE_VALUES:
+                m = pattern.match(r[c]) if r[c] is not None else None
+                per[(key, c)].append(m.group(1) if m else None)
+        sides.append(per)
+    a, b = sides
+
+    def places(t):
+        return len(t.split(".", 1)[1].split("e")[0].split("E")[0]) if "." in t else 0
+
+    want = {}
+    for k in a.keys() & b.keys():
+        ta, tb = a[k], b[k]
+        if None in ta or None in tb or len({Decimal(t) for t in ta}) != 1 or len({Decimal(t) for t in tb}) != 1:
+            continue
+        xa, xb = Decimal(min(ta)), Decimal(min(tb))
+        if xa == xb:
+            continue
+        pa, pb = places(min(ta)), places(min(tb))
+        if pa > pb:
+            prec = xa.quantize(Decimal(1).scaleb(-pb), rounding=ROUND_HALF_UP) == xb
+        elif pb > pa:
+            prec = xb.quantize(Decimal(1).scaleb(-pa), rounding=ROUND_HALF_UP) == xa
+        else:
+            prec = False
+        want[(*k[0], k[1])] = "precision" if prec else "restated"
+    got = {tuple(r[:6]): r["kind"] for r in rates.rate_restatements(spark, data_dir).collect()}
+    assert got == want
