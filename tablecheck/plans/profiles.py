@@ -229,3 +229,50 @@ REGISTRY_COVERAGE_SQL = (
     "(SELECT count(*) FROM active a JOIN seen s ON a.m = s.m AND a.DISTIBUTOR_ID = s.DISTIBUTOR_ID "
     "WHERE a.m = months.m)::DOUBLE / (SELECT count(*) FROM active a WHERE a.m = months.m) END AS coverage "
     "FROM months")
+
+
+def dormant_distributors(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
+    """Registered distributors, active at the feed's latest batch date,
+    whose last feed row (ids exactly) is more than `months` months older
+    than that date, or that never appear: DISTIBUTOR_ID, channel,
+    registered_on, last_batch_date (NULL when never seen), months_silent
+    (whole months from last_batch_date, or from registered_on when never
+    seen, to the feed's latest batch date)."""
+    feed = _feed(spark, data_dir)
+    latest = feed.agg(F.max("batch_date")).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], "DISTIBUTOR_ID string, channel string, registered_on date, "
+                                         "last_batch_date date, months_silent int")
+    last_seen = (feed.where(F.col("DISTIBUTOR_ID").isNotNull()).groupBy("DISTIBUTOR_ID")
+                 .agg(F.max("batch_date").alias("last_batch_date"))
+                 .withColumnRenamed("DISTIBUTOR_ID", "__seen_id"))
+    registry = load(spark, data_dir, "distributor_registry").where(
+        (F.col("registered_on") <= F.lit(latest))
+        & (F.col("retired_on").isNull() | (F.col("retired_on") >= F.lit(latest))))
+    joined = lookup_join(registry.select("DISTIBUTOR_ID", "channel", "registered_on"), "DISTIBUTOR_ID",
+                         last_seen, "__seen_id", measure=False)
+    since = F.coalesce(F.col("last_batch_date"), F.col("registered_on"))
+    end = F.lit(latest)
+    # Whole calendar months from `since` to `end`, less one when `end`'s day
+    # of month has not yet reached `since`'s.
+    silent = ((F.year(end) * 12 + F.month(end)) - (F.year(since) * 12 + F.month(since))
+              - F.when(F.dayofmonth(end) < F.dayofmonth(since), 1).otherwise(0)).cast("int")
+    return joined.where(silent > months).select("DISTIBUTOR_ID", "channel", "registered_on",
+                                               "last_batch_date", silent.alias("months_silent"))
+
+
+def dormant_distributors_sql(months: int = 3) -> str:
+    """DuckDB restatement of `dormant_distributors`."""
+    since = "coalesce(s.last_batch_date, r.registered_on)"
+    silent = (f"CAST((year(l.latest) * 12 + month(l.latest)) - (year({since}) * 12 + month({since})) - "
+              f"CASE WHEN day(l.latest) < day({since}) THEN 1 ELSE 0 END AS INTEGER)")
+    return (f"WITH l AS (SELECT max(batch_date) AS latest FROM distributor_feed), "
+            f"s AS (SELECT DISTIBUTOR_ID, max(batch_date) AS last_batch_date FROM distributor_feed "
+            f"WHERE DISTIBUTOR_ID IS NOT NULL GROUP BY DISTIBUTOR_ID) "
+            f"SELECT r.DISTIBUTOR_ID, r.channel, r.registered_on, s.last_batch_date, {silent} AS months_silent "
+            f"FROM distributor_registry r CROSS JOIN l LEFT JOIN s ON r.DISTIBUTOR_ID = s.DISTIBUTOR_ID "
+            f"WHERE r.registered_on <= l.latest AND (r.retired_on IS NULL OR r.retired_on >= l.latest) "
+            f"AND {silent} > {months}")
+
+
+DORMANT_DISTRIBUTORS_SQL = dormant_distributors_sql()

@@ -53,6 +53,7 @@ CASES = [
     (profiles.retired_distributor_rows, profiles.RETIRED_ROWS_SQL),
     (shared.customer_publish_check, shared.CUSTOMER_CHECK_SQL),
     (profiles.registry_coverage, profiles.REGISTRY_COVERAGE_SQL),
+    (profiles.dormant_distributors, profiles.DORMANT_DISTRIBUTORS_SQL),
     (shared.lineitem_rule_counts, shared.LINEITEM_CHECK_SQL),
 ]
 
@@ -70,3 +71,11 @@ def test_customer_publish_check_counts(spark, sf001):
     assert got == [(1500, 1500, "Success"), (1500, 1500, "Success"), (0, 1500, "Failure"),
                    (1500, 1500, "Success"), (1500, 1500, "Success"), (1378, 1500, "Failure"),
                    (276, 302, "Failure")]
+
+
+@pytest.mark.parametrize("months", [0, 1])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_dormant_distributors(spark, request, folder, months):
+    data_dir = request.getfixturevalue(folder)
+    df = profiles.dormant_distributors(spark, data_dir, months=months)
+    assert_same(df, duck(data_dir), profiles.dormant_distributors_sql(months))
