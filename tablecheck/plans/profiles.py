@@ -263,15 +263,15 @@ def dormant_distributors(spark: SparkSession, data_dir: str, months: int = 3) ->
 
 def dormant_distributors_sql(months: int = 3) -> str:
     """DuckDB restatement of `dormant_distributors`."""
+    latest = "(SELECT max(batch_date) FROM distributor_feed)"
     since = "coalesce(s.last_batch_date, r.registered_on)"
-    silent = (f"CAST((year(l.latest) * 12 + month(l.latest)) - (year({since}) * 12 + month({since})) - "
-              f"CASE WHEN day(l.latest) < day({since}) THEN 1 ELSE 0 END AS INTEGER)")
-    return (f"WITH l AS (SELECT max(batch_date) AS latest FROM distributor_feed), "
-            f"s AS (SELECT DISTIBUTOR_ID, max(batch_date) AS last_batch_date FROM distributor_feed "
+    silent = (f"CAST((year({latest}) * 12 + month({latest})) - (year({since}) * 12 + month({since})) - "
+              f"CASE WHEN day({latest}) < day({since}) THEN 1 ELSE 0 END AS INTEGER)")
+    return (f"WITH s AS (SELECT DISTIBUTOR_ID, max(batch_date) AS last_batch_date FROM distributor_feed "
             f"WHERE DISTIBUTOR_ID IS NOT NULL GROUP BY DISTIBUTOR_ID) "
             f"SELECT r.DISTIBUTOR_ID, r.channel, r.registered_on, s.last_batch_date, {silent} AS months_silent "
-            f"FROM distributor_registry r CROSS JOIN l LEFT JOIN s ON r.DISTIBUTOR_ID = s.DISTIBUTOR_ID "
-            f"WHERE r.registered_on <= l.latest AND (r.retired_on IS NULL OR r.retired_on >= l.latest) "
+            f"FROM distributor_registry r LEFT JOIN s ON r.DISTIBUTOR_ID = s.DISTIBUTOR_ID "
+            f"WHERE r.registered_on <= {latest} AND (r.retired_on IS NULL OR r.retired_on >= {latest}) "
             f"AND {silent} > {months}")
 
 
