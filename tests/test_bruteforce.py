@@ -152,3 +152,16 @@ def test_restatements_match_python(spark, request, folder):
         want[(*k[0], k[1])] = "precision" if prec else "restated"
     got = {tuple(r[:6]): r["kind"] for r in rates.rate_restatements(spark, data_dir).collect()}
     assert got == want
+
+
+def test_field_splitter_matches_python_on_random_lines(spark):
+    import random
+    from pyspark.sql import functions as F
+    from tablecheck.sources.landing import split_fields
+    rng = random.Random(7)
+    alphabet = ["a", "b", " ", ",", '"', '"', "x", "1"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 14))) for _ in range(3000)]
+    df = spark.createDataFrame([(ln,) for ln in lines], "line string")
+    got = {r["line"]: list(r["f"]) for r in df.select("line", split_fields(F.col("line")).alias("f")).collect()}
+    for ln in lines:
+        assert got[ln] == csv_fields(ln), ln
