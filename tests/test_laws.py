@@ -45,3 +45,22 @@ def test_anomalies_lie_beyond_the_threshold(spark, sf0001):
     rows = deliveries.pass_rate_anomalies(spark, sf0001).collect()
     assert all(abs(r["z_score"]) > deliveries.ANOMALY_Z for r in rows)
     assert all(0.0 <= r["pass_rate"] <= 1.0 and 0.0 <= r["expected_rate"] <= 1.0 for r in rows)
+
+
+def test_normalisation_laws(spark, odd):
+    from tablecheck.operators import rules as R
+    from tablecheck.operators.normalize import round_columns, trim_columns
+    from tablecheck.plans import feed, rates
+    from tablecheck.plans.tables import RATE_VALUES
+    trimmed = feed.trim_columns(spark, odd)
+    assert {r["status"] for r in verify(trimmed, R.numbered([R.is_trimmed(c) for c in RECORD_COLUMNS])).collect()} \
+        == {"Success"}
+    again = trim_columns(trimmed, RECORD_COLUMNS)
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, trimmed.collect()))
+    upper = feed.apply_to_columns(spark, odd)
+    assert {r["status"] for r in verify(upper, R.numbered([R.is_uppercase("STATE"), R.is_uppercase("GENDER")]))
+            .collect()} == {"Success"}
+    rounded = rates.round_columns(spark, odd)
+    twice = round_columns(rounded, RATE_VALUES)
+    assert Counter(map(tuple, twice.collect())) == Counter(map(tuple, rounded.collect()))
+    assert rounded.count() == load(spark, odd, "rate_extract").count()
