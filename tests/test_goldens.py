@@ -155,3 +155,19 @@ def test_report_written_in_rule_order_with_padding_kept(spark, tmp_path):
     assert lines[0] == "FileName,ColumnName,TestCaseID,Result,TestCase"
     assert [ln.split(",")[2] for ln in lines[1:]] == [f"DISTRIBUTOR_TC_{i}" for i in range(12)]
     assert lines[1] == "DISTRIBUTOR,STATE,DISTRIBUTOR_TC_0,Success, rule| 0 "
+
+
+def test_summary_lines_written_headerless_and_tab_separated(spark, tmp_path):
+    import os
+    from tablecheck.plans.validation import validate_dataset
+    # A made-up record; the labels carry commas, which the summary keeps.
+    df = spark.createDataFrame([("D1", "PARIS", "M", "30", "0")],
+                               "DISTIBUTOR_ID string, STATE string, GENDER string, AGE string, SALARY string")
+    rules = R.numbered([R.is_complete("STATE", label=f"STATE, rule {i}") for i in range(11)], check="C")
+    folder = str(tmp_path / "summary")
+    validate_dataset(df, rules, "DISTRIBUTOR", summary_dir=folder)
+    part = [f for f in os.listdir(folder) if f.startswith("part-")]
+    assert len(part) == 1
+    with open(os.path.join(folder, part[0]), encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines == [f"DISTRIBUTOR\tSTATE\tSTATE, rule {i}\tSuccess" for i in range(11)]
