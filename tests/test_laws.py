@@ -64,3 +64,14 @@ def test_normalisation_laws(spark, odd):
     twice = round_columns(rounded, RATE_VALUES)
     assert Counter(map(tuple, twice.collect())) == Counter(map(tuple, rounded.collect()))
     assert rounded.count() == load(spark, odd, "rate_extract").count()
+
+
+def test_quarantine_keeps_every_row_and_agrees_with_violations(spark, sf0001):
+    split = validation.quarantine_failing_rows(spark, sf0001)
+    feed = load(spark, sf0001, "distributor_feed")
+    assert split.count() == feed.count()
+    assert split.where("clean").count() + split.where("NOT clean").count() == feed.count()
+    broken = Counter(o for r in split.select("failed").collect() for o in r["failed"])
+    viol = Counter(r["ordinal"] for r in validation.row_rule_violations(spark, sf0001).select("ordinal").collect())
+    assert broken == viol
+    assert all((len(r["failed"]) == 0) == r["clean"] for r in split.select("failed", "clean").collect())
