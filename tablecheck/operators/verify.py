@@ -181,6 +181,9 @@ def verify(df: DataFrame, rules: Sequence[Rule], *, by: Sequence[str] = (),
     if on_error not in ("isolate", "fail_all"):
         raise ValueError("on_error must be 'isolate' or 'fail_all'")
     spark = df.sparkSession
+    if not rules:
+        keys = ", ".join(f"`{k}` {dict(df.dtypes)[k]}" for k in by)
+        return spark.createDataFrame([], f"{keys + ', ' if keys else ''}{RESULT_SCHEMA}")
     data, compiled = prepare(df, rules, registry, registry_column)
     errors = [c.error for c in compiled if c.error]
     if errors and on_error == "fail_all":

@@ -141,3 +141,9 @@ def test_bind_numeric_comparisons_leaves_other_sql():
     schema = StructType([StructField("AGE", StringType()), StructField("LOB", StringType())])
     out = R.bind_numeric_comparisons("AGE < 15 AND LOB = 'AGE < 15' OR 3 >= AGE", schema)
     assert out.count("regexp_extract") == 2 and "LOB = 'AGE < 15'" in out
+
+
+def test_no_rules_gives_no_rows(spark, values):
+    assert verify(values, []).count() == 0
+    grouped = verify(values, [], by=["v"])
+    assert grouped.count() == 0 and grouped.columns[0] == "v"
