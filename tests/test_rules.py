@@ -147,3 +147,9 @@ def test_no_rules_gives_no_rows(spark, values):
     assert verify(values, []).count() == 0
     grouped = verify(values, [], by=["v"])
     assert grouped.count() == 0 and grouped.columns[0] == "v"
+
+
+def test_package_exports(spark, values):
+    import tablecheck as tc
+    out = tc.verify(values, tc.numbered([tc.is_complete("v"), tc.in_range("v", 0, 100)])).count()
+    assert out == 2 and set(tc.__all__) <= set(dir(tc))
