@@ -18,14 +18,12 @@ from pyspark.sql.types import DataType, NumericType, StringType
 # Space, tab, line feed, carriage return, vertical tab and form feed.
 ASCII_WHITESPACE = " \t\n\r\x0b\x0c"
 
-# A plain decimal: sign, digits with an optional point, optional exponent.
-# Written without backslashes so the same text works in SQL literals.
-PLAIN_DECIMAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# The same, surrounded by optional ASCII whitespace, the decimal captured as
-# group 1, as Java regular-expression text. One match both checks and
-# extracts the number's text.
+# A plain decimal (sign, digits with an optional point, optional exponent),
+# surrounded by optional ASCII whitespace, captured as group 1, as Java
+# regular-expression text. One match both checks and extracts the number's
+# text. It ends with \z, since $ would also accept a final line end.
 PADDED_DECIMAL = (r"^[ \t\n\r\x0B\f]*([+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)"
-                  r"[ \t\n\r\x0B\f]*$")
+                  r"[ \t\n\r\x0B\f]*\z")
 
 
 def _col(c: str | Column) -> Column:

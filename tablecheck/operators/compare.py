@@ -96,7 +96,7 @@ def cell_differences(a: DataFrame, b: DataFrame, keys: Sequence[str], values: Se
     once; each side's set is collected per key and column, which holds as
     many entries as the key has distinct values."""
     def long(df: DataFrame, side: int) -> DataFrame:
-        nums = [f"{number_sql(v)} AS `{v}`" for v in values]
+        nums = [f"{number_sql(v)} + 0.0D AS `{v}`" for v in values]  # -0 and 0 are one number
         projected = df.selectExpr(*[f"`{k}`" for k in keys], *nums)
         return projected.unpivot(list(keys), list(values), "column_name", "value") \
             .withColumn(SIDE, F.lit(side))

@@ -102,43 +102,49 @@ def landing_day():
 class ResumableValidation:
     """Validate all deliveries in runs that may stop and restart.
 
-    Work is split by landing day. A run validates up to `max_days` days not
-    yet completed in one Spark job, overwriting those days' partitions of
-    ``results/`` (so output of an interrupted attempt is replaced), then
-    appends the days to the ``completed/`` log. Results are read only for
-    completed days, so partial output is never seen."""
+    A run validates the open deliveries of the earliest landing days in one
+    Spark job, writes them to ``results/run=<number>`` and then adds them to
+    the ``completed/`` log. An interrupted run leaves no log entry, so the next
+    one takes its number and overwrites its output. A delivery that turns up
+    on a day validated before is open like any other."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
 
-    def completed_days(self) -> list[str]:
-        log = _read_or_none(self.spark, f"{self.state_dir}/completed")
-        if log is None:
-            return []
-        return [r[0] for r in log.select("day").distinct().collect()]
+    def completed(self) -> DataFrame | None:
+        """run, src_file and landed_at of every completed delivery."""
+        return _read_or_none(self.spark, f"{self.state_dir}/completed")
 
     def run(self, feed: DataFrame, rules: list[Rule], registry: DataFrame,
             max_days: int | None = None) -> bool:
-        """Validate the next days; return True when nothing is left."""
-        done = set(self.completed_days())
-        days = sorted(r[0] for r in feed.select(landing_day().alias("d")).distinct().collect())
-        todo = [d for d in days if d not in done]
-        if not todo:
+        """Validate deliveries of the next days; return True when nothing is left."""
+        log, number = self.completed(), 0
+        deliveries = feed.select("src_file", "landed_at").distinct()
+        if log is not None:
+            number = (log.agg(F.max("run")).first()[0] or 0) + 1
+            deliveries = deliveries.join(log, ["src_file", "landed_at"], "left_anti")
+        days = deliveries.groupBy(landing_day().alias("day")).agg(
+            F.min("landed_at").alias("first"), F.max("landed_at").alias("last")).orderBy("day").collect()
+        if not days:
             return True
-        batch = todo if max_days is None else todo[:max_days]
-        rows = feed.withColumn("day", landing_day()).where(F.col("day").isin(batch))
-        results = validate_deliveries_of(rows, rules, registry).withColumn("day", landing_day())
-        (results.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(f"{self.state_dir}/results"))
-        self.spark.createDataFrame([(d,) for d in batch], "day string") \
-            .write.mode("append").parquet(f"{self.state_dir}/completed")
-        return len(batch) == len(todo)
+        chosen = days if max_days is None else days[:max_days]
+        # The range reaches the scan; the join leaves out deliveries that are done.
+        within = F.col("landed_at").between(F.lit(chosen[0]["first"]), F.lit(chosen[-1]["last"]))
+        rows = feed.where(within)
+        if log is not None:
+            rows = rows.join(log.where(within), ["src_file", "landed_at"], "left_anti")
+        target = f"{self.state_dir}/results/run={number}"
+        validate_deliveries_of(rows, rules, registry).write.mode("overwrite").parquet(target)
+        (self.spark.read.parquet(target).select(F.lit(number).alias("run"), "src_file", "landed_at").distinct()
+         .write.mode("append").parquet(f"{self.state_dir}/completed"))
+        return len(chosen) == len(days)
 
     def results(self) -> DataFrame:
-        done = self.completed_days()
-        rows = self.spark.read.parquet(f"{self.state_dir}/results")
-        return rows.where(F.col("day").isin(done)).select(*DELIVERY_COLUMNS)
+        """The results of completed runs; output of an interrupted one is not seen."""
+        runs = self.completed().select("run").distinct()
+        return (self.spark.read.parquet(f"{self.state_dir}/results").join(runs, "run", "left_semi")
+                .select(*DELIVERY_COLUMNS))
 
 
 def restart_after_stop(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:

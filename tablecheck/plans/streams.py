@@ -18,8 +18,10 @@ from tablecheck.streaming import feeds as S
 
 
 def stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as a file stream, whether it is one file or a folder of parts:
+    the path is a pattern, which Spark resolves to either."""
     schema = load(spark, data_dir, name).schema
-    return S.read_stream(spark, data_dir, schema, glob=f"{name}.parquet")
+    return S.read_stream(spark, f"{data_dir}/{name}.parque[t]", schema)
 
 
 def _rules(spark: SparkSession, data_dir: str):

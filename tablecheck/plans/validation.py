@@ -155,13 +155,15 @@ def quarantine_rows(feed: DataFrame, rules: list[Rule], registry: DataFrame) ->
 def quarantine_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into a validated table and a quarantine table.
 
-    Both are written as Parquet below the checkpoint folder in one pass;
-    the union of the two written tables is returned."""
+    Both are written as Parquet below the checkpoint folder: `validated`
+    holds the clean rows, `quarantine` the others with their failed rules.
+    The union of the two written tables is returned."""
     feed, rules, registry = distributor_inputs(spark, data_dir)
     split = quarantine_rows(feed, rules, registry)
     base = run_folder(spark, "quarantine")
-    split.write.mode("overwrite").partitionBy("clean").parquet(base)
-    written = spark.read.schema(split.schema).parquet(base)
+    split.where("clean").write.parquet(f"{base}/validated")
+    split.where("NOT clean").write.parquet(f"{base}/quarantine")
+    written = spark.read.schema(split.schema).parquet(f"{base}/validated", f"{base}/quarantine")
     cols = ["src_file", "line_no", "landed_at", *RECORD_COLUMNS, "failed", "clean"]
     return written.select(*cols)
 

@@ -36,7 +36,7 @@ FIELD_PATTERN = r',(?:"([^"]*+(?:""[^"]*+)*+)" *|([^,]*))'
 
 def clean_line(line: Column) -> Column:
     """The line without a trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def _field_arrays(line: Column) -> tuple[Column, Column]:

@@ -2,8 +2,7 @@
 
 Every job reads its table as a file stream, keeps its progress in a
 checkpoint folder and writes to a sink that tolerates a replayed
-micro-batch: Spark's own Parquet sink (exactly once through its commit
-log) or a `foreachBatch` writer whose output folder is named by the batch
+micro-batch: a `foreachBatch` writer whose output folder is named by the batch
 id and is overwritten when the batch runs again. A stopped job restarted on
 the same checkpoint folder resumes from the last committed batch.
 
@@ -14,6 +13,8 @@ feed the same queries run with a processing-time trigger.
 
 from __future__ import annotations
 
+import functools
+import operator
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,12 @@ def _previous(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None
     return None if v is None else spark.read.parquet(f"{base}/v={v}")
 
 
+def _before(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:
+    """The rows below `base` that batches before `batch_id` wrote."""
+    written = _read_or_none(spark, base)
+    return None if written is None else written.where(F.col("batch") < batch_id).drop("batch")
+
+
 def _commit(spark: SparkSession, base: str, df: DataFrame, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{base}/v={batch_id}")
     spark.createDataFrame([(batch_id,)], "v long").write.mode("append").parquet(f"{base}/_commits")
@@ -99,20 +106,31 @@ def validate_feed_stream(stream: DataFrame, rules: Sequence[Rule], registry: Dat
 
 # -- repeated rows ---------------------------------------------------------------
 
-def drop_repeats_stream(stream: DataFrame, out_dir: str, checkpoint: str,
-                        delay: str = "1 day") -> DataFrame:
+def drop_repeats_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Rows passed through once each; exact repeats of earlier rows dropped.
 
-    Repeats of a row share its landed_at, so deduplication state is kept per
-    landed_at and released once the watermark (latest landing minus
-    `delay`) passes it."""
+    Repeats share their landed_at, so each micro-batch is compared with the
+    rows written before whose landed_at lies within its own range. Rows may
+    arrive in any order and nothing is ever too late. A replayed batch
+    overwrites its own folder and is compared with older batches only."""
     spark = stream.sparkSession
-    deduped = stream.withWatermark("landed_at", delay).dropDuplicates(stream.columns)
-    q = (deduped.writeStream.format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint).outputMode("append")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.distinct()
+        written = _before(spark, out_dir, batch_id)
+        first, last = batch.agg(F.min("landed_at"), F.max("landed_at")).first()
+        if written is not None:
+            near = written.where(F.col("landed_at").isNull() | F.col("landed_at").between(F.lit(first), F.lit(last)))
+            seen = near.select(*[F.col(c).alias(f"__{c}") for c in batch.columns])
+            same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in batch.columns]
+            fresh = fresh.join(seen, functools.reduce(operator.and_, same), "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
          .trigger(availableNow=True).start())
     run_to_end(q)
-    return spark.read.schema(stream.schema).parquet(out_dir)
+    written = _read_or_none(spark, out_dir)
+    return spark.createDataFrame([], stream.schema) if written is None else written.select(*stream.columns)
 
 
 # -- current record per id -----------------------------------------------------
@@ -156,78 +174,80 @@ def on_time_completeness_stream(stream: DataFrame, columns: Sequence[str], out_d
     """Per batch date and column: rows, non_null, completeness of rows that
     landed at most `allowed_lateness` after the batch date's midnight (UTC).
 
-    Late rows go to their own table. On-time counts are a streaming
-    aggregation keyed by the event time (batch date midnight) with a
-    watermark of `allowed_lateness`, so Spark finalises and drops the state
-    of a date once no on-time row for it can still arrive. Updated dates
-    replace their rows in the result table, versioned by batch id."""
+    Late rows go to their own table. The counts of on-time rows are kept in a
+    result table of one row per batch date, to which each micro-batch adds.
+    `final` marks a date once a delivery has landed after its last on-time
+    moment; should files arrive out of landing order, their on-time rows are
+    still added. Versions are named by batch, so a replayed batch rewrites its own."""
     spark = stream.sparkSession
-    event = utc_midnight("batch_date")
-    tagged = stream.withColumn("event_ts", event).withColumn(
-        "late", F.col("landed_at") > F.col("event_ts") + F.expr(f"INTERVAL {allowed_lateness}"))
-    counts = (tagged.where(~F.col("late")).withWatermark("event_ts", allowed_lateness)
-              .groupBy("event_ts")
-              .agg(F.min("batch_date").alias("batch_date"), F.count(F.lit(1)).alias("rows"),
-                   *[F.count(F.col(c)).alias(c) for c in columns]))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    deadline = utc_midnight("batch_date") + F.expr(f"INTERVAL {allowed_lateness}")
+    sums = ["rows", *columns]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumn("late", F.coalesce(F.col("landed_at") > deadline, F.lit(False)))
+        tagged.where("late").drop("late").write.mode("overwrite").parquet(f"{late_dir}/batch={batch_id}")
+        counts = tagged.groupBy("batch_date").agg(
+            F.count_if(~F.col("late")).alias("rows"),
+            *[F.count_if(~F.col("late") & F.col(c).isNotNull()).alias(c) for c in columns],
+            F.max("landed_at").alias("newest"))
         previous = _previous(spark, out_dir, batch_id)
-        merged = batch.drop("event_ts")
         if previous is not None:
-            kept = previous.join(batch.select("batch_date"), "batch_date", "left_anti")
-            merged = kept.unionByName(merged)
-        _commit(spark, out_dir, merged, batch_id)
-
-    late_q = (tagged.where(F.col("late")).drop("event_ts", "late").writeStream.format("parquet")
-              .option("path", late_dir).option("checkpointLocation", f"{checkpoint}/late")
-              .trigger(availableNow=True).start())
-    q = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/on_time")
-         .foreachBatch(upsert).trigger(availableNow=True).start())
-    run_to_end(late_q)
+            counts = previous.drop("final").unionByName(counts)
+        merged = counts.groupBy("batch_date").agg(*[F.sum(c).alias(c) for c in sums], F.max("newest").alias("newest"))
+        newest = merged.agg(F.max("newest")).first()[0]
+        _commit(spark, out_dir, merged.withColumn("final", deadline < F.lit(newest)), batch_id)
+
+    q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+         .trigger(availableNow=True).start())
     run_to_end(q)
     schema = "batch_date date, column_name string, rows bigint, non_null bigint, completeness double"
     wide = _latest(spark, out_dir)
     if wide is None:
         return spark.createDataFrame([], schema)
-    long = wide.unpivot(["batch_date", "rows"], list(columns), "column_name", "non_null")
+    long = wide.where("rows > 0").unpivot(["batch_date", "rows"], list(columns), "column_name", "non_null")
     return long.select("batch_date", "column_name", "rows", "non_null",
                        (F.col("non_null") / F.col("rows")).cast("double").alias("completeness"))
 
 
 # -- parsing landed lines --------------------------------------------------------
 
-def parse_landing_stream(lines: DataFrame, columns: Sequence[str], out_dir: str, checkpoint: str,
-                         max_spread: str | None = "7 days") -> DataFrame:
+def parse_landing_stream(lines: DataFrame, columns: Sequence[str], out_dir: str, checkpoint: str) -> DataFrame:
     """Records of landed CSV lines, parsed as soon as their file's header
     has arrived.
 
-    Header lines and data lines are two sides of a stream-stream inner join
-    on the file path; Spark holds whichever side arrives first in state.
-    Lines of one file land together, so with `max_spread` the join also
-    bounds their landing times, which lets the watermark release the state
-    of complete files; lines arriving more than `max_spread` behind the
-    newest landing are then late. With ``max_spread=None`` nothing is ever
-    late and the join state is kept for the life of the query."""
+    Headers are kept in one table and the lines that still wait for theirs in
+    another. Each micro-batch joins its lines and the waiting ones with all
+    headers so far; a line leaves the waiting table once it is parsed, however
+    long that takes. All tables are named by batch, so a replayed batch
+    rewrites its own."""
     spark = lines.sparkSession
-    heads = (lines.where(F.col("line_no") == 1)
-             .select(F.col("file_path").alias("__file"), F.col("landed_at").alias("__head_landed"),
-                     header_names(header_text(F.col("line"))).alias("__names")))
-    data = data_lines(lines)
-    cond = F.col("file_path") == F.col("__file")
-    if max_spread is not None:
-        heads = heads.withWatermark("__head_landed", max_spread)
-        data = data.withWatermark("landed_at", max_spread)
-        spread = F.expr(f"INTERVAL {max_spread}")
-        cond = (cond & (F.col("landed_at") >= F.col("__head_landed") - spread)
-                & (F.col("landed_at") <= F.col("__head_landed") + spread))
-    joined = data.join(heads, cond, "inner")
-    records = with_field_arrays(joined, "__line").select(
-        "file_path", "line_no", *map_fields(F.col("__names"), columns))
-    q = (records.writeStream.format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint).outputMode("append")
+    records_dir, heads_dir, waiting_dir = (f"{out_dir}/{name}" for name in ("records", "headers", "waiting"))
+
+    def parse(batch: DataFrame, batch_id: int) -> None:
+        heads = (batch.where(F.col("line_no") == 1)
+                 .select(F.col("file_path").alias("__file"), header_names(header_text(F.col("line"))).alias("__names")))
+        heads.write.mode("overwrite").parquet(f"{heads_dir}/batch={batch_id}")
+        known = spark.read.schema(heads.schema).parquet(f"{heads_dir}/batch={batch_id}")
+        older = _before(spark, heads_dir, batch_id)
+        if older is not None:
+            known = known.unionByName(older)
+        data, waiting = data_lines(batch), _previous(spark, waiting_dir, batch_id)
+        if waiting is not None:
+            data = data.unionByName(waiting)
+        joined = data.join(known, F.col("file_path") == F.col("__file"), "left")
+        records = with_field_arrays(joined.where("__file IS NOT NULL"), "__line").select(
+            "file_path", "line_no", *map_fields(F.col("__names"), columns))
+        records.write.mode("overwrite").parquet(f"{records_dir}/batch={batch_id}")
+        _commit(spark, waiting_dir, joined.where("__file IS NULL").select(*data.columns), batch_id)
+
+    q = (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(parse)
          .trigger(availableNow=True).start())
     run_to_end(q)
-    return spark.read.schema(records.schema).parquet(out_dir)
+    records = _read_or_none(spark, records_dir)
+    if records is None:
+        fields = ", ".join(f"`{c}` string" for c in columns)
+        return spark.createDataFrame([], f"file_path string, line_no bigint, {fields}")
+    return records.select("file_path", "line_no", *columns)
 
 
 # -- per-delivery results ----------------------------------------------------------

@@ -1,7 +1,7 @@
 """The distributor rule set on two hand-checked inputs.
 
-1. A 19-row landed file whose id column is named DISTRIBUTOR instead of
-   DISTIBUTOR_ID (made up for the test after a real defect): the id rules
+1. A small landed file whose id column is named DISTRIBUTOR instead of
+   DISTIBUTOR_ID (made up for the test): the id rules
    fail alone by default, or fail the whole check in fail-all mode.
 2. A distributor-shaped view derived from `customer` with deterministic
    defects, whose passing-row counts were worked out independently.
@@ -40,10 +40,9 @@ def distributor_rules(ids):
 
 
 def dirty_file(spark):
-    ages = [a for a in [0, 1, 10, 11, 12, 13, 14, 15, 16] for _ in range(2)] + [17]
-    genders = ["F" if i % 2 == 0 else "M" for i in range(19)]
-    genders[1] = "m"
-    rows = [("TEST_DISTR", None, str(a), g, "0.05") for a, g in zip(ages, genders)]
+    """Made-up records: no STATE, one lower-case GENDER, four adults, six children with a salary."""
+    people = [("F", 34), ("M", 7), ("m", 52), ("F", 3), ("F", 14), ("M", 90), ("F", 9), ("M", 12), ("M", 15), ("F", 5)]
+    rows = [(f"NEW-{i}", None, str(age), gender, str(100 + i)) for i, (gender, age) in enumerate(people)]
     return spark.createDataFrame(rows, "DISTRIBUTOR string, STATE string, AGE string, GENDER string, SALARY string")
 
 
@@ -51,11 +50,11 @@ def test_dirty_file_isolates_the_unresolved_rules(spark):
     result = {r["ordinal"]: r for r in verify(dirty_file(spark), distributor_rules(IDS)).collect()}
     for o in (0, 1):
         assert (result[o]["status"], result[o]["message"]) == ("Failure", "unresolved column DISTIBUTOR_ID")
-    assert (result[3]["passed_rows"], result[3]["scope_rows"]) == (0, 19)
-    assert (result[6]["passed_rows"], result[8]["passed_rows"]) == (18, 18)
-    assert (result[16]["passed_rows"], result[16]["scope_rows"]) == (0, 14)
+    assert (result[3]["passed_rows"], result[3]["scope_rows"]) == (0, 10)
+    assert (result[6]["passed_rows"], result[8]["passed_rows"]) == (9, 9)
+    assert (result[16]["passed_rows"], result[16]["scope_rows"]) == (0, 6)
     for o in (2, 4, 5, 7, 9, 10, 11, 12, 13, 14, 15):
-        assert (result[o]["passed_rows"], result[o]["status"]) == (19, "Success"), o
+        assert (result[o]["passed_rows"], result[o]["status"]) == (10, "Success"), o
 
 
 def test_dirty_file_fail_all_reports_every_rule_failed(spark):

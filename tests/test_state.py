@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.operators.feed import latest_records
 from tablecheck.plans import deliveries as DL
+from tablecheck.plans import streams
 from tablecheck.plans.tables import RECORD_COLUMNS
 from tablecheck.plans.validation import distributor_inputs, validate_deliveries_of
 from tablecheck.streaming import feeds as S
@@ -54,16 +55,16 @@ def test_incremental_runs_add_up_to_one_run(spark, inputs, expected_deliveries):
 def test_resumable_validation_survives_stops(spark, inputs, expected_deliveries):
     feed, rules, registry = inputs
     state = tempfile.mkdtemp(prefix="resume-")
+    # One delivery of the earliest day turns up only after that day was validated.
+    late = feed.orderBy("landed_at", "src_file").select("src_file", "landed_at").first()
+    is_late = (F.col("src_file") == late["src_file"]) & (F.col("landed_at") == F.lit(late["landed_at"]))
     job = DL.ResumableValidation(spark, state)
-    assert not job.run(feed, rules, registry, max_days=3)
-    # An attempt that stopped half-way left output for a day it never finished.
-    done = set(job.completed_days())
-    pending = sorted(r[0] for r in feed.select(DL.landing_day()).distinct().collect() if r[0] not in done)[0]
-    junk = validate_deliveries_of(feed, rules, registry).limit(5).withColumn("day", F.lit(pending))
-    junk.write.mode("append").partitionBy("day").parquet(f"{state}/results")
+    assert not job.run(feed.where(~is_late), rules, registry, max_days=3)
+    # An attempt that stopped half-way left output but no log entry.
+    validate_deliveries_of(feed, rules, registry).limit(5).write.parquet(f"{state}/results/run=1")
     assert rows(job.results()) != expected_deliveries
     restarted = DL.ResumableValidation(spark, state)
-    while not restarted.run(feed, rules, registry, max_days=4):
+    while not restarted.run(feed, rules, registry, max_days=40):
         pass
     assert rows(restarted.results()) == expected_deliveries
 
@@ -136,7 +137,51 @@ def test_stream_on_time_completeness(spark, inputs):
     assert rows(out) == rows(completeness_by(on_time, ["batch_date"], RECORD_COLUMNS))
 
 
-def test_stream_parse_landing_equals_batch(spark, sf0001):
+def newest_first(spark, source, name, parts=4):
+    """A folder with the table as part files, the newest landing first."""
+    folder = tempfile.mkdtemp(prefix="newest-first-")
+    table = spark.read.parquet(f"{source}/{name}.parquet")
+    (table.repartitionByRange(parts, F.desc("landed_at")).sortWithinPartitions(F.desc("landed_at"))
+     .write.parquet(f"{folder}/{name}.parquet"))
+    return folder, table
+
+
+def backwards(spark, source, name, job):
+    """The result of a streaming job that reads one part at a time, newest first."""
+    folder, table = newest_first(spark, source, name)
+    base = tempfile.mkdtemp(prefix="backwards-")
+    stream = S.read_stream(spark, f"{folder}/{name}.parque[t]", table.schema, max_files=1)
+    return job(stream, base), table
+
+
+def test_streams_lose_nothing_when_files_arrive_newest_first(spark, sf0001):
+    out, feed = backwards(spark, sf0001, "distributor_feed",
+                          lambda s, b: S.drop_repeats_stream(s, f"{b}/out", f"{b}/ck"))
+    assert rows(out) == rows(feed.distinct())
+    out, feed = backwards(spark, sf0001, "distributor_feed", lambda s, b: S.on_time_completeness_stream(
+        s, RECORD_COLUMNS, f"{b}/out", f"{b}/late", f"{b}/ck"))
+    on_time = feed.where(F.col("landed_at") <= utc_midnight("batch_date") + F.expr("INTERVAL 2 DAYS"))
+    assert rows(out) == rows(completeness_by(on_time, ["batch_date"], RECORD_COLUMNS))
+    out, lines = backwards(spark, sf0001, "landing_lines",
+                           lambda s, b: S.parse_landing_stream(s, RECORD_COLUMNS, f"{b}/out", f"{b}/ck"))
+    assert rows(out) == rows(parse_lines(lines, RECORD_COLUMNS))
+
+
+def test_registered_streams_read_tables_stored_as_folders(spark, sf0001, expected_deliveries):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    for name, parts in (("distributor_feed", 3), ("landing_lines", 3), ("check_rules", 1), ("distributor_registry", 1)):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(parts).write.parquet(f"{folder}/{name}.parquet")
+    feed = spark.read.parquet(f"{sf0001}/distributor_feed.parquet")
+    lines = spark.read.parquet(f"{sf0001}/landing_lines.parquet")
+    assert rows(streams.stream_drop_repeated_rows(spark, folder)) == rows(feed.distinct())
+    assert rows(streams.stream_parse_landing(spark, folder)) == rows(parse_lines(lines, RECORD_COLUMNS))
+    assert rows(streams.stream_latest_distributor_record(spark, folder)) == rows(latest_records(feed))
+    assert rows(streams.stream_validate_deliveries(spark, folder)) == expected_deliveries
+    for job in (streams.stream_validate_feed, streams.stream_on_time_completeness):
+        assert rows(job(spark, folder)) == rows(job(spark, sf0001)) != Counter()
+
+
+def test_stream_parse_landing_waits_for_headers(spark, sf0001):
     lines = spark.read.parquet(f"{sf0001}/landing_lines.parquet")
     base = tempfile.mkdtemp(prefix="stream-landing-")
     shuffled = tempfile.mkdtemp(prefix="landing-shuffled-")
@@ -144,13 +189,5 @@ def test_stream_parse_landing_equals_batch(spark, sf0001):
     lines.where("line_no > 1").coalesce(1).write.mode("overwrite").parquet(f"{shuffled}/part1")
     lines.where("line_no = 1").coalesce(1).write.mode("overwrite").parquet(f"{shuffled}/part2")
     stream = S.read_stream(spark, f"{shuffled}/part*", lines.schema, max_files=1)
-    out = S.parse_landing_stream(stream, RECORD_COLUMNS, f"{base}/out", f"{base}/ck", max_spread=None)
-    assert rows(out) == rows(parse_lines(lines, RECORD_COLUMNS))
-
-
-def test_stream_parse_landing_in_landing_order(spark, sf0001):
-    lines = spark.read.parquet(f"{sf0001}/landing_lines.parquet")
-    base = tempfile.mkdtemp(prefix="stream-landing-ordered-")
-    stream = S.read_stream(spark, sf0001, lines.schema, glob="landing_lines.parquet")
     out = S.parse_landing_stream(stream, RECORD_COLUMNS, f"{base}/out", f"{base}/ck")
     assert rows(out) == rows(parse_lines(lines, RECORD_COLUMNS))
