@@ -6,17 +6,19 @@ smallest and largest tag agree is found on one side only. That is one
 shuffle for both directions, where two EXCEPTs would need two anti joins.
 Grouping treats NULL as equal to NULL, and repeated rows collapse into one
 group, which gives set semantics. Many columns are compared in the same
-pass by unpivoting them to (column_name, value) first.
+pass by unpivoting them to (column_name, value) where their key's rows meet.
 """
 
 from __future__ import annotations
 
-from typing import Sequence
+import functools
+import operator
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecheck.functions.numbers import number_sql
+from tablecheck.functions.numbers import number
 from tablecheck.operators.report import status_of
 
 SIDE = "__side"
@@ -50,18 +52,44 @@ def is_column_equal(a: DataFrame, b: DataFrame, keys: Sequence[str], column: str
     return verdict.select(F.lit(column).alias("column_name"), "equal", status_of(F.col("equal")).alias("status"))
 
 
+# Rows of one key beyond which its cells are spread over the cluster.
+HEAVY_KEY_ROWS = 100_000
+
+
+def compared_cells(a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str],
+                   read: Callable[[str], Column] = F.col, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
+    """Distinct (keys, column_name, value) of both tables with in_a and in_b,
+    where a column's value is what `read` makes of it.
+
+    Whole rows are sent to the task of their key and unpivoted there, so each
+    crosses the network once, not once per value column. Keys with more than
+    `heavy_rows` rows, counted first, would make one task too large; their rows
+    are unpivoted before the shuffle, which spreads them by column and value."""
+    rows = _tagged(a, b, [*keys, *values])
+    cell = F.inline(F.array(*[F.struct(F.lit(v).alias("column_name"), read(v).alias("value"))
+                              for v in values]))
+
+    def cells(df: DataFrame) -> DataFrame:
+        return df.select(*keys, SIDE, cell).groupBy(*keys, "column_name", "value").agg(
+            (F.min(SIDE) == 0).alias("in_a"), (F.max(SIDE) == 1).alias("in_b"))
+
+    heavy = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > heavy_rows)
+             .select(*[F.col(f"`{k}`").alias(f"__{k}") for k in keys]))
+    if heavy.isEmpty():
+        return cells(rows.repartition(*keys))
+    same = functools.reduce(operator.and_, [F.col(f"`{k}`").eqNullSafe(F.col(f"`__{k}`")) for k in keys])
+    return cells(rows.join(heavy, same, "left_anti").repartition(*keys)).unionByName(
+        cells(rows.join(heavy, same, "left_semi")))
+
+
 def column_set_differences(a: DataFrame, b: DataFrame, keys: Sequence[str],
-                           values: Sequence[str]) -> DataFrame:
+                           values: Sequence[str], **kw) -> DataFrame:
     """Per value column c: tuples of (keys, c) only in a and only in b.
 
-    The value columns are unpivoted so that all of them are compared in one
-    aggregation. Returns column_name, only_a, only_b, equal, status, with a
-    row for every value column."""
-    def long(df: DataFrame) -> DataFrame:
-        return df.select(*keys, *values).unpivot(list(keys), list(values), "column_name", "value")
-
-    sides = tuple_sides(long(a), long(b), [*keys, "column_name", "value"])
-    per = sides.groupBy("column_name").agg(
+    All columns are compared in one pass (see `compared_cells`). Returns
+    column_name, only_a, only_b, equal, status, with a row for every value
+    column."""
+    per = compared_cells(a, b, keys, values, **kw).groupBy("column_name").agg(
         F.count_if(F.col("in_a") & ~F.col("in_b")).alias("only_a"),
         F.count_if(F.col("in_b") & ~F.col("in_a")).alias("only_b"))
     names = F.explode(F.array(*[F.lit(v) for v in values])).alias("column_name")
@@ -86,30 +114,23 @@ def key_presence(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
         .select("side", F.col("keys").cast("bigint").alias("keys"))
 
 
-def cell_differences(a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def cell_differences(a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str], **kw) -> DataFrame:
     """For keys present in both tables and each value column, the sets of
     distinct numbers (NULL for text without one) over the key's rows in a
     and in b, where they differ: keys, column_name, a_values, b_values
     (ascending, NULL first).
 
-    Both tables are unpivoted to (keys, column_name, value) and grouped
-    once; each side's set is collected per key and column, which holds as
-    many entries as the key has distinct values."""
-    def long(df: DataFrame, side: int) -> DataFrame:
-        nums = [f"{number_sql(v)} + 0.0D AS `{v}`" for v in values]  # -0 and 0 are one number
-        projected = df.selectExpr(*[f"`{k}`" for k in keys], *nums)
-        return projected.unpivot(list(keys), list(values), "column_name", "value") \
-            .withColumn(SIDE, F.lit(side))
-
-    rows = long(a, 0).unionByName(long(b, 1))
+    The distinct numbers of both sides come from `compared_cells`; only they
+    are collected per key and column."""
     wrapped = F.struct(F.col("value").alias("v"))
-    per = rows.groupBy(*keys, "column_name").agg(
-        F.collect_set(F.when(F.col(SIDE) == 0, wrapped)).alias("av"),
-        F.collect_set(F.when(F.col(SIDE) == 1, wrapped)).alias("bv"))
-    a_values = F.sort_array("av")["v"]
-    b_values = F.sort_array("bv")["v"]
-    diff = per.where((F.size("av") > 0) & (F.size("bv") > 0) & (a_values != b_values))
-    return diff.select(*keys, "column_name", a_values.alias("a_values"), b_values.alias("b_values"))
+    read = lambda v: number(v) + F.lit(0.0)  # -0 and 0 are one number
+    per = compared_cells(a, b, keys, values, read, **kw).groupBy(*keys, "column_name").agg(
+        F.collect_list(F.when(F.col("in_a"), wrapped)).alias("av"),
+        F.collect_list(F.when(F.col("in_b"), wrapped)).alias("bv"),
+        F.bool_or(F.col("in_a") != F.col("in_b")).alias("differs"))
+    diff = per.where(F.col("differs") & (F.size("av") > 0) & (F.size("bv") > 0))
+    return diff.select(*keys, "column_name", F.sort_array("av")["v"].alias("a_values"),
+                       F.sort_array("bv")["v"].alias("b_values"))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

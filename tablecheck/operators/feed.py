@@ -25,16 +25,13 @@ MICROS_PER_DAY = 86_400_000_000
 def latest_deliveries(feed: DataFrame) -> DataFrame:
     """Rows of each file's latest delivery, exact repeats removed.
 
-    Repeats are removed first (a shuffle keyed by every column, which
-    spreads even one huge file evenly), then the distinct rows are joined
-    with each file's latest landing. The join is the last step, so adaptive
-    execution may broadcast the small per-file side or split a skewed file
-    over several tasks."""
-    distinct = feed.dropDuplicates(feed.columns)
+    Rows are joined with their file's latest landing first, so older
+    deliveries are gone before the shuffle on all columns that removes
+    repeats. The per-file side is broadcast if its measured size allows;
+    else the join is salted, which spreads one huge file over many tasks."""
     latest = feed.groupBy("src_file").agg(F.max("landed_at").alias("__latest"))
-    kept = distinct.join(latest.withColumnRenamed("src_file", "__file"),
-                         (F.col("src_file") == F.col("__file")) & (F.col("landed_at") == F.col("__latest")))
-    return kept.select(*feed.columns)
+    kept = lookup_join(feed, "src_file", latest, "src_file", how="inner").where(F.col("landed_at") == F.col("__latest"))
+    return kept.select(*feed.columns).dropDuplicates(feed.columns)
 
 
 def deliveries(feed: DataFrame) -> DataFrame:

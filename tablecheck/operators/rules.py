@@ -237,8 +237,8 @@ _STRING_LITERAL = r"('(?:[^'\\]|\\.)*')"
 
 def bind_numeric_comparisons(sql: str, schema: StructType,
                               numbers: dict[str, str] | None = None) -> str:
-    """Rewrite ``col <op> <number>`` (and the mirrored form) so that a text
-    column is compared by its number. String literals and all other SQL
+    """Rewrite ``col <op> <number>`` (and the mirrored form) and ``col [NOT]
+    BETWEEN <number> AND <number>`` so that a text column is compared by its number. String literals and all other SQL
     are left untouched."""
     text_columns = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
     numbers = numbers or {}
@@ -250,6 +250,8 @@ def bind_numeric_comparisons(sql: str, schema: StructType,
             repl = _quote(numbers[name]) if name in numbers else number_sql(name)
             out = re.sub(rf"{ident}(\s*(?:{_OPERATOR})\s*{_NUMBER_LITERAL}(?![\w.]))",
                          lambda m: repl + m.group(1), out, flags=re.IGNORECASE)
+            out = re.sub(rf"{ident}(\s+(?:NOT\s+)?BETWEEN\s+{_NUMBER_LITERAL}\s+AND\s+{_NUMBER_LITERAL}(?![\w.]))",
+                         lambda m: repl + m.group(1), out, flags=re.IGNORECASE)
             out = re.sub(rf"((?<![\w.]){_NUMBER_LITERAL}\s*(?:{_OPERATOR})\s*){ident}",
                          lambda m: m.group(1) + repl, out, flags=re.IGNORECASE)
         parts[i] = out

@@ -2,16 +2,16 @@
 
 Profiles are computed with the distributed aggregates of
 `tablecheck.operators.profile`; only their per-column summaries (a few
-numbers and at most `max_values` frequent values per column) reach the
-driver, where they are turned into candidate rules with the share of rows
-that already satisfy them.
+numbers and the frequent values, at most 1 / MIN_VALUE_SHARE per column)
+reach the driver, where they are turned into candidate rules with the share
+of rows that already satisfy them.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.functions.numbers import number
@@ -22,9 +22,8 @@ SUGGESTION_SCHEMA = ("dataset string, column_name string, kind string, args arra
 
 # A rule is proposed when at least this share of rows already satisfies it.
 MIN_SUPPORT = 0.95
-# Columns with at most this many distinct values get an allowed-values rule.
-MAX_VALUES = 12
-# Allowed values must each cover at least this share of the non-NULL rows.
+# An allowed-values rule lists the values that each cover at least this share
+# of the non-NULL rows; it is proposed when they reach MIN_SUPPORT together.
 MIN_VALUE_SHARE = 0.005
 # Range rules take bounds from these quantiles of the column's numbers.
 RANGE_QUANTILES = (0.001, 0.999)
@@ -35,12 +34,14 @@ def suggest_rules(df: DataFrame, dataset: str, columns: Sequence[str]) -> DataFr
     trimmed) for `columns` of `df`, with their support."""
     spark = df.sparkSession
     profile = {r["column_name"]: r for r in column_profile(df, columns).collect()}
+    if not profile:
+        return spark.createDataFrame([], SUGGESTION_SCHEMA)
     counts = value_counts(df, columns)
-    small = [c for c in columns if 0 < profile[c]["distinct_values"] <= MAX_VALUES]
     frequent: dict[str, list] = {c: [] for c in columns}
-    if small:
-        for r in counts.where(F.col("column_name").isin(small) & F.col("value").isNotNull()).collect():
-            frequent[r["column_name"]].append((r["value"], r["rows"]))
+    share = F.create_map(*[F.lit(x) for c in columns for x in
+                           (c, MIN_VALUE_SHARE * max(1, profile[c]["rows"] - profile[c]["nulls"]))])
+    for r in counts.where(F.col("value").isNotNull() & (F.col("rows") >= share[F.col("column_name")])).collect():
+        frequent[r["column_name"]].append((r["value"], r["rows"]))
     numeric = [c for c in columns if profile[c]["numeric"] >= MIN_SUPPORT * (profile[c]["rows"] - profile[c]["nulls"]) > 0]
     bounds = {}
     if numeric:
@@ -49,7 +50,11 @@ def suggest_rules(df: DataFrame, dataset: str, columns: Sequence[str]) -> DataFr
         q = pairs.where(F.col("x").isNotNull()).groupBy("c").agg(
             F.percentile_approx("x", list(RANGE_QUANTILES), 10_000).alias("q"))
         bounds = {r["c"]: r["q"] for r in q.collect()}
-    shape = df.agg(*[F.count_if(F.col(c).isNull() | (F.col(c) == F.upper(F.col(c)))).alias(f"u_{i}")
+    def within(c: str) -> Column:
+        return number(c).between(*bounds[c]) if bounds.get(c) else F.lit(False)
+
+    shape = df.agg(*[F.count_if(within(c)).alias(f"r_{i}") for i, c in enumerate(columns)],
+                   *[F.count_if(F.col(c).isNull() | (F.col(c) == F.upper(F.col(c)))).alias(f"u_{i}")
                      for i, c in enumerate(columns)],
                    *[F.count_if(F.col(c).isNull() | (F.col(c) == F.trim(F.col(c)))).alias(f"t_{i}")
                      for i, c in enumerate(columns)]).first()
@@ -63,17 +68,15 @@ def suggest_rules(df: DataFrame, dataset: str, columns: Sequence[str]) -> DataFr
         complete = 1 - p["nulls"] / total
         if complete >= MIN_SUPPORT:
             rows.append((dataset, c, "complete", [], f"{c} is present", complete))
-        values = frequent.get(c) or []
-        present = total - p["nulls"]
-        allowed = sorted(v for v, n in values if present and n / present >= MIN_VALUE_SHARE)
+        allowed = sorted(v for v, _ in frequent[c])
         if allowed:
-            support = (p["nulls"] + sum(n for v, n in values if v in allowed)) / total
+            support = (p["nulls"] + sum(n for _, n in frequent[c])) / total
             if support >= MIN_SUPPORT:
                 rows.append((dataset, c, "contained_in", allowed, f"{c} is one of {', '.join(allowed)}", support))
-        if c in bounds and bounds[c]:
+        if shape[f"r_{i}"] >= MIN_SUPPORT * total:
             lo, hi = bounds[c]
             rows.append((dataset, c, "in_range_double", [repr(float(lo)), repr(float(hi))],
-                         f"{c} lies in {lo:g}..{hi:g}", RANGE_QUANTILES[1] - RANGE_QUANTILES[0]))
+                         f"{c} lies in {lo:g}..{hi:g}", shape[f"r_{i}"] / total))
         for kind, key, label in (("uppercase", "u", "is upper case"), ("trimmed", "t", "has no outer spaces")):
             support = shape[f"{key}_{i}"] / total
             if support >= MIN_SUPPORT:

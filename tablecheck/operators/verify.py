@@ -93,13 +93,17 @@ def compile_rules(df: DataFrame, rules: Sequence[Rule],
 
 
 def add_registry_flags(df: DataFrame, rules: Sequence[Rule], registry: DataFrame | None,
-                       registry_column: str = "DISTIBUTOR_ID") -> DataFrame:
-    """Add the membership flags that in_registry rules read."""
-    needed = sorted({r.column for r in rules if r.kind == "in_registry" and r.column in df.columns})
-    for c in needed:
+                       registry_column: str = "DISTIBUTOR_ID", **join) -> DataFrame:
+    """Add the membership flags that in_registry rules read; `join` sets limits of the lookup join.
+
+    Column names match in any case. A large registry spreads hot ids by the
+    columns that the rules read, so no others are scanned for it."""
+    present = {c.lower(): c for c in df.columns}
+    read = sorted({present[c.lower()] for r in rules for c in r.columns() if c.lower() in present})
+    for c in sorted({r.column.lower() for r in rules if r.kind == "in_registry"} & present.keys()):
         if registry is None:
             raise ValueError("in_registry rules need a registry table")
-        df = flag_membership(df, c, registry, registry_column, registry_flag(c))
+        df = flag_membership(df, present[c], registry, registry_column, registry_flag(c), salt_columns=read, **join)
     return df
 
 

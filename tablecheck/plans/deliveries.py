@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -21,7 +21,7 @@ from tablecheck.functions.time import utc_date
 from tablecheck.operators.rules import Rule
 from tablecheck.plans.validation import distributor_inputs, validate_deliveries_of
 from tablecheck.session import run_folder
-from tablecheck.sources.versioned import VersionedTable
+from tablecheck.sources.versioned import KeyedTable
 
 DELIVERY_COLUMNS = ["src_file", "landed_at", "ordinal", "passed_rows", "scope_rows", "status"]
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -182,7 +182,8 @@ def upsert_history(history: DataFrame | None, batch: DataFrame) -> DataFrame:
 def merge_report_history(spark: SparkSession, data_dir: str, unit: str = "month") -> DataFrame:
     """Per-delivery results merged into a history table batch by batch,
     oldest landing first (batches by landing month by default; the final
-    history is the same for any split)."""
+    history is the same for any split). Each batch rewrites only the buckets
+    of the history that hold its files."""
     feed, rules, registry = distributor_inputs(spark, data_dir)
     base = run_folder(spark, "report-history")
     day = utc_date("landed_at").cast("string")
@@ -191,10 +192,12 @@ def merge_report_history(spark: SparkSession, data_dir: str, unit: str = "month"
     results.write.mode("overwrite").partitionBy("batch").parquet(f"{base}/deliveries")
     staged = spark.read.parquet(f"{base}/deliveries")
     batches = sorted(r[0] for r in staged.select("batch").distinct().collect())
-    history = VersionedTable(spark, f"{base}/history")
-    current = None
+    # A landing month brings mostly files of that month, which their folders name.
+    month = F.concat(F.lit("m"), F.regexp_extract("src_file", "[0-9]{4}-?[0-9]{2}", 0))
+    history = KeyedTable(spark, f"{base}/history", ["src_file", "ordinal"], bucket=month)
     for b in batches:
-        current = history.commit(upsert_history(current, staged.where(F.col("batch") == b)))
+        history.update(staged.where(F.col("batch") == b).drop("batch"), upsert_history)
+    current = history.read()
     if current is None:
         return spark.createDataFrame([], "src_file string, ordinal int, landed_at timestamp, "
                                          "passed_rows bigint, scope_rows bigint, status string, "
@@ -225,13 +228,15 @@ def status_changes_between_deliveries(spark: SparkSession, data_dir: str) -> Dat
 
 # A delivery is flagged when its pass rate lies more than this many binomial
 # standard errors from the pooled pass rate of deliveries landed on earlier
-# days, given at least MIN_HISTORY earlier in-scope rows.
+# days. With fewer than MIN_HISTORY earlier in-scope rows there is no such
+# verdict; these deliveries are listed as having not enough history.
 ANOMALY_Z = 4.0
 MIN_HISTORY = 100
 
 
 def pass_rate_anomalies_of(results: DataFrame) -> DataFrame:
-    """Deliveries whose per-rule pass rate departs from the history.
+    """Deliveries whose per-rule pass rate departs from the history (finding
+    'anomaly'), and those with too little of it to tell ('not enough history').
 
     The history of a rule is summarised per landing day (passed and scope
     totals), accumulated over days, and joined back on (rule, day); no task
@@ -239,19 +244,20 @@ def pass_rate_anomalies_of(results: DataFrame) -> DataFrame:
     day = utc_date("landed_at")
     daily = results.groupBy("ordinal", day.alias("day")).agg(
         F.sum("passed_rows").alias("p"), F.sum("scope_rows").alias("s"))
-    from pyspark.sql import Window
     w = Window.partitionBy("ordinal").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     prior = daily.select("ordinal", "day", F.coalesce(F.sum("p").over(w), F.lit(0)).alias("hist_p"),
                          F.coalesce(F.sum("s").over(w), F.lit(0)).alias("hist_s"))
     joined = results.withColumn("day", day).join(prior, ["ordinal", "day"])
-    expected = F.col("hist_p") / F.col("hist_s")
+    expected = F.try_divide("hist_p", "hist_s")
     rate = F.col("passed_rows") / F.col("scope_rows")
     se = F.sqrt(expected * (1 - expected) / F.col("scope_rows"))
     z = F.when(se > 0, (rate - expected) / se).when(rate != expected, F.lit(float("inf")) * F.signum(rate - expected))
-    scored = joined.where((F.col("hist_s") >= MIN_HISTORY) & (F.col("scope_rows") > 0)).select(
-        "src_file", "landed_at", "ordinal", "passed_rows", "scope_rows",
-        rate.alias("pass_rate"), expected.alias("expected_rate"), z.alias("z_score"))
-    return scored.where(F.abs("z_score") > ANOMALY_Z)
+    enough = F.col("hist_s") >= MIN_HISTORY
+    finding = F.when(~enough, "not enough history").when(F.abs("z_score") > ANOMALY_Z, "anomaly")
+    scored = joined.where(F.col("scope_rows") > 0).withColumn("z_score", F.when(enough, z))
+    return scored.select(
+        "src_file", "landed_at", "ordinal", "passed_rows", "scope_rows", rate.alias("pass_rate"),
+        F.when(enough, expected).alias("expected_rate"), "z_score", finding.alias("finding")).where("finding IS NOT NULL")
 
 
 def pass_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tablecheck.operators import feed as FD
 from tablecheck.operators.normalize import apply_to_columns as apply_fn, trim_columns as trim_fn
 from tablecheck.plans.tables import RECORD_COLUMNS, load
 from tablecheck.session import run_folder
-from tablecheck.sources.versioned import VersionedTable
+from tablecheck.sources.versioned import KeyedTable
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,16 +29,17 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.redelivered_files(_feed(spark, data_dir))
 
 
-def upsert_master(master: VersionedTable, updates: DataFrame) -> DataFrame:
-    """Merge current records into the master table and commit a new version."""
-    merged = FD.upsert_records(master.read(), updates)
-    return master.commit(merged)
+def upsert_master(master: KeyedTable, updates: DataFrame) -> DataFrame:
+    """Merge current records into the master table and return it."""
+    master.update(updates, FD.upsert_records)
+    current = master.read()
+    return updates if current is None else current.select(*updates.columns)
 
 
 def latest_distributor_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed's current records into a distributor master table
     (a new table below the checkpoint folder) and return the table."""
-    master = VersionedTable(spark, run_folder(spark, "distributor-master"))
+    master = KeyedTable(spark, run_folder(spark, "distributor-master"), ["DISTIBUTOR_ID"])
     return upsert_master(master, FD.latest_records(_feed(spark, data_dir)))
 
 

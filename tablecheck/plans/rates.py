@@ -19,6 +19,7 @@ from tablecheck.plans.tables import RATE_KEYS, RATE_MEASURES, RATE_VALUES, load
 
 EXTRACT, PUBLISHED = "rate_extract", "rate_published"
 SERIES_KEYS = RATE_KEYS[:4]
+LAST_YEAR = 9999
 
 
 def _pair(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -33,8 +34,8 @@ def rate_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per measure and trend column: (trimmed keys, rounded value) tuples
     only in the extract and only in the published table."""
     a, b = _pair(spark, data_dir)
-    norm = lambda df: round_fn(trimmed_keys(spread(df)), RATE_VALUES)
-    return C.column_set_differences(norm(a), norm(b), RATE_KEYS, RATE_VALUES)
+    rounded = lambda c: F.round(number(c), 0) + F.lit(0.0)  # -0 and 0 are one number
+    return C.column_set_differences(trimmed_keys(a), trimmed_keys(b), RATE_KEYS, RATE_VALUES, read=rounded)
 
 
 def symmetric_difference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def rate_key_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_cell_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     a, b = _pair(spark, data_dir)
-    return C.cell_differences(trimmed_keys(spread(a)), trimmed_keys(spread(b)), RATE_KEYS, RATE_VALUES)
+    return C.cell_differences(trimmed_keys(a), trimmed_keys(b), RATE_KEYS, RATE_VALUES)
 
 
 def rate_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +76,13 @@ def select_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing whole benchmark years inside each series of the extract."""
+    """Missing whole benchmark years inside each series of the extract.
+
+    A year has at most four digits; larger numbers are no years and are ignored."""
     df = trimmed_keys(load(spark, data_dir, EXTRACT), SERIES_KEYS)
     year = number("BENCH_YEAR")
     years = (df.select(*SERIES_KEYS, year.alias("y"))
-             .where(F.col("y").isNotNull() & (F.col("y") == F.floor("y")))
+             .where(F.col("y").between(-LAST_YEAR, LAST_YEAR) & (F.col("y") == F.floor("y")))
              .select(*SERIES_KEYS, F.col("y").cast("int").alias("y"))
              .distinct())
     per = years.groupBy(*SERIES_KEYS).agg(F.min("y").alias("first_year"), F.max("y").alias("last_year"),

@@ -16,6 +16,7 @@ from tablecheck.operators.verify import failed_ordinals, verify, violations
 from tablecheck.plans import sqltext as S
 from tablecheck.plans.tables import RECORD_COLUMNS, load
 from tablecheck.session import run_folder
+from tablecheck.sources.readers import read_csv
 from tablecheck.sources.writers import write_report_csv, write_summary_tsv
 
 DISTRIBUTOR = "DISTRIBUTOR"
@@ -66,6 +67,14 @@ def validate_dataset(df: DataFrame, rules: list[Rule], file_name: str, *,
     return report.drop("line")
 
 
+def validate_csv(spark: SparkSession, path: str, rules: list[Rule], file_name: str, **options) -> DataFrame:
+    """Validate a headed CSV file or folder of part files: records in, report out.
+
+    Columns are found by the header and read as text, an empty field as NULL,
+    so it counts as missing. `options` are those of `validate_dataset`."""
+    return validate_dataset(read_csv(spark, path, multiline=True), rules, file_name, **options)
+
+
 def validate_distributor_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DISTRIBUTOR report over all feed rows, also written as CSV."""
     feed, rules, registry = distributor_inputs(spark, data_dir)

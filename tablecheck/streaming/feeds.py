@@ -26,6 +26,7 @@ from tablecheck.functions.time import utc_midnight
 from tablecheck.operators.feed import MASTER_COLUMNS, _winner_struct
 from tablecheck.operators.rules import Rule
 from tablecheck.operators.verify import verify
+from tablecheck.sources.versioned import KeyedTable
 from tablecheck.sources.landing import (data_lines, header_names, header_text, map_fields,
                                         with_field_arrays)
 
@@ -140,30 +141,29 @@ def latest_record_stream(stream: DataFrame, master_dir: str, checkpoint: str) ->
 
     Spark keeps, per id, the greatest (landed_at, line_no, src_file) row and
     the row count as streaming state; each micro-batch's updated ids replace
-    their rows in the master table, written as version <batch id> (built
-    from version <batch id - 1>, so a replayed batch writes the same
-    version)."""
+    their rows in the master table. Only the buckets of these ids are written,
+    as version <batch id>, so a replayed batch writes the same version."""
     spark = stream.sparkSession
     agg = (stream.where(F.col("DISTIBUTOR_ID").isNotNull()).groupBy("DISTIBUTOR_ID")
            .agg(F.max(_winner_struct()).alias("w"), F.count(F.lit(1)).alias("records")))
     updates = agg.select("DISTIBUTOR_ID", "w.STATE", "w.GENDER", "w.AGE", "w.SALARY", "w.src_file",
                          "w.line_no", "w.landed_at", "records")
 
+    master = KeyedTable(spark, master_dir, ["DISTIBUTOR_ID"])
+
+    def replace(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        return new if old is None else new.unionByName(old.join(new, "DISTIBUTOR_ID", "left_anti"))
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = _previous(spark, master_dir, batch_id)
-        merged = batch.select(*MASTER_COLUMNS)
-        if previous is not None:
-            kept = previous.join(batch.select("DISTIBUTOR_ID"), "DISTIBUTOR_ID", "left_anti")
-            merged = kept.select(*MASTER_COLUMNS).unionByName(merged)
-        _commit(spark, master_dir, merged, batch_id)
+        master.update(batch.select(*MASTER_COLUMNS), replace, batch_id)
 
     q = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(upsert).trigger(availableNow=True).start())
     run_to_end(q)
-    master = _latest(spark, master_dir)
-    if master is None:
+    current = master.read()
+    if current is None:
         return spark.createDataFrame([], updates.schema)
-    return master.select(*MASTER_COLUMNS)
+    return current.select(*MASTER_COLUMNS)
 
 
 # -- completeness of on-time rows ------------------------------------------------

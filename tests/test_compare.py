@@ -69,3 +69,12 @@ def test_fingerprint_ignores_order_and_tells_tables_apart(spark):
     assert C.fingerprint(swapped, "s").first()[2] != C.fingerprint(same_values, "t").first()[2]
     empty = C.fingerprint(a.limit(0), "e").first()
     assert (empty["rows"], empty["fingerprint"]) == (0, 0)
+
+
+def test_heavy_keys_give_the_same_cells(spark):
+    # Made-up rows in which one key, with a NULL part, holds most of both tables.
+    a = spark.createDataFrame([("hot", None, str(i % 7)) for i in range(90)] + A, SCHEMA)
+    b = spark.createDataFrame([("hot", None, str(i % 5)) for i in range(70)] + B, SCHEMA)
+    usual, split = ({tuple(r) for r in C.compared_cells(a, b, ["k1", "k2"], ["v"], heavy_rows=n).collect()}
+                    for n in (1000, 20))
+    assert usual == split and ("hot", None, "v", "6", True, False) in split

@@ -1,5 +1,6 @@
 """Laws that tie jobs together, on the smallest tables."""
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -42,11 +43,31 @@ def test_batch_date_and_delivery_counts_add_up(spark, sf0001):
 
 
 def test_anomalies_lie_beyond_the_threshold(spark, sf0001):
-    rows = deliveries.pass_rate_anomalies(spark, sf0001).collect()
-    assert all(abs(r["z_score"]) > deliveries.ANOMALY_Z for r in rows)
+    rows = [r for r in deliveries.pass_rate_anomalies(spark, sf0001).collect() if r["finding"] == "anomaly"]
+    assert rows and all(abs(r["z_score"]) > deliveries.ANOMALY_Z for r in rows)
     assert all(0.0 <= r["pass_rate"] <= 1.0 and 0.0 <= r["expected_rate"] <= 1.0 for r in rows)
 
 
+def test_outlier_after_steady_deliveries_is_an_anomaly(spark):
+    # Made-up results: twenty days with 90 to 92 of 100 rows passing, then one with half of them.
+    days = [(f"f{d}", dt.datetime(2025, 3, d, 12), 0, 90 + d % 3, 100, "Failure") for d in range(1, 21)]
+    days += [("bad", dt.datetime(2025, 3, 21, 12), 0, 50, 100, "Failure")]
+    results = spark.createDataFrame(days, "src_file string, landed_at timestamp, ordinal int, passed_rows long, "
+                                          "scope_rows long, status string")
+    got = {r["src_file"]: r["finding"] for r in deliveries.pass_rate_anomalies_of(results).collect()}
+    assert got == {"f1": "not enough history", "bad": "anomaly"}
+
+
+def test_status_changes_between_first_and_latest_delivery(spark):
+    # Made-up results of files delivered one to three times.
+    at = lambda day: dt.datetime(2025, 3, day)
+    rows = [("a", at(1), 0, "Failure"), ("a", at(2), 0, "Failure"), ("a", at(3), 0, "Success"),
+            ("a", at(1), 1, "Success"), ("a", at(2), 1, "Failure"), ("a", at(3), 1, "Success"), ("b", at(1), 0, "Failure")]
+    results = spark.createDataFrame(rows, "src_file string, landed_at timestamp, ordinal int, status string")
+    got = [tuple(r) for r in deliveries.status_changes(results).collect()]
+    assert got == [("a", 0, at(1), at(3), "Failure", "Success")]
+
+
 def test_normalisation_laws(spark, odd):
     from tablecheck.operators import rules as R
     from tablecheck.operators.normalize import round_columns, trim_columns

@@ -43,3 +43,10 @@ def test_salted_plan_spreads_the_hot_key(spark):
     assert len(salts) == 8
     again = {r[0] for r in feed.repartition(3).select(_salt(feed, 8)).collect()}
     assert again == salts
+
+
+def test_wide_references_are_not_broadcast(spark):
+    from tablecheck.operators.membership import fits_broadcast
+    ref = spark.createDataFrame([("a", "x" * 1000), ("b", None)], "rid string, v string")
+    assert fits_broadcast(ref) and not fits_broadcast(ref, byte_limit=1000) and not fits_broadcast(ref, key_limit=1)
+    assert fits_broadcast(ref.limit(0), byte_limit=0)

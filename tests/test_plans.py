@@ -3,6 +3,10 @@ shuffle for a two-way comparison, filters pushed into the scan."""
 
 import re
 
+from pyspark.sql import functions as F
+
+from tablecheck.operators import rules as R
+from tablecheck.operators import verify as V
 from tablecheck.plans import checks, profiles, rates, validation
 
 
@@ -35,6 +39,21 @@ def test_symmetric_difference_shuffles_once(spark, sf001):
     assert scans_of(text, "rate_extract") == 1 and scans_of(text, "rate_published") == 1
 
 
+def test_rate_rows_cross_the_network_whole_and_once(spark, sf001):
+    text = plan(rates.rate_cell_differences(spark, sf001))
+    assert len(re.findall("Exchange", text)) == 1
+    assert text.index("Generate inline") < text.index("Exchange hashpartitioning")  # parents come first
+
+
+def test_large_registry_join_reads_only_rule_columns(spark, sf001):
+    feed, _, registry = validation.distributor_inputs(spark, sf001)
+    rules = [R.in_registry("DISTIBUTOR_ID"), R.is_complete("STATE")]
+    text = plan(V.add_registry_flags(feed, rules, registry, broadcast_limit=0)
+                .groupBy("STATE").agg(F.count_if(R.registry_flag("DISTIBUTOR_ID"))))
+    feed_scan = [ln for ln in text.splitlines() if "distributor_feed.parquet" in ln][0]
+    assert "ReadSchema: struct<DISTIBUTOR_ID:string,STATE:string>" in feed_scan
+
+
 def test_grouped_validation_pre_aggregates(spark, sf001):
     text = plan(validation.validate_deliveries(spark, sf001))
     assert len(re.findall(r"Exchange hashpartitioning\(src_file#\d+, landed_at#\d+", text)) == 1

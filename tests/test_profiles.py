@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import functions as F
 
+from tablecheck.operators.rules import Rule, numbered
+from tablecheck.operators.suggest import MIN_SUPPORT
+from tablecheck.operators.verify import verify
 from tablecheck.plans import profiles
 
 
@@ -46,6 +49,11 @@ def test_heavy_hitters(spark, sf001):
 def test_suggested_rules_hold_on_their_data(spark, sf0001):
     out = profiles.suggest_rules(spark, sf0001).collect()
     assert {r["dataset"] for r in out} == {"DISTRIBUTOR", "RATE_TABLE"}
-    assert all(0.0 <= r["support"] <= 1.0 for r in out)
+    for dataset, table in (("DISTRIBUTOR", "distributor_feed"), ("RATE_TABLE", "rate_extract")):
+        proposed = [r for r in out if r["dataset"] == dataset]
+        rules = numbered([Rule(r["kind"], r["column_name"], tuple(r["args"]), r["label"]) for r in proposed])
+        for r in verify(spark.read.parquet(f"{sf0001}/{table}.parquet"), rules).collect():
+            support = proposed[r["ordinal"]]["support"]
+            assert support >= MIN_SUPPORT and abs(r["metric"] - support) < 1e-9, r["label"]
     kinds = {(r["column_name"], r["kind"]) for r in out}
     assert ("GENDER", "complete") in kinds and ("LOB", "contained_in") in kinds

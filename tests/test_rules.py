@@ -153,3 +153,18 @@ def test_package_exports(spark, values):
     import tablecheck as tc
     out = tc.verify(values, tc.numbered([tc.is_complete("v"), tc.in_range("v", 0, 100)])).count()
     assert out == 2 and set(tc.__all__) <= set(dir(tc))
+
+
+def test_between_reads_numbers_from_text(spark):
+    df = spark.createDataFrame([("5",), ("n/a",), (" 12 ",), (None,), ("30",)], "AGE string")
+    rules = R.numbered([R.satisfies("AGE BETWEEN 0 AND 15", "young"), R.satisfies("age not between 0 and 15", "old"),
+                        R.is_complete("AGE").where("AGE between 1 and 12.5")])
+    got = {r["ordinal"]: (r["passed_rows"], r["scope_rows"]) for r in verify(df, rules).collect()}
+    assert got == {0: (2, 5), 1: (1, 5), 2: (2, 2)}
+
+
+def test_registry_rule_matches_column_names_in_any_case(spark):
+    df = spark.createDataFrame([("a",), ("b",), (None,)], "Id string")
+    registry = spark.createDataFrame([("a",)], "DISTIBUTOR_ID string")
+    rules = R.numbered([R.in_registry("ID"), R.in_registry("id")])
+    assert [r["passed_rows"] for r in verify(df, rules, registry=registry).collect()] == [2, 2]

@@ -4,10 +4,14 @@ import os
 
 from pyspark.sql import functions as F
 
+from tablecheck.operators.rules import is_complete, is_trimmed, numbered
+from tablecheck.operators.verify import verify
 from tablecheck.sources.landing import header_drift, parse_lines
-from tablecheck.sources.readers import read_table
+from tablecheck.sources.readers import read_csv, read_table
 from tablecheck.sources.requests import parse_requests
+from tablecheck.sources.writers import write_csv_parts
 from tablecheck.plans.sinks import csv_round_trip
+from tablecheck.plans.validation import validate_csv
 
 COLS = ["DISTIBUTOR_ID", "STATE", "GENDER", "AGE", "SALARY"]
 TS = "2025-01-01 00:00:00"
@@ -113,3 +117,17 @@ def test_read_table_by_format_name(spark, tmp_path):
     for fmt, sub, cols in (("PARQUET", "p", 2), ("Json", "j", 2), ("csv", "c", 2), ("TEXT", "t", 1)):
         out = read_table(spark, fmt, str(tmp_path / sub))
         assert (out.count(), len(out.columns)) == (2, cols)
+
+
+def test_csv_parts_are_validated_with_empty_fields_missing(spark, tmp_path):
+    # Made-up records; the empty strings become missing values on the way through CSV.
+    rows = [("D1", "PARIS"), ("D2", ""), ("D3", "a\nb"), ("", None)] * 3
+    df = spark.createDataFrame(rows, "DISTIBUTOR_ID string, STATE string")
+    folder = write_csv_parts(df.repartition(3), str(tmp_path / "csv"), rows_per_file=2)
+    assert len([f for f in os.listdir(folder) if f.startswith("part-")]) > 3
+    rules = numbered([is_complete("DISTIBUTOR_ID"), is_complete("STATE"), is_trimmed("STATE")], "C")
+    got = [(r["passed_rows"], r["scope_rows"]) for r in verify(read_csv(spark, folder, multiline=True), rules).collect()]
+    assert got == [(9, 12), (6, 12), (12, 12)]
+    report = validate_csv(spark, folder, rules, "FILE", report_dir=str(tmp_path / "report"))
+    assert [r["Result"] for r in report.orderBy("ordinal").collect()] == ["Failure", "Failure", "Success"]
+    assert read_csv(spark, str(tmp_path / "report")).count() == 3

@@ -17,6 +17,7 @@ from tablecheck.operators.verify import verify
 from tablecheck.operators.profile import completeness_by
 from tablecheck.functions.time import utc_midnight
 from tablecheck.sources.landing import parse_lines
+from tablecheck.sources.versioned import KeyedTable
 
 
 def rows(df, cols=None):
@@ -85,6 +86,34 @@ def test_history_does_not_depend_on_batch_split(spark, inputs):
     assert split["month"] == split["quarter"] == rows(DL.upsert_history(None, results))
 
 
+def test_history_job_equals_one_merge(spark, inputs, sf0001):
+    results = validate_deliveries_of(*inputs)
+    assert rows(DL.merge_report_history(spark, sf0001)) == rows(DL.upsert_history(None, results))
+
+
+def test_keyed_table_rewrites_touched_buckets_only(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], bucket=F.substring("k", 1, 1))
+    batch = lambda *pairs: spark.createDataFrame(list(pairs), "k string, n long")
+
+    def add(old, new):
+        both = new if old is None else old.select("k", "n").unionByName(new)
+        return both.groupBy("k").agg(F.sum("n").alias("n"))
+
+    table.update(batch(("a1", 1), ("b1", 1), ("c1", 1)), add)
+    table.update(batch(("a1", 2), ("a2", 5)), add)
+    want = {("a1", 3): 1, ("a2", 5): 1, ("b1", 1): 1, ("c1", 1): 1}
+    assert rows(table.read(), ["k", "n"]) == want
+    # A repeated update changes nothing, also when another process repeats it.
+    table.update(batch(("a1", 2), ("a2", 5)), add, version=1)
+    KeyedTable(spark, str(tmp_path), ["k"], bucket=F.substring("k", 1, 1)).update(batch(("a1", 2), ("a2", 5)), add, version=1)
+    assert rows(table.read(), ["k", "n"]) == want
+    table.update(batch(("a2", 1)), add)
+    folders = {f"{p.parent.name}/{p.name}" for p in tmp_path.glob("data/v=*/bucket=*")}
+    assert folders == {"v=0/bucket=b", "v=0/bucket=c", "v=1/bucket=a", "v=2/bucket=a"}
+    table.update(batch(), add)
+    assert rows(table.read(), ["k", "n"]) == {("a1", 3): 1, ("a2", 6): 1, ("b1", 1): 1, ("c1", 1): 1}
+
+
 def stream_folder(spark, feed, cut):
     """The feed split at `cut` into two Parquet files of one folder."""
     folder = tempfile.mkdtemp(prefix="feed-stream-")
