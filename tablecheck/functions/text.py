@@ -27,6 +27,11 @@ def ascii_trim(c: str | Column) -> Column:
     return F.btrim(_col(c), F.lit(ASCII_WHITESPACE))
 
 
+def clean_word(c: str | Column) -> Column:
+    """A code word without outer spaces, tabs and no-break spaces, in upper case."""
+    return F.upper(F.btrim(_col(c), F.lit(" \t\u00a0")))
+
+
 def canonical_id(c: str | Column) -> Column:
     """Canonical spelling of a distributor id: padding removed, upper case,
     non-breaking hyphens replaced by '-'."""

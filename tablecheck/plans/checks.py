@@ -14,7 +14,9 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecheck.functions.numbers import number
 from tablecheck.operators import rules as R
+from tablecheck.operators.normalize import apply_to_columns
 from tablecheck.operators.verify import verify
 from tablecheck.plans import sqltext as S
 from tablecheck.plans.tables import RECORD_COLUMNS, load
@@ -125,3 +127,35 @@ SALARY_ZERO_FOR_MINORS_SQL = S.check_sql([("SALARY", f"{S.num('SALARY')} = 0", f
 FEMALE_OR_PARIS_SQL = S.with_metric(
     S.counts_select("'female or Paris' AS label", "\"GENDER\" = 'F' OR \"STATE\" = 'PARIS'", None,
                     "distributor_feed"), label_col="label")
+
+
+# Rules as a caller writes them: (condition, scope), with AGE and SALARY meant as numbers.
+NUMBER_RULES = [
+    ("AGE BETWEEN 0 AND 100", None),
+    ("SALARY BETWEEN 1 AND 1000000", "AGE BETWEEN 15 AND 100"),
+    ("NOT (AGE BETWEEN 0 AND 14) OR SALARY = 0", None),
+    ("SALARY >= AGE * 100", "STATE = 'PARIS'"),
+]
+
+
+def check_sql_rules(df: DataFrame, rules: Sequence[tuple[str, str | None]], numbers: Sequence[str]) -> DataFrame:
+    """Counts of SQL rules in which the text columns `numbers` stand for the number they hold.
+
+    A value without a number is NULL there, so a dirty one leaves its comparison
+    unknown and never stops the run, whatever the SQL does with it."""
+    typed = apply_to_columns(df, numbers, number)
+    made = [R.satisfies(condition, label=condition) for condition, _ in rules]
+    made = [rule if scope is None else rule.where(scope) for rule, (_, scope) in zip(made, rules)]
+    return verify(typed, R.numbered(made)).select("ordinal", "passed_rows", "scope_rows", "status")
+
+
+def sql_rules_on_text_columns(spark: SparkSession, data_dir: str, rules=NUMBER_RULES) -> DataFrame:
+    """Range and comparison rules, given as SQL, on the feed's dirty number columns."""
+    return check_sql_rules(_feed(spark, data_dir), rules, ["AGE", "SALARY"])
+
+
+NUMBER_RULES_SQL = (
+    f"WITH typed AS (SELECT \"STATE\", {S.num('AGE')} AS AGE, {S.num('SALARY')} AS SALARY FROM distributor_feed) "
+    "SELECT *, CASE WHEN scope_rows > 0 AND passed_rows = scope_rows THEN 'Success' ELSE 'Failure' END AS status FROM ("
+    + " UNION ALL ".join(S.counts_select(f"{i} AS ordinal", condition, scope, "typed")
+                         for i, (condition, scope) in enumerate(NUMBER_RULES)) + ")")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablecheck.functions.numbers import number
 from tablecheck.functions.text import canonical_id
 from tablecheck.operators import profile as P
+from tablecheck.operators.drift import value_drift
 from tablecheck.operators.membership import flag_membership, lookup_join
 from tablecheck.plans import sqltext as S
 from tablecheck.plans.tables import RECORD_COLUMNS, load
@@ -276,3 +277,35 @@ def dormant_distributors_sql(months: int = 3) -> str:
 
 
 DORMANT_DISTRIBUTORS_SQL = dormant_distributors_sql()
+
+
+def monthly_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far STATE, GENDER, AGE and SALARY shift from one batch month to the next.
+
+    Shows a source that changed although its values still pass the rules."""
+    return value_drift(_feed(spark, data_dir), F.date_format("batch_date", "yyyy-MM"), ["STATE", "GENDER"],
+                       ["AGE", "SALARY"]).select(
+        F.col("period").alias("month"), F.col("previous_period").alias("previous_month"), "column_name", "drift")
+
+
+def _month_cells_sql(c: str, numeric: bool) -> str:
+    value, x = ("NULL", S.num(c)) if numeric else (S.q(c), "CAST(NULL AS DOUBLE)")
+    return (f"SELECT strftime(batch_date, '%Y-%m') AS month, '{c}' AS column_name, CAST({value} AS VARCHAR) AS value, "
+            f"{x} AS x FROM distributor_feed" + (f" WHERE {x} IS NOT NULL" if numeric else ""))
+
+
+VALUE_DRIFT_SQL = (
+    "WITH months AS (SELECT month, lag(month) OVER (ORDER BY month) AS previous_month FROM "
+    "(SELECT DISTINCT strftime(batch_date, '%Y-%m') AS month FROM distributor_feed)), "
+    "cells AS (" + " UNION ALL ".join([_month_cells_sql(c, False) for c in ("STATE", "GENDER")]
+                                      + [_month_cells_sql(c, True) for c in ("AGE", "SALARY")]) + "), "
+    "shares AS (SELECT *, 1.0 / count(*) OVER (PARTITION BY month, column_name) AS w FROM cells), "
+    "moved AS (SELECT m.month, column_name, value, x, sum(if(s.month = m.month, w, -w)) AS w, "
+    "bool_or(s.month = m.month) AS here, bool_or(s.month <> m.month) AS there "
+    "FROM months m JOIN shares s ON s.month = m.month OR s.month = m.previous_month GROUP BY ALL), "
+    "risen AS (SELECT *, sum(w) OVER (PARTITION BY month, column_name ORDER BY x) AS up_to FROM moved), "
+    "drifts AS (SELECT month, column_name, CASE WHEN column_name IN ('STATE', 'GENDER') THEN sum(abs(w)) / 2 "
+    "WHEN bool_or(here) AND bool_or(there) THEN max(abs(up_to)) END AS drift FROM risen GROUP BY month, column_name) "
+    "SELECT m.month, m.previous_month, c.column_name, d.drift FROM months m "
+    "CROSS JOIN (SELECT unnest(['STATE', 'GENDER', 'AGE', 'SALARY']) AS column_name) c "
+    "LEFT JOIN drifts d ON d.month = m.month AND d.column_name = c.column_name WHERE m.previous_month IS NOT NULL")

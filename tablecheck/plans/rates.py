@@ -154,6 +154,11 @@ def _rounded_to(x: F.Column, places: F.Column) -> F.Column:
     return out
 
 
+def _value(text: str) -> F.Column:
+    """The number written in `text`: exact below 1e20, and as a double at any size."""
+    return F.struct(F.col(text).try_cast("decimal(38,18)").alias("exact"), F.col(text).try_cast("double").alias("near"))
+
+
 def rate_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changed rate cells, told apart as real restatements or precision only.
 
@@ -161,7 +166,8 @@ def rate_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     measure and trend column holding exactly one number on each side, the
     two numbers are compared as exact decimals: 'precision' when the one
     with more decimals, rounded half away from zero to the other's number
-    of decimals, equals the other; 'restated' otherwise. Cells with several
+    of decimals, equals the other; 'restated' otherwise. Numbers of 1e20 and
+    more are compared as doubles. Cells with several
     values, or text without a number, are left to rate_cell_differences.
     Output: keys, column_name, a_value, b_value (as written, trimmed),
     a_decimals, b_decimals, kind."""
@@ -175,7 +181,7 @@ def rate_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
         valued = long.select(*group, F.nullif(digits, F.lit("")).alias("t"))
         return valued.groupBy(*group).agg(
             F.count(F.lit(1)).alias("rows"), F.count("t").alias("numbers"),
-            F.count_distinct(F.col("t").try_cast("decimal(38,18)")).alias("distinct"),
+            F.count_distinct(_value("t")).alias("distinct"),
             F.min("t").alias("t")) \
             .select(*[F.col(c).alias(f"{side}_{c}" if c not in group else c) for c in
                       [*group, "rows", "numbers", "distinct", "t"]])
@@ -188,7 +194,7 @@ def rate_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     da, db = F.col("a_t").try_cast("decimal(38,18)"), F.col("b_t").try_cast("decimal(38,18)")
     places = lambda t: F.length(F.regexp_extract(t, r"[.]([0-9]*)", 1))
     pa, pb = places(F.col("a_t")), places(F.col("b_t"))
-    changed = joined.where(single & (da != db))
+    changed = joined.where(single & ~_value("a_t").eqNullSafe(_value("b_t")))
     precision = (F.when((pa > pb) & (pa <= MAX_DECIMALS), _rounded_to(da, pb) == db)
                  .when((pb > pa) & (pb <= MAX_DECIMALS), _rounded_to(db, pa) == da)
                  .otherwise(F.lit(False)))

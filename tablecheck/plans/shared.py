@@ -1,5 +1,6 @@
 """Rule sets over the shared order tables.
 
+`order_key_integrity` checks the keys that link these tables,
 `customer_publish_check` asks whether the customer table is fit to
 publish; `lineitem_rule_counts` checks the order lines, the largest table,
 and doubles as a load test of the one-pass rule engine.
@@ -7,9 +8,12 @@ and doubles as a load test of the one-pass rule engine.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecheck.operators import rules as R
+from tablecheck.operators.integrity import reference, unique_key
 from tablecheck.operators.verify import verify
 from tablecheck.plans import sqltext as S
 from tablecheck.plans.tables import load
@@ -96,3 +100,34 @@ LINEITEM_CHECK_SQL = _rows([
     (11, None, "charge is not negative", "l_extendedprice * (1 - l_discount) * (1 + l_tax) >= 0", None),
     (12, "l_discount", "l_discount equals 0", "l_discount = 0", "l_returnflag = 'A' AND l_quantity > 49"),
 ], "lineitem")
+
+# Keys of the order tables, and the columns that refer to them.
+UNIQUE_KEYS = [("customer", ["c_custkey"]), ("supplier", ["s_suppkey"]), ("part", ["p_partkey"]),
+               ("orders", ["o_orderkey"]), ("lineitem", ["l_orderkey", "l_linenumber"])]
+REFERENCES = [("orders", "o_custkey", "customer", "c_custkey"), ("lineitem", "l_orderkey", "orders", "o_orderkey"),
+              ("lineitem", "l_partkey", "part", "p_partkey"), ("lineitem", "l_suppkey", "supplier", "s_suppkey"),
+              ("customer", "c_nationkey", "nation", "n_nationkey"), ("supplier", "s_nationkey", "nation", "n_nationkey"),
+              ("nation", "n_regionkey", "region", "r_regionkey")]
+
+
+def order_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated keys and references without a target in the order tables, one row per check."""
+    keys = [unique_key(load(spark, data_dir, t), t, columns) for t, columns in UNIQUE_KEYS]
+    links = [reference(load(spark, data_dir, t), t, c, load(spark, data_dir, to), key) for t, c, to, key in REFERENCES]
+    return reduce(DataFrame.unionByName, keys + links)
+
+
+def _key_check_sql(table: str, columns: list[str], kind: str, broken: str) -> str:
+    missing = " OR ".join(f"{c} IS NULL" for c in columns)
+    return (f"SELECT '{table}' AS table_name, '{','.join(columns)}' AS column_name, '{kind}' AS kind, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {missing}) AS null_rows, "
+            f"count(*) FILTER (WHERE NOT ({missing}) AND {broken}) AS broken_rows FROM ")
+
+
+ORDER_KEYS_SQL = (
+    "SELECT *, CASE WHEN broken_rows = 0 THEN 'Success' ELSE 'Failure' END AS status FROM ("
+    + " UNION ALL ".join(
+        [_key_check_sql(t, c, "unique", "n > 1")
+         + f"(SELECT *, count(*) OVER (PARTITION BY {', '.join(c)}) AS n FROM {t})" for t, c in UNIQUE_KEYS]
+        + [_key_check_sql(t, [c], "reference", f"NOT EXISTS (SELECT 1 FROM {to} WHERE {key} = {c})") + t
+           for t, c, to, key in REFERENCES]) + ")")

@@ -21,11 +21,12 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.operators.membership import lookup_join
 from tablecheck.operators.partitioning import spread
+from tablecheck.session import run_folder
 
 BYTE_ORDER_MARK = "\ufeff"
 # One CSV field, preceded by its separating comma (a comma is prepended to
@@ -143,3 +144,22 @@ def header_drift(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
         "file_path", "header", missing.alias("missing"), extra.alias("extra"),
         ((F.size(missing) == 0) & (in_order != exp)).alias("reordered"),
         F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"))
+
+
+def file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines of all text files below `folder`, in the form that `parse_lines` takes.
+
+    line_no is 1 for a file's first line; the others have larger numbers with gaps.
+    Large files are read in several tasks. The lines are stored once in the shared
+    folder, since their positions depend on how the scan was split."""
+    lines = spark.read.options(recursiveFileLookup="true", lineSep="\n").text(folder).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("block_start"), F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("position"))
+    stored = run_folder(spark, "file-lines")
+    lines.write.parquet(stored)
+    lines = spark.read.schema(lines.schema).parquet(stored)
+    first = lines.where("block_start = 0").groupBy("file_path").agg(F.min("position").alias("position"))
+    marked = lines.join(first.select("position", F.lit(True).alias("is_first")), "position", "left")
+    return marked.select("file_path", F.when(F.col("is_first"), 1).otherwise(F.col("position") + 2).alias("line_no"),
+                         "line", "landed_at")

@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["distributor_feed", "landing_lines", "rate_extract", "rate_published",
-          "distributor_registry", "run_requests", "check_rules", "customer", "lineitem"]
+          "distributor_registry", "run_requests", "check_rules", "customer", "supplier", "part", "orders", "lineitem",
+          "nation", "region"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,10 +4,13 @@ the sf0.01 and odd tables."""
 import re
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
-from tablecheck.plans import landing, rates
+from tablecheck.plans import landing as landing_jobs, rates, sqltext
 from tablecheck.plans.tables import RATE_KEYS, RATE_VALUES, RECORD_COLUMNS
+from tablecheck.plans.validation import DISTRIBUTOR, distributor_inputs
+from tests.reference import duck
 
 NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
@@ -70,7 +73,7 @@ def test_landing_parse_matches_python(spark, request, folder):
         rec = tuple(fields[names.index(c)] if c in names and names.index(c) < len(fields) else None
                     for c in RECORD_COLUMNS)
         want[(r["file_path"], r["line_no"], *rec)] += 1
-    got = Counter(tuple(r) for r in landing.read_landing_csv(spark, data_dir).collect())
+    got = Counter(tuple(r) for r in landing_jobs.read_landing_csv(spark, data_dir).collect())
     assert got == want
 
 
@@ -165,3 +168,64 @@ def test_field_splitter_matches_python_on_random_lines(spark):
     got = {r["line"]: list(r["f"]) for r in df.select("line", split_fields(F.col("line")).alias("f")).collect()}
     for ln in lines:
         assert got[ln] == csv_fields(ln), ln
+
+
+def _landed_records(lines):
+    """Records of raw lines (file, line_no, line), by each file's own header."""
+    headers = {r[0]: [(f or "").upper() for f in csv_fields(strip_cr(r[2]).lstrip("\ufeff"))] for r in lines if r[1] == 1}
+    for file, line_no, line in lines:
+        text = strip_cr(line)
+        if line_no > 1 and text and file in headers:
+            fields, names = csv_fields(text), headers[file]
+            yield (file, *(fields[names.index(c)] if c in names and names.index(c) < len(fields) else None
+                           for c in RECORD_COLUMNS))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_landing_history_matches_python(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    lines = spark.read.parquet(f"{data_dir}/landing_archive.parquet").collect()
+    landings = sorted({(r["file_path"], r["landed_at"]) for r in lines})
+    number_of = {key: 1 + sum(k[0] == key[0] for k in landings[:i]) for i, key in enumerate(landings)}
+    place = {key: i for i, key in enumerate(landings)}
+    records = pd.DataFrame(_landed_records([(place[r["file_path"], r["landed_at"]], r["line_no"], r["line"]) for r in lines]),
+                           columns=["landing", *RECORD_COLUMNS]).astype({c: "string" for c in RECORD_COLUMNS})
+    con = duck(data_dir)
+    con.register("records", records)
+    status = {}
+    for landing, ordinal, _, passed, scope, result in con.execute(
+            sqltext.distributor_counts_sql(["landing"], "records")).fetchall():
+        status[landing, ordinal] = passed, scope, result
+    want = set()
+    for (landing, ordinal), (passed, scope, result) in status.items():
+        file, landed_at = landings[landing]
+        before = status.get((landing - 1, ordinal)) if number_of[file, landed_at] > 1 else None
+        want.add((file, landed_at, number_of[file, landed_at], ordinal, passed, scope, result, before and before[2]))
+    got = [tuple(r) for r in landing_jobs.landing_file_validation_history(spark, data_dir).collect()]
+    assert len(got) == len(want) > 0 and set(got) == want
+
+
+def test_csv_files_are_read_by_their_own_headers(spark, sf0001, tmp_path):
+    """Made-up files: swapped columns, a missing column, no records, Windows line ends."""
+    _, rules, registry = distributor_inputs(spark, sf0001)
+    known = registry.first()["DISTIBUTOR_ID"]
+    files = {"a/one.csv": f"DISTIBUTOR_ID,STATE,GENDER,AGE,SALARY\n{known},PARIS,M,30,10\n\n{known},,F,31,\n",
+             "b/two.csv": f"\ufeffdistibutor_id,STATE,AGE,GENDER,SALARY\r\n{known},INDIA,32,F,20\r\n",
+             "b/three.csv": f"SALARY,DISTIBUTOR_ID\n5,{known}", "four.csv": "DISTIBUTOR_ID,STATE\n"}
+    for name, text in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    out = str(tmp_path / "report")
+    report = landing_jobs.validate_csv_files(spark, str(tmp_path / "in"), rules, DISTRIBUTOR, registry=registry, report_dir=out)
+    counts = {r["ordinal"]: (r["passed_rows"], r["scope_rows"]) for r in report.collect()}
+    assert counts[0] == counts[1] == (4, 4)  # ids
+    assert counts[3] == (2, 4) and counts[7] == (3, 4) and counts[12] == (3, 4) and counts[14] == (3, 4)  # filled columns
+    assert counts[6] == (4, 4) and counts[10] == (3, 4)  # GENDER and AGE are not mixed up
+    assert spark.read.option("header", True).csv(out).count() == len(rules)
+
+    (tmp_path / "none").mkdir()
+    (tmp_path / "none" / "head.csv").write_text("DISTIBUTOR_ID,STATE\n")
+    unwritten = tmp_path / "unwritten"
+    assert landing_jobs.validate_csv_files(spark, str(tmp_path / "none"), rules, DISTRIBUTOR, registry=registry,
+                                           report_dir=str(unwritten)).isEmpty()
+    assert not unwritten.exists()

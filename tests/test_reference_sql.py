@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablecheck.plans import checks, deliveries, feed, profiles, rates, shared, validation
+from tablecheck.plans import checks, deliveries, feed, profiles, rates, releases, shared, validation
 from tests.reference import assert_same, duck
 
 CASES = [
@@ -55,6 +55,11 @@ CASES = [
     (profiles.registry_coverage, profiles.REGISTRY_COVERAGE_SQL),
     (profiles.dormant_distributors, profiles.DORMANT_DISTRIBUTORS_SQL),
     (shared.lineitem_rule_counts, shared.LINEITEM_CHECK_SQL),
+    (shared.order_key_integrity, shared.ORDER_KEYS_SQL),
+    (checks.sql_rules_on_text_columns, checks.NUMBER_RULES_SQL),
+    (profiles.monthly_value_drift, profiles.VALUE_DRIFT_SQL),
+    (releases.release_rate_table, releases.RATE_RELEASE_SQL),
+    (releases.publish_distributor_records, releases.PUBLISHED_RECORDS_SQL),
 ]
 
 
