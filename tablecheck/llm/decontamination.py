@@ -41,16 +41,8 @@ def _starts(words: str) -> Column:
     return F.explode(F.expr(f"sequence(0, greatest(size({words}) - {SPAN}, 0))"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """doc_id, item_id, start and overlap for every document that contains a benchmark item.
-
-    `docs` has doc_id and text, `benchmark` has item_id and text. An item is in a
-    document if at least `MIN_OVERLAP` of its words are there in their places. `start` is
-    the index of the item's first word in the document (of its best place, the first on
-    a tie), `overlap` the share of equal words. Missing and blank texts on either side
-    never match. Of items with equal text the smallest id is reported. Rows of one
-    doc_id give one row for each item; other columns are ignored.
-    """
+def _leaks_by_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The best place of each item in each document: doc_id, text_key, item_id and best (overlap, back)."""
     items = (benchmark.filter(r"text rlike '[^ \\t\\n\\x0B\\f\\r]'").groupBy("text").agg(F.min("item_id").alias("item_id"))
              .select("item_id", "text", _words("text").alias("item")))
     held = items.agg(F.coalesce(F.sum(F.octet_length("text") * F.size("item")), F.lit(0))).first()[0]
@@ -63,7 +55,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                   .select("item_id", "item", "item_at", F.explode(_seeds("item", "item_at")).alias("seed")))
 
     def hits(block: int) -> DataFrame:
-        """The words under the item, for every place that a seed gives it; `skipped` of its words lie before the text."""
+        """The words under the item, for every place that a seed gives it; a place may begin before the text."""
         one = item_seeds.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
         return (seeds.join(F.broadcast(one), "seed")  # about BLOCK_BYTES
                 .select("doc_id", "text_key", "item_id", (F.col("at") - F.col("item_at")).alias("start"), "item",
@@ -76,14 +68,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     equal = F.expr("""size(filter(sequence(0, size(under) - 1), k -> under[k] = item[k + greatest(-start, 0)]))""")
     best = F.max(F.struct("overlap", (-F.col("start")).alias("back"))).alias("best")
     return (places.filter("size(under) > 0").withColumn("overlap", equal / F.size("item"))
-            .filter(F.col("overlap") >= MIN_OVERLAP).groupBy("doc_id", "item_id").agg(best)
+            .filter(F.col("overlap") >= MIN_OVERLAP).groupBy("doc_id", "text_key", "item_id").agg(best))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """doc_id, item_id, start and overlap for every document that contains a benchmark item.
+
+    `docs` has doc_id and text, `benchmark` has item_id and text. An item is in a
+    document if at least `MIN_OVERLAP` of its words are there in their places. `start` is
+    the index of the item's first word in the document (of its best place, the first on
+    a tie), `overlap` the share of equal words. Missing and blank texts on either side
+    never match. Of items with equal text the smallest id is reported. Rows of one
+    doc_id give one row for each item; other columns are ignored.
+    """
+    return (_leaks_by_text(docs, benchmark).groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
             .select("doc_id", "item_id", (-F.col("best.back")).alias("start"), F.col("best.overlap").alias("overlap")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id has no benchmark item in its text."""
-    leaking = find_leaks(docs, benchmark).select(F.col("doc_id").alias("__leaking")).distinct()
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(F.col("__leaking")), "left_anti")
+    """The rows of `docs` without a benchmark item in their text.
+
+    Rows that only share a leaking document's id, or lack one like it, stay."""
+    leaking = (_leaks_by_text(docs, benchmark)
+               .select(F.col("doc_id").alias("__leaking"), F.col("text_key").alias("__text")).distinct())
+    same = docs["doc_id"].eqNullSafe(F.col("__leaking")) & (F.xxhash64(docs["text"]) == F.col("__text"))
+    return docs.join(leaking, same, "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -269,6 +269,16 @@ def test_leaks_are_found_despite_changed_words(spark):
     assert decontamination.find_leaks(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_clean_texts_stay_beside_leaks_of_the_same_id(spark):
+    item, clean = " ".join(made_up_words("item", 30)), " ".join(made_up_words("clean", 30))
+    docs = spark.createDataFrame([(1, item), (1, clean), (None, item), (None, clean), (None, None), (2, clean), (2, clean)],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = decontamination.without_leaks(docs, benchmark).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(1, clean), (None, clean), (None, None), (2, clean), (2, clean)], key=str)
+
+
 # ---- pseudonyms ----
 
 def luhn_valid(number):
