@@ -3,13 +3,17 @@
 The network reads a document word by word and keeps its state from window to
 window, so the score of a text of any length is that of the complete text. The
 output is factored: first the class of the next word, then the word within its
-class. The last class holds all words that are too rare for weights of their own;
+class. The weights are fitted on all training documents: tasks go on from the same
+weights with a part of the documents each, and the average of what they find is where
+the next round starts. The last class holds all words that are too rare for weights of their own;
 within it a word has its share of the corpus counts, which Spark takes over all
 training documents.
 """
 
 from __future__ import annotations
 
+import copy
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.llm.storage import hash_share, id_remainder, written
+from tablecheck.llm.storage import id_remainder, written
 
 #: Words with weights of their own: classes times words in a class.
 CLASSES, CLASS_WORDS = 64, 64
@@ -26,12 +30,21 @@ CLASSES, CLASS_WORDS = 64, 64
 #: Units of the recurrent state.
 HIDDEN = 32
 
-#: Words of training text, about, that the weights are fitted on, and passes over them.
-SAMPLE_TOKENS, EPOCHS = 1_000_000, 2
+#: Words, about, that one task fits the weights on before they are averaged.
+PART_TOKENS = 500_000
+
+#: Passes over the first part, which starts from random weights; the others are read once.
+EPOCHS = 2
 
 #: Steps of truncated backpropagation, texts side by side, and step size.
 WINDOW, STREAMS, STEP = 16, 64, 0.004
 
+#: Texts side by side from the second round on, where averages allow larger steps of more words.
+LATER_STREAMS = 256
+
+#: Tasks that add up the weights of a round.
+SUMS = 8
+
 #: Frequent words whose counts every task knows; the counts of others are joined.
 LEXICON_WORDS, LEXICON_WORD_BYTES = 1 << 18, 64
 
@@ -123,17 +136,18 @@ class GatedNetwork:
                 grads["word_bias"][c] += error.sum(axis=0)
         return found, back
 
-    def train(self, tokens: np.ndarray) -> None:
+    def train(self, tokens: np.ndarray, streams: int = STREAMS, epochs: int = EPOCHS) -> None:
         """Fit the weights to a run of texts, each closed by id 0, by truncated backpropagation."""
-        length = (len(tokens) - 1) // STREAMS
+        length = -(-(len(tokens) - 1) // streams)
         if length < WINDOW:
             return
-        inputs = tokens[:length * STREAMS].reshape(STREAMS, length).T
-        targets = tokens[1:length * STREAMS + 1].reshape(STREAMS, length).T
+        # The last stream is filled up with words from the start.
+        inputs = np.resize(tokens[:-1], (streams, length)).T
+        targets = np.resize(tokens[1:], (streams, length)).T
         mean = {k: np.zeros_like(v) for k, v in self.w.items()}
         square = {k: np.zeros_like(v) for k, v in self.w.items()}
-        windows = [(epoch, t) for epoch in range(EPOCHS) for t in range(0, length - WINDOW + 1, WINDOW)]
-        state = np.zeros((STREAMS, HIDDEN), np.float32)
+        windows = [(epoch, t) for epoch in range(epochs) for t in range(0, length, WINDOW)]
+        state = np.zeros((streams, HIDDEN), np.float32)
         for i, (_, t) in enumerate(windows):
             state, grads = self._window(inputs[t:t + WINDOW], targets[t:t + WINDOW], state)
             norm = np.sqrt(sum(float((g * g).sum()) for g in grads.values()))
@@ -265,18 +279,84 @@ def build_lexicon(counts: DataFrame) -> Lexicon:
                    max(n_words, 1))
 
 
+def training_parts(training: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """part and tokens: the network ids of all training texts, dealt by hash into parts of about `PART_TOKENS`."""
+    known = training.sparkSession.sparkContext.broadcast(lexicon)  # bounded by LEXICON_WORDS short words
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = known.value
+        for batch in batches:
+            ids = [lexicon.ids(lexicon.ranks(t.as_py())[0]).astype(np.uint16).tobytes() for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary())],
+                                             names=["part", "place", "ids"])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((p.as_py(), i.as_py()) for b in batches for p, i in zip(b.column(0), b.column(1)))
+        for part, texts in itertools.groupby(rows, key=lambda r: r[0]):
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([b"".join(t for _, t in texts)], pa.binary())],
+                                             names=["part", "tokens"])
+
+    place = F.xxhash64("doc_id", "text")
+    return (training.select(F.pmod(place, F.lit(n_parts(lexicon))).cast("int").alias("part"), place.alias("place"), "text")
+            .mapInArrow(encode, "part int, place long, ids binary").repartition("part")
+            .sortWithinPartitions("part", "place", "ids").select("part", "ids").mapInArrow(join, "part int, tokens binary"))
+
+
+def n_parts(lexicon: Lexicon) -> int:
+    return max(1, round(lexicon.n_tokens / PART_TOKENS))
+
+
 def train_network(training: DataFrame, lexicon: Lexicon) -> GatedNetwork:
-    """Fit a network on about `SAMPLE_TOKENS` words of different training texts, chosen by hash."""
-    share = SAMPLE_TOKENS / max(1, lexicon.n_tokens)
-    texts = (training.filter("text is not null").filter(hash_share("text") < share).select("text").distinct()
-             .orderBy(F.xxhash64("text"), "text").toArrow()["text"])
-    ids = [lexicon.ids(lexicon.ranks(t.as_py())[0]) for t in texts]
-    tokens = np.concatenate([np.zeros(1, np.int32), *ids])
-    network = GatedNetwork(np.bincount(tokens[1:], minlength=lexicon.modelled + 1))
-    network.train(tokens)
+    """Fit a network on all training texts.
+
+    The first round has one part, and each later one twice as many as the one before,
+    so the number of rounds grows with the logarithm of the corpus.
+    """
+    network = GatedNetwork(np.append(lexicon.counts[:lexicon.modelled], lexicon.rare_tokens))
+    parts, total, first = written(training_parts(training, lexicon), "training-parts"), n_parts(lexicon), 0
+    while first < total:
+        n = min(first + 1, total - first)
+        chosen = parts.filter(F.col("part").between(first, first + n - 1))
+        network.w = _fitted(chosen.repartitionById(n, F.col("part") - first), network, first == 0)
+        first += n
     return network
 
 
+def _fitted(parts: DataFrame, network: GatedNetwork, fresh: bool) -> dict[str, np.ndarray]:
+    """The average of the weights that training on each part leads to, by the words of the parts."""
+    start = parts.sparkSession.sparkContext.broadcast(network)
+    shapes = {k: v.shape for k, v in network.w.items()}
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, tokens in ((p.as_py(), t.as_py()) for b in batches for p, t in zip(b.column(0), b.column(1))):
+            network = copy.deepcopy(start.value)
+            ids = np.frombuffer(tokens, np.uint16).astype(np.int32)
+            network.train(np.append(np.int32(0), ids), *((STREAMS, EPOCHS) if fresh else (LATER_STREAMS, 1)))
+            flat = np.concatenate([w.ravel() for w in network.w.values()]).astype(np.float64) * len(ids)
+            yield row(part, len(ids), flat)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, total = 0, 0.0
+        for batch in batches:
+            for n, sums in zip(batch.column(1), batch.column(2)):
+                words, total = words + n.as_py(), total + np.frombuffer(sums.as_py())
+        if words:
+            yield row(0, words, total)
+
+    def row(part: int, words: int, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([words], pa.int64()),
+                                           pa.array([sums.tobytes()], pa.binary())], names=["part", "words", "sums"])
+
+    schema = "part int, words long, sums binary"
+    sums = parts.mapInArrow(fit, schema).repartitionById(SUMS, F.col("part") % SUMS).mapInArrow(add, schema).toArrow()
+    start.unpersist()
+    if not sums.num_rows:
+        return network.w
+    flat = sum(np.frombuffer(s.as_py()) for s in sums["sums"]) / sum(sums["words"].to_pylist())
+    ends = np.cumsum([np.prod(s) for s in shapes.values()])[:-1]
+    return {k: w.reshape(shapes[k]).astype(np.float32) for k, w in zip(shapes, np.split(flat, ends))}
+
+
 def score_texts(docs: DataFrame, counts: DataFrame, lexicon: Lexicon, network: GatedNetwork) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of every document.
 

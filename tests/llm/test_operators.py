@@ -252,6 +252,19 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
 
 
+def test_network_is_trained_on_every_text(spark, monkeypatch):
+    monkeypatch.setattr(lm, "PART_TOKENS", 3000)
+    docs = table(spark, [*ODD_TEXTS, *(" ".join(made_up_words(i, 300)) for i in range(60))])
+    lexicon = lm.build_lexicon(lm.word_counts(docs).cache())
+    parts = lm.training_parts(docs, lexicon).collect()
+    assert len({r["part"] for r in parts}) == len(parts) > 3
+    found = Counter(i for r in parts for i in np.frombuffer(r["tokens"], np.uint16).tolist())
+    assert found == Counter(dict(enumerate([*lexicon.counts[:lexicon.modelled].tolist(), lexicon.rare_tokens])))
+    # The weights do not depend on how the rows are dealt to tasks.
+    one, other = (lm.train_network(d, lexicon).w for d in (docs, docs.repartition(5)))
+    assert all(np.allclose(one[k], other[k], atol=1e-5) for k in one)
+
+
 # ---- benchmark leaks ----
 
 def test_leaks_are_found_despite_changed_words(spark):
