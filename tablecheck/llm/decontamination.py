@@ -1,7 +1,9 @@
 """Training documents that contain benchmark items, found by spaced seeds.
 
 A seed is a fixed mask over eight neighbouring words that looks at five of them and
-ignores the rest, so a changed word leaves most seeds around it intact. Seeds of
+ignores the rest, so a changed word leaves most seeds around it intact. Items of fewer
+than eight words have seeds of their own length, one for each choice of words that
+suffices for a leak. Seeds of
 benchmark items and documents are joined by hash. Around every hit the item is laid
 over the document and the equal words are counted.
 """
@@ -9,7 +11,9 @@ over the document and the equal words are counted.
 from __future__ import annotations
 
 import functools
+import itertools
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,29 +34,54 @@ def _words(text: str) -> Column:
     return F.split(F.trim(F.translate(F.lower(text), "\t\n\x0b\f\r", "     ")), " +")
 
 
-def _seeds(words: str, at: str) -> Column:
-    """The hash of every mask laid on `words` from index `at`."""
-    return F.array(*[F.xxhash64(F.lit(m), *[F.expr(f"get({words}, {at} + {k})") for k in range(SPAN) if mask[k] == "1"])
-                     for m, mask in enumerate(MASKS)])
+def _least(length: int) -> int:
+    """Words that must be there for a seed of this length: all of a long one, or enough of a short item."""
+    return length if length == SPAN else next(n for n in range(length + 1) if n / length >= MIN_OVERLAP)
 
 
-def _starts(words: str) -> Column:
-    """All places for a seed; a text shorter than a seed has one, and missing words count as such."""
-    return F.explode(F.expr(f"sequence(0, greatest(size({words}) - {SPAN}, 0))"))
+def _masks(length: int) -> tuple[str, ...]:
+    if length == SPAN:
+        return MASKS
+    return tuple("".join("01"[k in chosen] for k in range(length))
+                 for chosen in itertools.combinations(range(length), _least(length)))
+
+
+def _by_length(lengths: list[int], value: Callable[[int], Column]) -> Column:
+    """`value` of the row's seed length."""
+    return functools.reduce(lambda cases, n: cases.when(F.col("length") == n, value(n)), lengths, F)
+
+
+def _seeds(words: str, at: str, lengths: list[int]) -> Column:
+    """The hash of every mask of the row's length laid on `words` from index `at`."""
+    return F.explode(_by_length(lengths, lambda n: F.array(*[
+        F.xxhash64(F.lit(n), F.lit(m), *[F.expr(f"get({words}, {at} + {k})") for k in range(n) if mask[k] == "1"])
+        for m, mask in enumerate(_masks(n))])))
+
+
+def _starts(words: str, lengths: list[int]) -> Column:
+    """All places for a seed of the row's length; a short item may begin before the text or end after it."""
+    return F.explode(_by_length(lengths, lambda n: F.expr(
+        f"if(size({words}) >= {_least(n)}, sequence({_least(n) - n}, size({words}) - {_least(n)}), array())")))
 
 
 def _leaks_by_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The best place of each item in each document: doc_id, text_key, item_id and best (overlap, back)."""
     items = (benchmark.filter(r"text rlike '[^ \\t\\n\\x0B\\f\\r]'").groupBy("text").agg(F.min("item_id").alias("item_id"))
              .select("item_id", "text", _words("text").alias("item")))
-    held = items.agg(F.coalesce(F.sum(F.octet_length("text") * F.size("item")), F.lit(0))).first()[0]
+    size = F.size("item")
+    # A short item has up to 21 seeds.
+    held, short = items.agg(F.coalesce(F.sum(F.octet_length("text") * F.greatest(size, F.lit(11))), F.lit(0)),
+                            F.collect_set(F.when(size < SPAN, size))).first()
+    lengths = [SPAN, *sorted(short)]
     blocks = max(1, math.ceil(held * len(MASKS) / BLOCK_BYTES))
     placed = docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"),
                                                     _words("text").alias("words"))
-    seeds = (placed.select("doc_id", "text_key", "words", _starts("words").alias("at"))
-             .select("doc_id", "text_key", "words", "at", F.explode(_seeds("words", "at")).alias("seed")))
-    item_seeds = (items.select("item_id", "item", _starts("item").alias("item_at"))
-                  .select("item_id", "item", "item_at", F.explode(_seeds("item", "item_at")).alias("seed")))
+    seeds = (placed.withColumn("length", F.explode(F.array(*map(F.lit, lengths))))
+             .select("doc_id", "text_key", "words", "length", _starts("words", lengths).alias("at"))
+             .select("doc_id", "text_key", "words", "at", _seeds("words", "at", lengths).alias("seed")))
+    item_seeds = (items.withColumn("length", F.least(size, F.lit(SPAN)))
+                  .select("item_id", "item", "length", F.explode(F.expr("sequence(0, size(item) - length)")).alias("item_at"))
+                  .select("item_id", "item", "item_at", _seeds("item", "item_at", lengths).alias("seed")))
 
     def hits(block: int) -> DataFrame:
         """The words under the item, for every place that a seed gives it; a place may begin before the text."""

@@ -282,6 +282,16 @@ def test_leaks_are_found_despite_changed_words(spark):
     assert decontamination.find_leaks(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_within_long_texts(spark):
+    a, b = made_up_words(1, 40), made_up_words(2, 40)
+    texts = [[*a, *"one two three four five".split(), *b], [*a, *"one 2 three 4 five".split(), *b], [*"three four five".split(), *a],
+             [*a, *"one 2 3 four 5".split(), *b], [*b, "single", *a], ["four", "five"], [*a, "one", "two", "three"]]
+    benchmark = spark.createDataFrame([(1, "One two three four five"), (2, "single")], "item_id long, text string")
+    got = decontamination.find_leaks(table(spark, map(" ".join, texts)), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["start"], r["overlap"]) for r in got} == {
+        (0, 1, 40, 1.0), (1, 1, 40, 0.6), (2, 1, -2, 0.6), (4, 2, 40, 1.0), (6, 1, 40, 0.6)}
+
+
 def test_clean_texts_stay_beside_leaks_of_the_same_id(spark):
     item, clean = " ".join(made_up_words("item", 30)), " ".join(made_up_words("clean", 30))
     docs = spark.createDataFrame([(1, item), (1, clean), (None, item), (None, clean), (None, None), (2, clean), (2, clean)],
