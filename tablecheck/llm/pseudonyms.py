@@ -21,20 +21,29 @@ PATTERNS = {
     "mail": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     # Country code, area, exchange, line; a few other signs may stand between them.
     "phone": r"\+[0-9]{1,3}[^\p{L}\p{N}\n]{1,6}[0-9]{3}[^\p{L}\p{N}\n]{1,6}[0-9]{3}[^\p{L}\p{N}\n]{1,6}[0-9]{4}",
+    # 8 to 15 digits in any grouping; a date after the number is not a part of it.
+    "world_phone": r"\+[0-9](?:[\p{Zs}\p{Pd}()./]{0,3}(?!(?<![0-9])[12][0-9]{3}-[01][0-9]-[0-3][0-9](?![0-9]))[0-9]){7,14}",
     "area_phone": r"\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}",
     "network": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.[0-9])",
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    "card": r"[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}",
+    "card": r"[0-9]{13,19}",
 }
 
+#: Groups of digits, 13 or more in all, which may hold a card number.
+_GROUPS = _FREE_BEFORE + r"(?=(?:[0-9][ -]?){13})[0-9]+(?:[ -][0-9]+)+" + _FREE_AFTER
+
+#: Most groups of a card number. Lists of small numbers have more.
+CARD_GROUPS = 6
+
+#: Country code of a phone number: the first group if it is short, else by the numbering plan.
+_COUNTRY = "^[+](?:[0-9]{1,3}(?![0-9])|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+
 #: The Gregorian calendar repeats after 400 years, which have 189 * 773 days.
 FIRST_DAY, DAY_HALVES = "1800-01-01", (189, 773)
 
 
 def _any_pattern() -> str:
-    card = PATTERNS["card"].replace(r"\1", r"\k<gap>").replace("([ -])", "(?<gap>[ -])")
-    inner = "|".join([*(PATTERNS[k] for k in PATTERNS if k != "card"), card])
-    return f"{_FREE_BEFORE}(?:{inner}){_FREE_AFTER}"
+    return f"{_FREE_BEFORE}(?:{'|'.join(PATTERNS.values())}){_FREE_AFTER}"
 
 
 def _permuted(left: str, right: str, left_size: str, right_size: str, key: str) -> str:
@@ -78,41 +87,64 @@ def _let(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _card(key: str) -> str:
+    """SQL: the pseudonym of the card number v; v itself if its check digit is wrong."""
+    return _let("regexp_replace(v, '[^0-9]', '')", "d", f"if({_luhn_sum('d')} % 10 = 0, " + _let(
+        _permuted_digits("left(d, length(d) - 1)", key), "e",
+        _in_format(f"concat(e, (10 - {_luhn_sum('''concat(e, '0')''')} % 10) % 10)", "v")) + ", v)")
+
+
+def _grouped_cards(key: str) -> str:
+    """SQL: the groups of digits v, from left to right, with neighbours that form a valid card number replaced."""
+    valid = _let("regexp_replace(array_join(slice(g, i, n), ''), '[^0-9]', '')", "d",
+                 f"if(length(d) between 13 and 19, {_luhn_sum('d')} % 10 = 0, false)")
+    count = f"coalesce(get(filter(sequence(1, least({CARD_GROUPS}, size(g) - i + 1)), n -> {valid}), 0), 0)"
+    card = _let("array_join(slice(g, i, n), '')", "v", _card(key))
+    step = _let(count, "n", f"""if(n = 0, named_struct('text', concat(s.text, g[i - 1]), 'next', i + 1),
+        named_struct('text', concat(s.text, {card}), 'next', i + n))""")
+    return _let("regexp_extract_all(v, '[0-9]+[ -]?', 0)", "g", f"""aggregate(sequence(1, size(g)),
+        named_struct('text', '', 'next', 1), (s, i) -> if(i < s.next, s, {step}), s -> s.text)""")
+
+
+def _replaced(text: str, pattern: str, between: str, value: str) -> str:
+    """SQL: `text` with `value`, an expression of v, for each match, and `between`, one of b, for the text around it."""
+    return f"""array_join(zip_with(split({text}, '{pattern}', -1), regexp_extract_all({text}, '{pattern}', 0),
+        (b, v) -> concat({between}, if(v is null, '', {value}))), '')"""
+
+
 def _pseudonym(key: str) -> str:
     """SQL: the pseudonym of the value v; v itself if it fails the checks of its format."""
-    digits = "regexp_replace(v, '[^0-9]', '')"
-    phone = _let("regexp_extract(v, '^[+][0-9]+', 0)", "c", _let("substr(v, length(c) + 1)", "n", _let(
+    phone = _let(f"regexp_extract(v, '{_COUNTRY}', 0)", "c", _let("substr(v, length(c) + 1)", "n", _let(
         _permuted_digits("regexp_replace(n, '[^0-9]', '')", key), "d", f"concat(c, {_in_format('d', 'n')})")))
     octets = "transform(split(v, '[.]'), o -> cast(o as int))"
     network = _let(octets, "o", f"if(array_max(o) > 255, v, {_let(_permuted('o[0] * 256 + o[1]', 'o[2] * 256 + o[3]', '65536', '65536', key), 'p', 'concat_ws(".", p.l div 256, p.l % 256, p.r div 256, p.r % 256)')})")
     days = f"datediff(to_date(try_to_timestamp(v, 'yyyy-MM-dd')), date'{FIRST_DAY}')"
     a, b = DAY_HALVES
     date = _let(days, "t", f"if(t between 0 and {a * b - 1}, {_let(_permuted(f't div {b}', f't % {b}', str(a), str(b), key), 'p', f'''date_format(date_add(date'{FIRST_DAY}', cast(p.l * {b} + p.r as int)), 'yyyy-MM-dd')''')}, v)")
-    card = _let(digits, "d", f"if({_luhn_sum('d')} % 10 = 0, " + _let(
-        _permuted_digits("left(d, length(d) - 1)", key), "e",
-        _in_format(f"concat(e, (10 - {_luhn_sum('''concat(e, '0')''')} % 10) % 10)", "v")) + ", v)")
     mail = f"concat('u', left(sha2(concat_ws('/', '{key}', lower(v)), 256), 16), '@mail.invalid')"
     return f"""case when contains(v, '@') then {mail}
-        when v rlike '^([+]|[(]|[0-9]{{3}}-[0-9]{{3}}-)' then {phone}
+        when v rlike '^([+]|[(]|[0-9]{{3}}-[0-9]{{3}}-[0-9]{{4}}$)' then {phone}
         when contains(v, '.') then {network}
         when v rlike '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' then {date}
-        else {card} end"""
+        else {_card(key)} end"""
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """`docs` with a pseudonym in place of each value of personal data in `text`; other columns stay.
 
-    Replaced are mail addresses, phone, card and network numbers and ISO dates. Cards
-    must have a valid check digit, and get one; network numbers must be below 256;
+    Replaced are mail addresses, phone, card and network numbers and ISO dates. Phone
+    numbers have a plus sign and 8 to 15 digits in any grouping, or ten digits as 3-3-4.
+    Cards have 13 to 19 digits in up to `CARD_GROUPS` groups; they must have a valid
+    check digit, and get one; network numbers must be below 256;
     dates must exist. All other text stays as it is, also a missing or empty one.
     `key` is a secret of letters and digits.
     """
     if not key.isalnum():
         raise ValueError("the key must consist of letters and digits")
-    pattern = _any_pattern().replace("\\", "\\\\")
-    changed = f"""array_join(zip_with(split(text, '{pattern}', -1), regexp_extract_all(text, '{pattern}', 0),
-        (between, v) -> concat(between, if(v is null, '', {_pseudonym(key)}))), '')"""
-    return docs.withColumn("text", F.expr(f"if(text rlike '{pattern}', {changed}, text)"))
+    pattern, groups = (p.replace("\\", "\\\\") for p in (_any_pattern(), _GROUPS))
+    cards = f"if(b rlike '{groups}', {_replaced('b', groups, 'b', _grouped_cards(key))}, b)"
+    changed = _replaced("text", pattern, cards, _pseudonym(key))
+    return docs.withColumn("text", F.expr(f"if(text rlike '{pattern}' or text rlike '{groups}', {changed}, text)"))
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:

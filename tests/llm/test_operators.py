@@ -326,6 +326,21 @@ def test_pseudonyms_keep_format_and_links(spark):
         pseudonyms.pseudonymise(table(spark, texts), "it's")
 
 
+def test_phones_and_cards_in_any_grouping(spark):
+    # All numbers are made up or well-known test numbers.
+    phones = ["+15551234567", "+1 555 123 4567", "+33 6 12 34 56 78", "+49 30 12345678", "+34 612 345 678", "+44 (0)20 7946 0958"]
+    cards = ["3782 822463 10005", "3782-822463-10005", "378282246310005", "411111 1111111111", "6304 0000 0000 0001 008"]
+    texts = [f"call {p}, or not" for p in phones] + [f"card {c}, or not" for c in cards]
+    kept = ["1 2 3 4 5 6 7 8 9 10 11 12 13 14 15", "3782 822463 10006", "+1234567", "+1 2 3"]
+    got = [r["text"] for r in pseudonyms.pseudonymise(table(spark, texts + kept), "k").orderBy("doc_id").collect()]
+    assert got[len(texts):] == kept
+    digits = ["".join(c for c in t if c.isdigit()) for t in got]
+    for old, new in zip(texts, got):
+        assert old != new and [c for c in old if not c.isdigit()] == [c for c in new if not c.isdigit()]
+    assert digits[0] == digits[1] and [d[:2] for d in digits[2:6]] == ["33", "49", "34", "44"]
+    assert digits[6] == digits[7] == digits[8] and all(map(luhn_valid, digits[6:11]))
+
+
 def test_dates_are_permuted_without_collisions(spark):
     days = spark.range(0, 146097, 29).select("id", F.expr("cast(date_add(date'1800-01-01', cast(id as int)) as string)").alias("text"))
     changed = pseudonyms.pseudonymise(days, "k").select("text").distinct()
