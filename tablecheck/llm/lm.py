@@ -138,9 +138,10 @@ class GatedNetwork:
 
     def train(self, tokens: np.ndarray, streams: int = STREAMS, epochs: int = EPOCHS) -> None:
         """Fit the weights to a run of texts, each closed by id 0, by truncated backpropagation."""
-        length = -(-(len(tokens) - 1) // streams)
-        if length < WINDOW:
+        if len(tokens) < 2:
             return
+        streams = min(streams, max(1, (len(tokens) - 1) // WINDOW))
+        length = -(-(len(tokens) - 1) // streams)
         # The last stream is filled up with words from the start.
         inputs = np.resize(tokens[:-1], (streams, length)).T
         targets = np.resize(tokens[1:], (streams, length)).T

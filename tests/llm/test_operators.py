@@ -252,6 +252,15 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
 
 
+@pytest.mark.parametrize("n", [5, 300])
+def test_network_learns_from_short_texts(n):
+    text = np.append(np.arange(n) % 2 + 1, 0).astype(np.int32)
+    network = lm.GatedNetwork(np.bincount(text, minlength=71))
+    before = network.score([text])[0]
+    network.train(np.append(np.int32(0), text))
+    assert network.score([text])[0] > before
+
+
 def test_network_is_trained_on_every_text(spark, monkeypatch):
     monkeypatch.setattr(lm, "PART_TOKENS", 3000)
     docs = table(spark, [*ODD_TEXTS, *(" ".join(made_up_words(i, 300)) for i in range(60))])
