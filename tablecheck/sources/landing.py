@@ -88,15 +88,19 @@ def with_field_arrays(df: DataFrame, line: str) -> DataFrame:
     return df.withColumns({"__quoted": quoted, "__plain": plain})
 
 
+def field_at(position: Column) -> Column:
+    """The field at a 1-based position, read from the arrays added by `with_field_arrays`; NULL beyond the last."""
+    return _field(F.col("__quoted"), F.col("__plain"), position)
+
+
 def map_fields(names: Column, columns: Sequence[str]) -> list[Column]:
     """One Column per expected column, read from the field arrays added by
     `with_field_arrays`: the field under that header name, or NULL when
     the header lacks it or the line is short."""
-    quoted, plain = F.col("__quoted"), F.col("__plain")
     out = []
     for c in columns:
         pos = F.array_position(names, F.lit(c.upper())).cast("int")
-        out.append(F.when(pos > 0, _field(quoted, plain, pos)).alias(c))
+        out.append(F.when(pos > 0, field_at(pos)).alias(c))
     return out
 
 
