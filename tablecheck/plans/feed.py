@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.operators import feed as FD
 from tablecheck.operators.normalize import apply_to_columns as apply_fn, trim_columns as trim_fn
+from tablecheck.operators.series import with_current
 from tablecheck.plans.tables import RECORD_COLUMNS, load
 from tablecheck.session import run_folder
 from tablecheck.sources.versioned import KeyedTable
@@ -43,6 +44,16 @@ def latest_distributor_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_master(master, FD.latest_records(_feed(spark, data_dir)))
 
 
+def check_against_current_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each landed record, when the distributor's record then in force had landed, and the values that differ from it."""
+    values = RECORD_COLUMNS[1:]
+    rows = with_current(_feed(spark, data_dir), "DISTIBUTOR_ID", "landed_at", ["line_no", "src_file"], values)
+    known = F.col("current").isNotNull()
+    changed = F.array_compact(F.array(*[F.when(known & ~F.col(c).eqNullSafe(F.col(f"current.{c}")), c) for c in values]))
+    return rows.select("src_file", "line_no", "landed_at", "DISTIBUTOR_ID", F.col("current.landed_at").alias("current_landed_at"),
+                       changed.alias("changed"))
+
+
 def apply_to_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """STATE and GENDER in full Unicode upper case, other columns unchanged."""
     return apply_fn(_feed(spark, data_dir), ["STATE", "GENDER"], F.upper)
@@ -73,3 +84,13 @@ LATEST_RECORDS_SQL = (
 TRIMMED_FEED_SQL = (
     "SELECT src_file, line_no, batch_date, landed_at, "
     + ", ".join(f"trim({c}, ' ') AS {c}" for c in RECORD_COLUMNS) + " FROM distributor_feed")
+
+
+CURRENT_RECORD_CHECK_SQL = (
+    "WITH landings AS (SELECT \"DISTIBUTOR_ID\" AS id, landed_at AS landed, "
+    "max({'line_no': line_no, 'src_file': src_file, 'STATE': \"STATE\", 'GENDER': \"GENDER\", 'AGE': \"AGE\", 'SALARY': \"SALARY\"}) AS r "
+    "FROM distributor_feed WHERE \"DISTIBUTOR_ID\" IS NOT NULL GROUP BY ALL), "
+    "known AS (SELECT id, landed, lag(landed) OVER w AS previous, lag(r) OVER w AS r FROM landings WINDOW w AS (PARTITION BY id ORDER BY landed)) "
+    "SELECT f.src_file, f.line_no, f.landed_at, f.\"DISTIBUTOR_ID\", p.previous, list_filter(["
+    + ", ".join(f"CASE WHEN p.previous IS NOT NULL AND f.\"{c}\" IS DISTINCT FROM p.r.{c} THEN '{c}' END" for c in RECORD_COLUMNS[1:])
+    + "], lambda x: x IS NOT NULL) FROM distributor_feed f JOIN known p ON f.\"DISTIBUTOR_ID\" = p.id AND f.landed_at = p.landed")

@@ -11,9 +11,12 @@ from tablecheck.functions.numbers import number
 from tablecheck.functions.text import canonical_id
 from tablecheck.operators import profile as P
 from tablecheck.operators.drift import value_drift
+from tablecheck.operators.summaries import SummaryTable, month_spans
 from tablecheck.operators.membership import flag_membership, lookup_join
+from tablecheck.operators.misspelt import nearest_entries
 from tablecheck.plans import sqltext as S
 from tablecheck.plans.tables import RECORD_COLUMNS, load
+from tablecheck.session import run_folder, stored
 
 QUANTILE_PROBABILITIES = [0.01, 0.25, 0.5, 0.75, 0.99]
 # percentile_approx accuracy; its rank error is at most 1/accuracy of n.
@@ -42,6 +45,33 @@ def value_frequencies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
                       (F.col("rows") / F.lit(total)).cast("double").alias("share"))
 
 
+def profile_month_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record columns over the 1, 3 and 12 months up to each batch month, from stored summaries of deliveries.
+
+    The feed is added in two steps, as by a nightly job: first what landed before the
+    latest calendar month of landings, then the rest, which alone is read."""
+    feed = _feed(spark, data_dir)
+    month = (F.year("batch_date") * 12 + F.month("batch_date") - 1).alias("month")
+    rows = feed.select("src_file", "landed_at", month, *RECORD_COLUMNS)
+    table = SummaryTable(spark, run_folder(spark, "feed-summaries"), ["src_file", "month"], RECORD_COLUMNS, ["AGE", "SALARY"])
+    table.add(rows.where(F.col("landed_at") < feed.agg(F.date_trunc("month", F.max("landed_at"))).first()[0]))
+    table.add(rows)
+    spans = month_spans(table.read(), [1, 3, 12])
+    name = F.format_string("%04d-%02d", F.floor(F.col("month") / 12).cast("int"), (F.col("month") % 12 + 1).cast("int"))
+    return spans.select(name.alias("last_month"), "months", "column_name", "rows", "nulls", "distinct_values", "median")
+
+
+def nearest_registered_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each unregistered id of the feed the registered ids that it most likely misspells, at most two letters off."""
+    registry = load(spark, data_dir, "distributor_registry").select(F.col("DISTIBUTOR_ID").alias("entry"))
+    given = _feed(spark, data_dir).where("DISTIBUTOR_ID IS NOT NULL").groupBy("DISTIBUTOR_ID").agg(F.count(F.lit(1)).alias("rows"))
+    unknown = stored(given.join(registry, F.col("DISTIBUTOR_ID") == F.col("entry"), "left_anti")
+                     .withColumn("text", canonical_id("DISTIBUTOR_ID")), "unknown-ids")
+    near = nearest_entries(unknown, registry)
+    return unknown.join(near, "text", "left").select(
+        "DISTIBUTOR_ID", "rows", "distance", F.coalesce("entries", F.array().cast("array<string>")).alias("registry_ids"))
+
+
 def numeric_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.parse_failures(_feed(spark, data_dir), ["AGE", "SALARY"]).select(
         "column_name", "value", "rows")

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tablecheck.functions.numbers import PADDED_DECIMAL, number
 from tablecheck.operators import compare as C
+from tablecheck.operators.dependencies import dependencies
 from tablecheck.operators.partitioning import spread
 from tablecheck.operators.normalize import round_columns as round_fn, select_normalized as select_fn, trim_keys
+from tablecheck.operators.series import reversals
 from tablecheck.plans import sqltext as S
 from tablecheck.plans.tables import RATE_KEYS, RATE_MEASURES, RATE_VALUES, load
 
@@ -92,6 +94,31 @@ def rate_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.select(*SERIES_KEYS, "first_year", "last_year", "years", missing.alias("missing"))
 
 
+def rate_year_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of points of one rate series in which the later year has the lower LM_ACPT."""
+    df = trimmed_keys(load(spark, data_dir, EXTRACT), SERIES_KEYS)
+    year, value = number("BENCH_YEAR"), number("LM_ACPT") + F.lit(0.0)
+    points = (df.select(*SERIES_KEYS, year.alias("year"), value.alias("value"))
+              .where(F.col("year").between(-LAST_YEAR, LAST_YEAR) & (F.col("year") == F.floor("year")) & F.col("value").isNotNull())
+              .withColumn("year", F.col("year").cast("int")).distinct())
+    return reversals(points, SERIES_KEYS, "year", "value").withColumnsRenamed({"earlier": "earlier_year", "later": "later_year"})
+
+
+# Largest share of rows that may contradict a dependency between columns.
+DEPENDENCY_ERROR = 0.02
+
+
+def rate_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rate table the smallest sets of key columns that determine its other columns, with their error."""
+    out = None
+    for name in (EXTRACT, PUBLISHED):
+        df = trimmed_keys(load(spark, data_dir, name)).withColumn("LOB", F.upper("LOB")).withColumn(
+            "BENCH_YEAR", number("BENCH_YEAR") + F.lit(0.0))
+        found = dependencies(df, RATE_KEYS, [*RATE_KEYS, *RATE_VALUES], DEPENDENCY_ERROR).select(F.lit(name).alias("table_name"), "*")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
 # -- DuckDB restatements, for tests --------------------------------------------
 
 def _keys(trim: bool = False) -> str:
@@ -202,3 +229,13 @@ def rate_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.col("b_t").alias("b_value"), pa.cast("int").alias("a_decimals"),
                           pb.cast("int").alias("b_decimals"),
                           F.when(precision, "precision").otherwise("restated").alias("kind"))
+
+
+_POINTS = (
+    f"SELECT DISTINCT {', '.join(f'trim({S.q(k)}, chr(32)) AS {S.q(k)}' for k in SERIES_KEYS)}, "
+    f"{S.num('BENCH_YEAR')} AS y, {S.num('LM_ACPT')} + 0.0 AS v FROM rate_extract")
+YEAR_REVERSALS_SQL = (
+    f"WITH points AS (SELECT * FROM ({_POINTS}) WHERE y = floor(y) AND abs(y) <= 9999 AND v IS NOT NULL) "
+    f"SELECT {', '.join(f'a.{S.q(k)}' for k in SERIES_KEYS)}, a.y::INT AS earlier_year, b.y::INT AS later_year, "
+    f"a.v AS earlier_value, b.v AS later_value FROM points a JOIN points b ON a.y < b.y AND a.v > b.v AND "
+    + " AND ".join(f"a.{S.q(k)} IS NOT DISTINCT FROM b.{S.q(k)}" for k in SERIES_KEYS))

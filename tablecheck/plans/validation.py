@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.operators import report as rpt
+from tablecheck.operators.levels import count_levels, failure_hotspots
 from tablecheck.operators.rules import Rule, load_rule_set
 from tablecheck.operators.verify import failed_ordinals, verify, violations
 from tablecheck.plans import sqltext as S
 from tablecheck.plans.tables import RECORD_COLUMNS, load
-from tablecheck.session import run_folder
+from tablecheck.session import run_folder, stored
 from tablecheck.sources.readers import read_csv
 from tablecheck.sources.writers import write_report_csv, write_summary_tsv
 
@@ -137,6 +138,27 @@ def validation_by_batch_date(spark: SparkSession, data_dir: str) -> DataFrame:
         "batch_date", "ordinal", "passed_rows", "scope_rows", "status")
 
 
+def _counts_by(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """DISTRIBUTOR rule counts for each batch month and value of `columns`."""
+    feed, rules, registry = distributor_inputs(spark, data_dir)
+    by = ["month", *columns]
+    return verify(feed.withColumn("month", F.date_format("batch_date", "yyyy-MM")), rules, by=by, registry=registry).select(
+        *by, "ordinal", "passed_rows", "scope_rows")
+
+
+def rule_counts_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each rule in total, by batch month, by STATE and by both, from one scan."""
+    levels = {"total": [], "month": ["month"], "state": ["STATE"], "month_state": ["month", "STATE"]}
+    status = F.when((F.col("scope_rows") > 0) & (F.col("passed_rows") == F.col("scope_rows")), "Success").otherwise("Failure")
+    return count_levels(_counts_by(spark, data_dir, "STATE"), levels).withColumnRenamed("STATE", "state").withColumn("status", status)
+
+
+def rule_failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest combinations of batch month, STATE and GENDER whose rows break a rule far more often than the others."""
+    counts = stored(_counts_by(spark, data_dir, "STATE", "GENDER"), "rule-counts")
+    return failure_hotspots(counts, ["month", "STATE", "GENDER"]).withColumnsRenamed({"STATE": "state", "GENDER": "gender"})
+
+
 def validate_deliveries_of(feed: DataFrame, rules: list[Rule], registry: DataFrame) -> DataFrame:
     """One row per delivery (src_file, landed_at) and rule."""
     return verify(feed, rules, by=["src_file", "landed_at"], registry=registry).select(
@@ -218,6 +240,31 @@ def rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "args array<string>, label string, filter_sql string, "
                                        "pass_sql string, scope_sql string, error string")
 
+
+_MONTHLY = "(SELECT *, strftime(batch_date, '%Y-%m') AS month FROM distributor_feed)"
+_CELLS = S.distributor_counts_sql(["month", "STATE", "GENDER"], _MONTHLY)
+LEVEL_COUNTS_SQL = (
+    "SELECT CASE grouping(month, \"STATE\") WHEN 3 THEN 'total' WHEN 1 THEN 'month' WHEN 2 THEN 'state' ELSE 'month_state' END, "
+    "month, \"STATE\", ordinal, sum(passed_rows)::BIGINT, sum(scope_rows)::BIGINT, "
+    "CASE WHEN sum(scope_rows) > 0 AND sum(passed_rows) = sum(scope_rows) THEN 'Success' ELSE 'Failure' END "
+    f"FROM ({_CELLS}) GROUP BY GROUPING SETS ((ordinal), (ordinal, month), (ordinal, \"STATE\"), (ordinal, month, \"STATE\"))")
+FAILURE_HOTSPOTS_SQL = f"""
+WITH cells AS ({_CELLS}),
+sums AS (SELECT ordinal, grouping(month, "STATE", "GENDER") AS free, month, "STATE" AS state, "GENDER" AS gender,
+                sum(scope_rows - passed_rows) AS failed, sum(scope_rows) AS scope
+         FROM cells GROUP BY GROUPING SETS ((ordinal), (ordinal, month), (ordinal, "STATE"), (ordinal, "GENDER"), (ordinal, month, "STATE"),
+                                            (ordinal, month, "GENDER"), (ordinal, "STATE", "GENDER"), (ordinal, month, "STATE", "GENDER"))),
+hot AS (SELECT s.* FROM sums s JOIN sums t ON t.ordinal = s.ordinal AND t.free = 7 AND s.free < 7
+        WHERE s.failed > 0 AND 100 * s.failed >= t.failed AND t.scope > s.scope
+          AND s.failed * (t.scope - s.scope) >= 2 * (t.failed - s.failed) * s.scope)
+SELECT ordinal, CASE free WHEN 0 THEN 'month,STATE,GENDER' WHEN 1 THEN 'month,STATE' WHEN 2 THEN 'month,GENDER' WHEN 3 THEN 'month'
+                          WHEN 4 THEN 'STATE,GENDER' WHEN 5 THEN 'STATE' ELSE 'GENDER' END,
+       month, state, gender, failed::BIGINT, scope::BIGINT
+FROM hot h WHERE NOT EXISTS (
+    SELECT 1 FROM hot g WHERE g.ordinal = h.ordinal AND g.free > h.free AND (g.free & h.free) = h.free
+      AND (g.free & 4 > 0 OR g.month IS NOT DISTINCT FROM h.month) AND (g.free & 2 > 0 OR g.state IS NOT DISTINCT FROM h.state)
+      AND (g.free & 1 > 0 OR g.gender IS NOT DISTINCT FROM h.gender))"""
+
 _RATE_COUNTS = S.with_labels(S.rule_counts_sql(S.rate_rules(), "rate_extract"), dataset="RATE_TABLE")
 RATE_REPORT_SQL = (
     f"SELECT 'RATE_TABLE' AS FileName, coalesce(column_name, split_part(label, ' ', 1)) AS ColumnName, "
