@@ -16,9 +16,13 @@ def dependency_errors(df: DataFrame, candidates: Sequence[tuple[tuple[str, ...],
 
     All candidates are counted in one scan. Values are counted as hashes, and each task adds
     up its own rows first, so frequent values move once from each task."""
-    cells = F.inline(F.array(*[F.struct(F.lit(i).alias("candidate"), (row_hash(left) if left else F.lit(0).cast("long")).alias("left"),
-                                        row_hash([right]).alias("right")) for i, (left, right) in enumerate(candidates)]))
-    counts = df.select(cells).groupBy("candidate", "left", "right").agg(F.count(F.lit(1)).alias("n"))
+    lefts, rights = (sorted(set(side)) for side in zip(*candidates))
+    hashed = df.select(*[(row_hash(left) if left else F.lit(0).cast("long")).alias(f"l{i}") for i, left in enumerate(lefts)],
+                       *[row_hash([right]).alias(f"r{i}") for i, right in enumerate(rights)])
+    cells = F.inline(F.array(*[F.struct(F.lit(i).alias("candidate"), F.col(f"l{lefts.index(left)}").alias("left"),
+                                        F.col(f"r{rights.index(right)}").alias("right"))
+                               for i, (left, right) in enumerate(candidates)]))
+    counts = hashed.select(cells).groupBy("candidate", "left", "right").agg(F.count(F.lit(1)).alias("n"))
     kept = (counts.groupBy("candidate", "left").agg(F.sum("n").alias("rows"), F.max("n").alias("kept"))
             .groupBy("candidate").agg(F.sum("rows").alias("rows"), F.sum("kept").alias("kept")))
     return {candidates[r["candidate"]]: (r["rows"] - r["kept"]) / r["rows"] for r in kept.collect()}  # a row for each candidate

@@ -28,7 +28,9 @@ satisfies       the caller's SQL predicate (or Column) is TRUE
 The scope filter limits a rule to rows where it is TRUE; a NULL filter puts
 the row out of scope. In SQL filters a text column compared with a number
 literal is compared by its number, so ``AGE < 15`` means "AGE's number is
-below 15" and never throws on dirty text under ANSI mode.
+below 15" and never throws on dirty text under ANSI mode. For all other SQL on
+such columns `satisfies` takes their names, as in ``satisfies("AGE + 1 < 15",
+"young", numbers=["AGE"])``.
 """
 
 from __future__ import annotations
@@ -72,6 +74,8 @@ class Rule:
     rule_id: int | None = None
     check: str = "check"
     dataset: str | None = None
+    #: Text columns that stand for their number wherever the rule's SQL names them.
+    numbers: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.kind not in KINDS:
@@ -146,8 +150,14 @@ class Rule:
     def numeric_columns(self) -> list[str]:
         """Columns whose number the rule reads."""
         if self.kind in ("non_negative", "positive", "in_range", "in_range_double", "equals"):
-            return [self.column]
-        return []
+            return [self.column, *self.numbers]
+        return list(self.numbers)
+
+    def _bound(self, sql: str, schema: StructType, numbers: dict[str, str] | None) -> str:
+        """The rule's SQL with text columns read as numbers where it says so, or compares them with one."""
+        types = {f.name: f.dataType for f in schema.fields}
+        named = {c: _quote(numbers[c]) if c in (numbers or {}) else numeric_sql(c, types[c]) for c in self.numbers if c in types}
+        return bind_numeric_comparisons(replace_columns(sql, named), schema, numbers)
 
     def predicate_sql(self, schema: StructType, numbers: dict[str, str] | None = None) -> str:
         """SQL text that is TRUE where the row passes the rule.
@@ -195,13 +205,13 @@ class Rule:
         if k == "equals":
             return f"({num(c)} = {float(a[0])!r}D)"
         if k == "satisfies":
-            return f"({bind_numeric_comparisons(a[0], schema, numbers)})"
+            return f"({self._bound(a[0], schema, numbers)})"
         raise ValueError(k)
 
     def scope_sql(self, schema: StructType, numbers: dict[str, str] | None = None) -> str | None:
         """SQL text that is TRUE for rows in scope, or None for all rows."""
         if self.filter_sql:
-            return f"({bind_numeric_comparisons(self.filter_sql, schema, numbers)})"
+            return f"({self._bound(self.filter_sql, schema, numbers)})"
         return None
 
     def predicate(self, schema: StructType) -> Column:
@@ -235,6 +245,18 @@ _OPERATOR = r"<=>|<=|>=|<>|!=|==|=|<|>"
 _STRING_LITERAL = r"('(?:[^'\\]|\\.)*')"
 
 
+def replace_columns(sql: str, values: dict[str, str]) -> str:
+    """SQL text with each column named in `values` replaced, except inside string literals."""
+    if not values:
+        return sql
+    by_name = {name.lower(): value for name, value in values.items()}
+    listed = "|".join(re.escape(name) for name in sorted(values, key=len, reverse=True))
+    column = re.compile(rf"`({listed})`|(?<![\w`.])({listed})(?![\w`])", re.IGNORECASE)
+    parts = re.split(_STRING_LITERAL, sql)
+    parts[::2] = [column.sub(lambda m: by_name[(m[1] or m[2]).lower()], part) for part in parts[::2]]
+    return "".join(parts)
+
+
 def bind_numeric_comparisons(sql: str, schema: StructType,
                               numbers: dict[str, str] | None = None) -> str:
     """Rewrite ``col <op> <number>`` (and the mirrored form) and ``col [NOT]
@@ -312,10 +334,13 @@ def equals_value(column: str, value: float, label: str | None = None) -> Rule:
     return Rule("equals", column, (repr(float(value)),), label=label)
 
 
-def satisfies(predicate: str | Column, label: str) -> Rule:
-    """Any labelled row predicate, as SQL text or as a Column."""
+def satisfies(predicate: str | Column, label: str, numbers: Sequence[str] = ()) -> Rule:
+    """Any labelled row predicate, as SQL text or as a Column.
+
+    Text columns named in `numbers` stand for the number they hold, also in the rule's
+    scope. A value without one is NULL there, so it never stops the run."""
     if isinstance(predicate, str):
-        return Rule("satisfies", None, (predicate,), label=label)
+        return Rule("satisfies", None, (predicate,), label=label, numbers=tuple(numbers))
     return Rule("satisfies", None, (), label=label, predicate_col=predicate)
 
 
