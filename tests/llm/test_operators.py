@@ -350,6 +350,19 @@ def test_phones_and_cards_in_any_grouping(spark):
     assert digits[6] == digits[7] == digits[8] and all(map(luhn_valid, digits[6:11]))
 
 
+def test_tables_of_numbers_stay_and_cost_little(spark):
+    # Made-up tables, and well-known test card numbers.
+    kept = ["Sales 1995 1996 1997 1998 1999 2000", "1995 1996 1997 1998", " ".join(str(1000 + i % 9000) for i in range(100_000)),
+            "a" + "." * 20_000 + "b", "45 12 33 41 27 19 88 64 23 51 17 42"]
+    cards = ["41 11 11 11 11 11 11 11", "4111 1111 1111 1111 123", "4111-1111-1111-1111 2024-05-01", "99 4111111111111111 99"]
+    dates = ["1799-02-28", "2200-01-01", "x@a" + ".b" * 20_000]
+    got = [r["text"] for r in pseudonyms.pseudonymise(table(spark, kept + cards + dates), "k").orderBy("doc_id").collect()]
+    assert got[:len(kept)] == kept
+    for old, new in zip(cards + dates, got[len(kept):]):
+        assert old != new and (len(old) == len(new) or "@" in old)
+    assert got[6].endswith(" 123") and got[8].startswith("99 ") and got[8].endswith(" 99")
+
+
 def test_dates_are_permuted_without_collisions(spark):
     days = spark.range(0, 146097, 29).select("id", F.expr("cast(date_add(date'1800-01-01', cast(id as int)) as string)").alias("text"))
     changed = pseudonyms.pseudonymise(days, "k").select("text").distinct()
