@@ -60,6 +60,10 @@ CASES = [
     (profiles.monthly_value_drift, profiles.VALUE_DRIFT_SQL),
     (releases.release_rate_table, releases.RATE_RELEASE_SQL),
     (releases.publish_distributor_records, releases.PUBLISHED_RECORDS_SQL),
+    (rates.rate_year_reversals, rates.YEAR_REVERSALS_SQL),
+    (feed.check_against_current_record, feed.CURRENT_RECORD_CHECK_SQL),
+    (validation.rule_counts_by_level, validation.LEVEL_COUNTS_SQL),
+    (validation.rule_failure_hotspots, validation.FAILURE_HOTSPOTS_SQL),
 ]
 
 
