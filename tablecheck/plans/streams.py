@@ -15,6 +15,7 @@ from tablecheck.plans.tables import RECORD_COLUMNS, load
 from tablecheck.plans.validation import DISTRIBUTOR
 from tablecheck.session import run_folder
 from tablecheck.streaming import feeds as S
+from tablecheck.streaming.corrections import overdue_corrections_stream
 
 
 def stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +67,11 @@ def stream_latest_distributor_record(spark: SparkSession, data_dir: str) -> Data
     base = run_folder(spark, "stream-latest-record")
     return S.latest_record_stream(stream_of(spark, data_dir, "distributor_feed"),
                                   f"{base}/master", f"{base}/checkpoint")
+
+
+def stream_overdue_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected landings of archived files that no new landing followed within fourteen days."""
+    rules, registry = _rules(spark, data_dir)
+    base = run_folder(spark, "stream-overdue-corrections")
+    return overdue_corrections_stream(stream_of(spark, data_dir, "landing_archive"), RECORD_COLUMNS, rules, registry,
+                                      f"{base}/out", f"{base}/checkpoint")
