@@ -17,7 +17,7 @@ from tablecheck.operators.verify import failed_ordinals, verify, violations
 from tablecheck.plans import sqltext as S
 from tablecheck.plans.tables import RECORD_COLUMNS, load
 from tablecheck.session import run_folder, stored
-from tablecheck.sources.readers import read_csv
+from tablecheck.sources.quoted import read_quoted_csv
 from tablecheck.sources.writers import write_report_csv, write_summary_tsv
 
 DISTRIBUTOR = "DISTRIBUTOR"
@@ -73,7 +73,7 @@ def validate_csv(spark: SparkSession, path: str, rules: list[Rule], file_name: s
 
     Columns are found by the header and read as text, an empty field as NULL,
     so it counts as missing. `options` are those of `validate_dataset`."""
-    return validate_dataset(read_csv(spark, path, multiline=True), rules, file_name, **options)
+    return validate_dataset(read_quoted_csv(spark, path), rules, file_name, **options)
 
 
 def validate_distributor_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
