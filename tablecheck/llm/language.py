@@ -37,7 +37,7 @@ def ngram_codes(text: str) -> np.ndarray:
     Letters are in lower case, and everything between two words is one space.
     """
     words = _NO_LETTERS.sub(" ", text.lower()).strip()
-    if not words:
+    if not any(map(str.isalpha, words)):  # signs such as ² are left in words, but are no letters
         return np.empty(0, np.int64)
     codes = np.frombuffer(f" {words} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
     pairs = codes[:-1] << 21 | codes[1:]

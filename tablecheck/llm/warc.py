@@ -14,6 +14,7 @@ import hashlib
 import io
 import json
 import re
+import time
 import struct
 import uuid
 import zipfile
@@ -41,12 +42,13 @@ READ_BYTES = 4 << 20
 # ---- records ---------------------------------------------------------------
 
 def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC/1.1 record: a response, or a revisit without payload if `refers_to` is given."""
+    """One WARC/1.1 record, dated now: a response, or a revisit without payload if `refers_to` is given."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     target = re.sub(r"[\r\n]", "", url or "")
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
              f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Target-URI: {target}",
+             f"WARC-Date: {time.strftime('%Y-%m-%dT%H:%M:%SZ', time.gmtime())}",
              f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response"]
     if refers_to is not None:
         lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",

@@ -46,6 +46,12 @@ def test_shards_are_contiguous_gapless_and_balanced(spark):
 
 # ---- web archives ----
 
+def test_records_carry_the_headers_that_the_format_requires():
+    head = warc.warc_record(1, "u", b"x", "d", None).split(b"\r\n\r\n")[0].decode()
+    names = {line.split(":")[0] for line in head.split("\r\n")[1:]}
+    assert {"WARC-Record-ID", "WARC-Date", "WARC-Type", "Content-Length"} <= names
+
+
 def test_archives_give_back_every_page(spark):
     long = "<p>é</p>" * 200
     pages = spark.createDataFrame([(1, "u1", long, 0), (5, "u5", long, 0), (3, "u\r\n3", long, 0), (5, "u5", long, 0),
@@ -125,9 +131,9 @@ def test_languages_are_told_apart(spark):
     rows = [(i, " ".join(rng.choices(samples[lang].split(), k=30)), lang) for i, lang in enumerate([*samples] * 20)]
     labelled = spark.createDataFrame([*rows, (99, None, "xx"), (98, "kalo", None)], "doc_id long, text string, lang string")
     profiles = language.learn_profiles(labelled)
-    texts = ["TIRIS kalo, menu!", "blint 12 zorg", "çaux éuè", None, "", "12 !?"]
+    texts = ["TIRIS kalo, menu!", "blint 12 zorg", "çaux éuè", None, "", "12 !?", "½ ² ¾"]
     got = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language.identify_languages(table(spark, texts), profiles).collect()}
-    assert [got[i][0] for i in range(6)] == ["xx", "yy", "zz", "und", "und", "und"]
+    assert [got[i][0] for i in range(7)] == ["xx", "yy", "zz", "und", "und", "und", "und"]
     assert all(0 <= score <= 1 for _, score in got.values())
     nothing = language.learn_profiles(labelled.limit(0))
     assert {r["lang_pred"] for r in language.identify_languages(table(spark, texts), nothing).collect()} == {"und"}
