@@ -14,8 +14,8 @@ import hashlib
 import io
 import json
 import re
-import time
 import struct
+import time
 import uuid
 import zipfile
 from collections.abc import Iterator
