@@ -1,102 +1,102 @@
 """Training documents that contain benchmark items, found by spaced seeds.
 
-A seed is a fixed mask over eight neighbouring words that looks at five of them and
-ignores the rest, so a changed word leaves most seeds around it intact. Items of fewer
-than eight words have seeds of their own length, one for each choice of words that
-suffices for a leak. Seeds of
-benchmark items and documents are joined by hash. Around every hit the item is laid
-over the document and the equal words are counted.
+A seed is a fixed mask over neighbouring words that looks at some of them and ignores
+the rest, so a changed word leaves other seeds around it intact. Seeds of benchmark
+items and documents are joined by hash. Every hit says where the item would lie in the
+document; there it is laid over the document and the equal words are counted.
+
+The masks depend on the length of the item. Of items that differ from the text in as many
+randomly chosen words as a leak may, they find more than 95 in 100; short items have a seed
+for each choice of words that suffices for a leak, so all are found.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Which of eight neighbouring words each seed looks at.
-MASKS = ("11010011", "10111001")
-SPAN = len(MASKS[0])
+from tablecheck.llm.storage import written
+
+#: Which neighbouring words a seed looks at, by the least number of words of the items it is for.
+MASKS = {8: ("111", "1101", "1011"), 12: ("11101", "100111", "1010011", "11000101")}
 
 #: Share of an item's words that must stand in their places for a leak.
 MIN_OVERLAP = 0.6
 
-#: Benchmark text that one join may broadcast; larger benchmarks are joined in blocks.
-BLOCK_BYTES = 4 << 20
+#: Seeds of benchmark items (some 60 bytes each) that are broadcast; more are joined by a shuffle.
+BROADCAST_SEEDS = 1 << 20
 
 
 def _words(text: str) -> Column:
-    """Words between ASCII white space, in lower case."""
-    return F.split(F.trim(F.translate(F.lower(text), "\t\n\x0b\f\r", "     ")), " +")
+    """Hashes of the words between ASCII white space, in lower case."""
+    words = F.split(F.trim(F.translate(F.lower(text), "\t\n\x0b\f\r", "     ")), " +")
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _least(length: int) -> int:
-    """Words that must be there for a seed of this length: all of a long one, or enough of a short item."""
-    return length if length == SPAN else next(n for n in range(length + 1) if n / length >= MIN_OVERLAP)
+    """Words of a short item that suffice for a leak."""
+    return next(n for n in range(length + 1) if n / length >= MIN_OVERLAP)
+
 
+def _masks(kind: int) -> tuple[str, ...]:
+    """The masks for items of a kind: their length if short, else a key of `MASKS`."""
+    return MASKS.get(kind) or tuple("".join("01"[k in chosen] for k in range(kind))
+                                    for chosen in itertools.combinations(range(kind), _least(kind)))
 
-def _masks(length: int) -> tuple[str, ...]:
-    if length == SPAN:
-        return MASKS
-    return tuple("".join("01"[k in chosen] for k in range(length))
-                 for chosen in itertools.combinations(range(length), _least(length)))
 
+def _by_kind(kinds: list[int], value: Callable[[int], Column]) -> Column:
+    """`value` of the row's kind."""
+    return functools.reduce(lambda cases, kind: cases.when(F.col("kind") == kind, value(kind)), kinds, F)
 
-def _by_length(lengths: list[int], value: Callable[[int], Column]) -> Column:
-    """`value` of the row's seed length."""
-    return functools.reduce(lambda cases, n: cases.when(F.col("length") == n, value(n)), lengths, F)
 
+def _seeds(texts: DataFrame, kinds: list[int], *keys: str) -> DataFrame:
+    """keys, at and seed: every mask of the row's kind at every place of its `words`.
 
-def _seeds(words: str, at: str, lengths: list[int]) -> Column:
-    """The hash of every mask of the row's length laid on `words` from index `at`."""
-    return F.explode(_by_length(lengths, lambda n: F.array(*[
-        F.xxhash64(F.lit(n), F.lit(m), *[F.expr(f"get({words}, {at} + {k})") for k in range(n) if mask[k] == "1"])
-        for m, mask in enumerate(_masks(n))])))
+    A short item may begin before a text or end after it."""
+    def starts(kind: int) -> Column:
+        before = 0 if kind in MASKS else kind - _least(kind)
+        return F.expr(f"if(size(words) > 0, sequence({-before}, size(words) - 1), array())")
 
+    def seed(kind: int, number: int, mask: str) -> Column:
+        seen = [F.expr(f"get(words, at + {k})") for k, bit in enumerate(mask) if bit == "1"]
+        return F.when(seen[0].isNotNull() & seen[-1].isNotNull(), F.xxhash64(F.lit(kind), F.lit(number), *seen))
 
-def _starts(words: str, lengths: list[int]) -> Column:
-    """All places for a seed of the row's length; a short item may begin before the text or end after it."""
-    return F.explode(_by_length(lengths, lambda n: F.expr(
-        f"if(size({words}) >= {_least(n)}, sequence({_least(n) - n}, size({words}) - {_least(n)}), array())")))
+    return (texts.select(*keys, "kind", "words", F.explode(_by_kind(kinds, starts)).alias("at"))
+            .select(*keys, "at", F.explode(_by_kind(kinds, lambda kind: F.array(*[
+                seed(kind, number, mask) for number, mask in enumerate(_masks(kind))]))).alias("seed"))
+            .filter("seed is not null"))
 
 
 def _leaks_by_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The best place of each item in each document: doc_id, text_key, item_id and best (overlap, back)."""
+    size = F.size("words")
+    kind = functools.reduce(lambda cases, least: cases.when(size >= least, least), sorted(MASKS, reverse=True), F)
     items = (benchmark.filter(r"text rlike '[^ \\t\\n\\x0B\\f\\r]'").groupBy("text").agg(F.min("item_id").alias("item_id"))
-             .select("item_id", "text", _words("text").alias("item")))
-    size = F.size("item")
-    # A short item has up to 21 seeds.
-    held, short = items.agg(F.coalesce(F.sum(F.octet_length("text") * F.greatest(size, F.lit(11))), F.lit(0)),
-                            F.collect_set(F.when(size < SPAN, size))).first()
-    lengths = [SPAN, *sorted(short)]
-    blocks = max(1, math.ceil(held * len(MASKS) / BLOCK_BYTES))
-    placed = docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"),
-                                                    _words("text").alias("words"))
-    seeds = (placed.withColumn("length", F.explode(F.array(*map(F.lit, lengths))))
-             .select("doc_id", "text_key", "words", "length", _starts("words", lengths).alias("at"))
-             .select("doc_id", "text_key", "words", "at", _seeds("words", "at", lengths).alias("seed")))
-    item_seeds = (items.withColumn("length", F.least(size, F.lit(SPAN)))
-                  .select("item_id", "item", "length", F.explode(F.expr("sequence(0, size(item) - length)")).alias("item_at"))
-                  .select("item_id", "item", "item_at", _seeds("item", "item_at", lengths).alias("seed")))
-
-    def hits(block: int) -> DataFrame:
-        """The words under the item, for every place that a seed gives it; a place may begin before the text."""
-        one = item_seeds.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
-        return (seeds.join(F.broadcast(one), "seed")  # about BLOCK_BYTES
-                .select("doc_id", "text_key", "item_id", (F.col("at") - F.col("item_at")).alias("start"), "item",
-                        F.expr("slice(words, greatest(at - item_at, 0) + 1, size(item) - greatest(item_at - at, 0))")
-                        .alias("under")))
-
-    places = (functools.reduce(DataFrame.unionByName, map(hits, range(blocks)))
-              .groupBy("doc_id", "text_key", "item_id", "start")
-              .agg(F.first("item").alias("item"), F.first("under").alias("under")))
-    equal = F.expr("""size(filter(sequence(0, size(under) - 1), k -> under[k] = item[k + greatest(-start, 0)]))""")
+             .select("item_id", F.xxhash64("text").alias("item_key"), _words("text").alias("words"))
+             .withColumn("kind", kind.otherwise(size)))
+    kinds = sorted(row["kind"] for row in items.select("kind").distinct().collect()) or [min(MASKS)]
+    item_seeds = written(_seeds(items, kinds, "item_key").withColumnRenamed("at", "item_at"), "benchmark-seeds")
+    few = item_seeds.count() <= BROADCAST_SEEDS
+
+    texts = docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    doc_seeds = _seeds(texts.select("doc_id", "text_key", _words("text").alias("words"),
+                                    F.explode(F.array(*map(F.lit, kinds))).alias("kind")), kinds, "doc_id", "text_key")
+    # Written, so that the planner knows its size and broadcasts it only if it is small.
+    places = written(doc_seeds.join(item_seeds.hint("broadcast" if few else "merge"), "seed")
+                     .groupBy(F.col("doc_id").alias("in_id"), F.col("text_key").alias("in_text"), "item_key")
+                     .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("starts")), "possible-leaks")
+
+    equal = F.expr("""size(filter(zip_with(slice(words, greatest(start, 0) + 1, size(item)),
+                                           slice(item, greatest(-start, 0) + 1, size(item)), (a, b) -> a = b), x -> x))""")
     best = F.max(F.struct("overlap", (-F.col("start")).alias("back"))).alias("best")
-    return (places.filter("size(under) > 0").withColumn("overlap", equal / F.size("item"))
+    return (texts.join(places, F.col("doc_id").eqNullSafe(F.col("in_id")) & (F.col("text_key") == F.col("in_text")))
+            .join(items.select("item_key", "item_id", F.col("words").alias("item")), "item_key")
+            .select("doc_id", "text_key", "item_id", "item", _words("text").alias("words"), F.explode("starts").alias("start"))
+            .withColumn("overlap", equal / F.size("item"))
             .filter(F.col("overlap") >= MIN_OVERLAP).groupBy("doc_id", "text_key", "item_id").agg(best))
 
 

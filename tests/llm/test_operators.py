@@ -307,6 +307,51 @@ def test_short_items_are_found_within_long_texts(spark):
         (0, 1, 40, 1.0), (1, 1, 40, 0.6), (2, 1, -2, 0.6), (4, 2, 40, 1.0), (6, 1, 40, 0.6)}
 
 
+@pytest.mark.parametrize("length", [8, 10, 12, 15, 25])
+def test_items_are_found_with_as_few_equal_words_as_a_leak_needs(spark, length):
+    rng = random.Random(length)
+    items = [[f"i{i}w{k}" for k in range(length)] for i in range(300)]
+    texts = []
+    for i, item in enumerate(items):
+        changed = set(rng.sample(range(length), length * 4 // 10))
+        texts.append(" ".join(made_up_words(i, 20) + ["other" if k in changed else w for k, w in enumerate(item)]
+                              + made_up_words(-i, 20)))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = decontamination.find_leaks(table(spark, texts), benchmark).collect()
+    assert all((r["doc_id"], r["start"]) == (r["item_id"], 20) for r in got)
+    assert len(got) >= 0.9 * len(items)
+
+
+def test_leaks_equal_brute_force(spark, monkeypatch):
+    rng = random.Random(5)
+    items = [made_up_words(i, rng.randrange(1, 12), 6) for i in range(12)]
+    texts = [made_up_words(100 + i, rng.randrange(0, 30), 6) for i in range(60)]
+
+    def overlap(item, text):
+        return max((sum(0 <= s + k < len(text) and text[s + k] == w for k, w in enumerate(item)) / len(item)
+                    for s in range(-len(item), len(text) + 1)), default=0)
+
+    first = {" ".join(item): i for i, item in reversed(list(enumerate(items)))}
+    wanted = {(d, i): overlap(items[i], text) for d, text in enumerate(texts) for i in first.values()}
+    wanted = {pair: share for pair, share in wanted.items() if share >= decontamination.MIN_OVERLAP}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    for broadcast_seeds in (decontamination.BROADCAST_SEEDS, 0):
+        monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", broadcast_seeds)
+        got = {(r["doc_id"], r["item_id"]): r["overlap"]
+               for r in decontamination.find_leaks(table(spark, map(" ".join, texts)), benchmark).collect()}
+        assert got.items() <= wanted.items()
+        short = {pair for pair in wanted if len(items[pair[1]]) < min(decontamination.MASKS)}
+        assert short <= got.keys() and len(got) >= 0.9 * len(wanted)
+
+
+def test_very_long_items_fit_in_memory(spark):
+    item = [f"w{i}" for i in range(50_000)]
+    texts = [" ".join(["before", *item[:40_000]]), " ".join(item[:20_000])]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = decontamination.find_leaks(table(spark, texts), benchmark).collect()
+    assert [tuple(r) for r in got] == [(0, 1, 1, 0.8)]
+
+
 def test_clean_texts_stay_beside_leaks_of_the_same_id(spark):
     item, clean = " ".join(made_up_words("item", 30)), " ".join(made_up_words("clean", 30))
     docs = spark.createDataFrame([(1, item), (1, clean), (None, item), (None, clean), (None, None), (2, clean), (2, clean)],
