@@ -30,6 +30,9 @@ MIN_OVERLAP = 0.6
 #: Seeds of benchmark items (some 60 bytes each) that are broadcast; more are joined by a shuffle.
 BROADCAST_SEEDS = 1 << 20
 
+#: Places to verify that are broadcast to the documents; more are joined by a shuffle.
+BROADCAST_PLACES = 1 << 20
+
 
 def _words(text: str) -> Column:
     """Hashes of the words between ASCII white space, in lower case."""
@@ -80,15 +83,16 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .withColumn("kind", kind.otherwise(size)))
     kinds = sorted(row["kind"] for row in items.select("kind").distinct().collect()) or [min(MASKS)]
     item_seeds = written(_seeds(items, kinds, "item_key").withColumnRenamed("at", "item_at"), "benchmark-seeds")
-    few = item_seeds.count() <= BROADCAST_SEEDS
+    seeds_join = "broadcast" if item_seeds.count() <= BROADCAST_SEEDS else "merge"
 
     texts = docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     doc_seeds = _seeds(texts.select("doc_id", "text_key", _words("text").alias("words"),
                                     F.explode(F.array(*map(F.lit, kinds))).alias("kind")), kinds, "doc_id", "text_key")
-    # Written, so that the planner knows its size and broadcasts it only if it is small.
-    places = written(doc_seeds.join(item_seeds.hint("broadcast" if few else "merge"), "seed")
+    places = written(doc_seeds.join(item_seeds.hint(seeds_join), "seed")
                      .groupBy(F.col("doc_id").alias("in_id"), F.col("text_key").alias("in_text"), "item_key")
                      .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("starts")), "possible-leaks")
+    held = places.agg(F.coalesce(F.sum(F.size("starts")), F.lit(0))).first()[0]
+    places = places.hint("broadcast" if held <= BROADCAST_PLACES else "merge")
 
     equal = F.expr("""size(filter(zip_with(slice(words, greatest(start, 0) + 1, size(item)),
                                            slice(item, greatest(-start, 0) + 1, size(item)), (a, b) -> a = b), x -> x))""")

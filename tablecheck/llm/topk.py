@@ -4,12 +4,16 @@ Each tree splits at medians and keeps the tight bounding box of every node. A
 query walks the tree best box first and stops when the best remaining box cannot
 reach its kth score. That kth score travels: every query first searches one home
 shard, and its kth score there bounds the walk through all other shards.
+
+Trees compute in doubles. Vectors with components too large for exact sums are kept out of
+them: doubles only narrow down which of these can be among the best, whole numbers decide.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+import operator
 
 import numpy as np
 import pandas as pd
@@ -26,8 +30,11 @@ BLOCK_QUERIES = 4096
 
 LEAF_ROWS = 128
 
-#: Largest magnitude of a component, so that sums of products stay exact.
-MAX_COMPONENT = 1 << 24
+#: Whole numbers up to here are exact as doubles.
+EXACT = 1 << 53
+
+#: Range of a score.
+LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 #: Stands for a missing id within tasks; it sorts after all others.
 NO_ID = np.iinfo(np.int64).max
@@ -93,36 +100,60 @@ class KdTree:
         return best
 
 
-def _matrix(vectors: pd.Series) -> np.ndarray:
-    """Whole numbers held as doubles: exact for `MAX_COMPONENT` and sums below 2**53."""
-    return np.stack(vectors.to_numpy()).astype(np.float64)
+def _search_large(points: np.ndarray, query: np.ndarray, ids: np.ndarray, k: int, floor: float) -> list[tuple[int, int]]:
+    """The best k of (score, -id) and none below `floor`, for components of any size."""
+    inexact, asked = points.astype(np.float64), query.astype(np.float64)
+    scores = inexact @ asked
+    error = (np.abs(inexact) @ np.abs(asked)) * (len(query) + 4) * 2.0 ** -52
+    if len(scores) > k:
+        floor = max(floor, np.partition(scores - error, -k)[-k])
+    floor = min(floor, float(HIGHEST)) * (1 - np.sign(floor) * 2.0 ** -50) if np.isfinite(floor) else floor
+    numbers = query.tolist()
+    # All scores below the range are equal, so none of them can be ruled out by its size.
+    possible = np.flatnonzero(scores + error >= floor) if floor > LOWEST else range(len(scores))
+    found = [(max(LOWEST, min(HIGHEST, sum(map(operator.mul, points[i].tolist(), numbers)))), -int(ids[i])) for i in possible]
+    return heapq.nlargest(k, found)
 
 
 def _search_shard(points: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     found: list[tuple[int, int, int]] = []
     if len(points) and len(queries):
-        tree = KdTree(_matrix(points["vector"]))
-        ids, rows = points["vec_id"].to_numpy()[tree.order], points["row"].to_numpy()[tree.order]
-        for start in range(0, len(queries), 256):
-            block = queries.iloc[start:start + 256]
-            vectors = _matrix(block["vector"])
-            for query, bound, row, floor in zip(vectors, tree.bounds(vectors), block["row"], block["floor"]):
-                found += [(row, -vec_id, int(score))
-                          for score, vec_id in tree.search(query, bound, ids, rows, row, k, floor)]
+        vectors, asked = np.stack(points["vector"].to_numpy()), np.stack(queries["vector"].to_numpy())
+        most = math.isqrt(EXACT // vectors.shape[1])
+        large, asks_large = (((x > most) | (x < -most)).any(axis=1) for x in (vectors, asked))
+        ids, rows = points["vec_id"].to_numpy(), points["row"].to_numpy()
+        if not large.all():
+            found += _search_tree(vectors[~large], ids[~large], rows[~large], asked[~asks_large], queries[~asks_large], k)
+        for query, row, floor, all_points in zip(asked, queries["row"], queries["floor"], asks_large):
+            if all_points or large.any():
+                these = (large | all_points) & (rows != row)
+                found += [(row, -vec_id, score) for score, vec_id in _search_large(vectors[these], query, ids[these], k, floor)]
     return pd.DataFrame(found, columns=["row", "vec_id", "score"]).astype("int64")
 
 
+def _search_tree(points: np.ndarray, ids: np.ndarray, rows: np.ndarray, asked: np.ndarray, queries: pd.DataFrame,
+                 k: int) -> list[tuple[int, int, int]]:
+    found: list[tuple[int, int, int]] = []
+    tree = KdTree(points.astype(np.float64))
+    ids, rows = ids[tree.order], rows[tree.order]
+    for start in range(0, len(queries), 256):
+        block, vectors = queries.iloc[start:start + 256], asked[start:start + 256].astype(np.float64)
+        for query, bound, row, floor in zip(vectors, tree.bounds(vectors), block["row"], block["floor"]):
+            found += [(row, -vec_id, int(score))
+                      for score, vec_id in tree.search(query, bound, ids, rows, row, k, floor)]
+    return found
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """query_id, rank, vec_id, score: the k largest inner products of each query row.
 
     `vectors` has vec_id and vector (array<long>). Every row but the query's own is
     a candidate; ties go to the smaller id, missing ids last. Vectors are compared
-    with those of their own length. Missing vectors, missing components and
-    components beyond `MAX_COMPONENT` take no part. Repeated rows are candidates, and
-    queries, of their own; a query with fewer than k candidates returns them all.
+    with those of their own length. Missing vectors and those with missing components
+    take no part. Scores beyond the range of a long count as its limit. Repeated rows are
+    candidates, and queries, of their own; a query with fewer than k candidates returns them all.
     """
-    usable = vectors.filter(f"vector is not null and size(vector) > 0 and "
-                            f"forall(vector, x -> x is not null and abs(x) <= {MAX_COMPONENT})")
+    usable = vectors.filter("vector is not null and size(vector) > 0 and forall(vector, x -> x is not null)")
     rows = written(usable.select(F.coalesce("vec_id", F.lit(int(NO_ID))).alias("vec_id"), "vector",
                                  F.coalesce(is_query, F.lit(False)).alias("is_query"),
                                  F.size("vector").alias("length"),

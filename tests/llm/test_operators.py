@@ -125,6 +125,23 @@ def test_top_k_is_exact_with_ties_and_odd_vectors(spark, monkeypatch):
 
 # ---- languages ----
 
+def test_top_k_scores_large_components_exactly(spark, monkeypatch):
+    monkeypatch.setattr(topk, "SHARD_ROWS", 60)
+    rng = random.Random(3)
+    most, least = (1 << 63) - 1, -(1 << 63)
+    vectors = [[rng.randrange(-top, top) for _ in range(5)] for i in range(300)
+               for top in [(1 << 8, 1 << 26, 1 << 30, 1 << 31, 1 << 61)[i % 5]]]
+    vectors += [[(1 << 28) + 1, (1 << 28) - i, 1, 0, 0] for i in range(4)] + [[most] * 5, [least] * 5, [0] * 5]
+    got = topk.top_k(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, vector array<long>"),
+                     F.col("vec_id") % 7 == 0, 4).collect()
+    wanted = set()
+    for q in range(0, len(vectors), 7):
+        scores = sorted((-max(least, min(most, sum(a * b for a, b in zip(vectors[q], v)))), i)
+                        for i, v in enumerate(vectors) if i != q)
+        wanted |= {(q, rank + 1, i, -score) for rank, (score, i) in enumerate(scores[:4])}
+    assert {tuple(r) for r in got} == wanted
+
+
 def test_languages_are_told_apart(spark):
     samples = {"xx": "kalo menu tiris ", "yy": "wesh zorg blint ", "zz": "ouai éuè çaux "}  # made-up languages
     rng = random.Random(1)
@@ -335,8 +352,9 @@ def test_leaks_equal_brute_force(spark, monkeypatch):
     wanted = {(d, i): overlap(items[i], text) for d, text in enumerate(texts) for i in first.values()}
     wanted = {pair: share for pair, share in wanted.items() if share >= decontamination.MIN_OVERLAP}
     benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
-    for broadcast_seeds in (decontamination.BROADCAST_SEEDS, 0):
-        monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", broadcast_seeds)
+    for most in (decontamination.BROADCAST_SEEDS, 0):
+        monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", most)
+        monkeypatch.setattr(decontamination, "BROADCAST_PLACES", most)
         got = {(r["doc_id"], r["item_id"]): r["overlap"]
                for r in decontamination.find_leaks(table(spark, map(" ".join, texts)), benchmark).collect()}
         assert got.items() <= wanted.items()
