@@ -233,13 +233,14 @@ def brute_force_classes(texts):
     def words(t):
         return (t or "").lower().split()
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if (w := words(t)) else set() for t in texts]
-    group = list(range(len(texts)))
+    group, links = list(range(len(texts))), Counter()
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and 100 * len(a & b) >= 80 * len(a | b) and group[i] != group[j]:
+            if a and 100 * len(a & b) >= 80 * len(a | b):
+                links.update([i, j])
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+    return {i: (len(s), g, links[i]) for i, (s, g) in enumerate(zip(sets, group))}
 
 
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
@@ -253,12 +254,13 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
             for _ in range(rng.randrange(1 + len(base) // 25)):
                 copy[rng.randrange(len(copy))] = "edit"
             texts.append(" ".join(copy + (passage if rng.random() < 0.3 else [])))
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard.near_duplicates(table(spark, texts)).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"])
+           for r in jaccard.near_duplicates(table(spark, texts)).collect()}
     want = brute_force_classes(texts)
     assert got == want
     kept = jaccard.without_near_duplicates(table(spark, texts))
     assert kept.columns == ["doc_id", "text", "size", "score"]
-    assert {r["doc_id"] for r in kept.collect()} == {g for _, g in want.values()}
+    assert {r["doc_id"] for r in kept.collect()} == {g for _, g, _ in want.values()}
     assert jaccard.near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
