@@ -66,9 +66,24 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _softmax(x: np.ndarray, at: np.ndarray, errors: bool) -> np.ndarray:
+    """ln p at one place of each row. With `errors`, `x` turns into p, less 1 at that place."""
+    rows = np.arange(len(x))
+    x -= x.max(axis=1, keepdims=True)
+    found = x[rows, at]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], x.dtype)
+    if errors:
+        x /= total[:, None]
+        x[rows, at] -= 1
+    return found - np.log(total)
+
+
+def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the row of `table` whose number is given."""
+    order = np.argsort(at, kind="stable")
+    numbers, starts = np.unique(at[order], return_index=True)
+    table[numbers] += np.add.reduceat(rows[order], starts)
 
 
 class GatedNetwork:
@@ -110,30 +125,31 @@ class GatedNetwork:
         """ln p of each target, and with `grads` the gradient by state; weights' gradients are added to it."""
         w, of_class = self.w, np.minimum(targets // CLASS_WORDS, len(self.w["word"]))
         of_class[targets == self.n] = len(w["word"])
-        rows = np.arange(len(targets))
-        logp = _log_softmax(states @ w["class"] + w["class_bias"])
-        found, back = logp[rows, of_class], None
+        back, scores = None, states @ w["class"] + w["class_bias"]
+        found = _softmax(scores, of_class, grads is not None)
         if grads is not None:
-            error = np.exp(logp)
-            error[rows, of_class] -= 1
-            back = error @ w["class"].T
-            grads["class"] += states.T @ error
-            grads["class_bias"] += error.sum(axis=0)
+            back = scores @ w["class"].T
+            grads["class"] += states.T @ scores
+            grads["class_bias"] += scores.sum(axis=0)
+
+        # One product for each class of words; all else works on the words of all classes at once.
         order = np.argsort(of_class.astype(np.int16), kind="stable")
-        borders = np.searchsorted(of_class[order], np.arange(len(w["word"]) + 1))
-        for c, (a, b) in enumerate(zip(borders, borders[1:])):
-            if a == b:
-                continue
-            chosen = order[a:b]
-            at, word = np.arange(b - a), targets[chosen] % CLASS_WORDS
-            logp = _log_softmax(states[chosen] @ w["word"][c] + w["word_bias"][c])
-            found[chosen] += logp[at, word]
-            if grads is not None:
-                error = np.exp(logp)
-                error[at, word] -= 1
-                back[chosen] += error @ w["word"][c].T
-                grads["word"][c] += states[chosen].T @ error
-                grads["word_bias"][c] += error.sum(axis=0)
+        borders = np.searchsorted(of_class[order], np.arange(len(w["word"]) + 1)).tolist()
+        order = order[:borders[-1]]
+        spans = [(c, slice(i, j)) for c, (i, j) in enumerate(itertools.pairwise(borders)) if i < j]
+        if not spans:
+            return found, back
+        inner, scores = states[order], w["word_bias"][of_class[order]]
+        for c, span in spans:
+            scores[span] += inner[span] @ w["word"][c]
+        found[order] += _softmax(scores, targets[order] % CLASS_WORDS, grads is not None)
+        if grads is not None:
+            to_inner = np.empty_like(inner)
+            for c, span in spans:
+                np.matmul(scores[span], w["word"][c].T, out=to_inner[span])
+                grads["word"][c] += inner[span].T @ scores[span]
+            back[order] += to_inner
+            grads["word_bias"][[c for c, _ in spans]] += np.add.reduceat(scores, [span.start for _, span in spans])
         return found, back
 
     def train(self, tokens: np.ndarray, streams: int = STREAMS, epochs: int = EPOCHS) -> None:
@@ -161,7 +177,8 @@ class GatedNetwork:
 
     def _window(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, dict]:
         grads = {k: np.zeros_like(v) for k, v in self.w.items()}
-        x = self.w["embed"][inputs] @ self.w["input"] + self.w["bias"]
+        embedded = self.w["embed"][inputs]
+        x = embedded @ self.w["input"] + self.w["bias"]
         steps = []
         for t in range(len(inputs)):
             before = state * (inputs[t] != 0)[:, None]  # a text starts with an empty state
@@ -172,21 +189,22 @@ class GatedNetwork:
         back = back.reshape(len(inputs), -1, HIDDEN) / targets.size
         for k in ("class", "class_bias", "word", "word_bias"):
             grads[k] /= targets.size
-        to_gates, later = np.empty_like(x), np.zeros_like(state)
+        to_gates, to_state, later = np.empty_like(x), np.empty_like(x), np.zeros_like(state)
         for t in reversed(range(len(inputs))):
             before, _, keep, reset, candidate, recurrent = steps[t]
             d = back[t] + later
-            d_candidate = d * (1 - keep) * (1 - candidate ** 2)
-            d_keep = d * (before - candidate) * keep * (1 - keep)
-            d_reset = d_candidate * recurrent * reset * (1 - reset)
-            to_gates[t] = np.concatenate([d_keep, d_reset, d_candidate], axis=1)
-            to_state = np.concatenate([d_keep, d_reset, d_candidate * reset], axis=1)
-            grads["state"] += before.T @ to_state
-            later = (d * keep + to_state @ self.w["state"].T) * (inputs[t] != 0)[:, None]
+            d_candidate = d * (1 - keep) * (1 - candidate * candidate)
+            to_gates[t, :, :HIDDEN] = d * (before - candidate) * keep * (1 - keep)
+            to_gates[t, :, HIDDEN:2 * HIDDEN] = d_candidate * recurrent * reset * (1 - reset)
+            to_gates[t, :, 2 * HIDDEN:] = d_candidate
+            to_state[t, :, :2 * HIDDEN] = to_gates[t, :, :2 * HIDDEN]
+            to_state[t, :, 2 * HIDDEN:] = d_candidate * reset
+            later = (d * keep + to_state[t] @ self.w["state"].T) * (inputs[t] != 0)[:, None]
         flat = to_gates.reshape(-1, 3 * HIDDEN)
+        grads["state"] += np.concatenate([s[0] for s in steps]).T @ to_state.reshape(-1, 3 * HIDDEN)
         grads["bias"] += flat.sum(axis=0)
-        grads["input"] += self.w["embed"][inputs.ravel()].T @ flat
-        np.add.at(grads["embed"], inputs.ravel(), flat @ self.w["input"].T)
+        grads["input"] += embedded.reshape(-1, HIDDEN).T @ flat
+        _add_rows(grads["embed"], inputs.ravel(), flat @ self.w["input"].T)
         return state, grads
 
     def score(self, texts: list[np.ndarray], side_by_side: int = 512, window: int = 32) -> np.ndarray:
@@ -254,7 +272,7 @@ class Lexicon:
     def ranks(self, text: str | None) -> tuple[np.ndarray, list[bytes]]:
         """Rank of every word of the text and its end, -1 if it is not in the lexicon, and the words that are not."""
         words = [*words_of(text), END]
-        rank = np.array([self.rank.get(w, -1) for w in words], np.int32)
+        rank = np.fromiter(map(self.rank.get, words, itertools.repeat(-1)), np.int32, len(words))
         return rank, [words[i] for i in np.flatnonzero(rank < 0).tolist()]
 
     def ids(self, rank: np.ndarray) -> np.ndarray:
