@@ -143,3 +143,21 @@ def violations_sql(rules, table: str, keep: Sequence[str]) -> str:
         parts.append(f"SELECT {cols}, {o} AS ordinal, {lit(c) if c else 'CAST(NULL AS VARCHAR)'} AS column_name, "
                      f"{value} AS value FROM {table} WHERE {scope}NOT coalesce({p}, false)")
     return " UNION ALL ".join(parts)
+
+
+def rule_changes_sql(current, proposed, table: str, keys: Sequence[str]) -> str:
+    """Per rule: rows newly broken and mended, and groups of `keys` newly failed and passed."""
+    def conditions(predicate, scope):
+        scope = f"coalesce({scope}, false)" if scope else "true"
+        return scope, f"({scope} AND NOT coalesce({predicate}, false))"
+
+    parts = []
+    for (o, _, *old), (_, _, *new) in zip(current, proposed):
+        (old_scope, old_broken), (new_scope, new_broken) = conditions(*old), conditions(*new)
+        parts.append(f"SELECT {o} AS ordinal, count(*) FILTER (WHERE {new_broken} AND NOT {old_broken}) AS broken, "
+                     f"count(*) FILTER (WHERE {old_broken} AND NOT {new_broken}) AS mended, "
+                     f"bool_or({old_scope}) AND NOT bool_or({old_broken}) AS passed, "
+                     f"bool_or({new_scope}) AND NOT bool_or({new_broken}) AS passes "
+                     f"FROM {table} GROUP BY {', '.join(q(k) for k in keys)}")
+    return ("SELECT ordinal, sum(broken)::BIGINT, sum(mended)::BIGINT, count(*) FILTER (WHERE passed AND NOT passes), "
+            f"count(*) FILTER (WHERE passes AND NOT passed) FROM ({' UNION ALL '.join(parts)}) GROUP BY ordinal")

@@ -7,10 +7,13 @@ rules in one aggregation pass (see `tablecheck.operators.verify`).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.operators import report as rpt
+from tablecheck.operators.changes import rule_changes
 from tablecheck.operators.levels import count_levels, failure_hotspots
 from tablecheck.operators.rules import Rule, load_rule_set
 from tablecheck.operators.verify import failed_ordinals, verify, violations
@@ -170,6 +173,21 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_deliveries_of(feed, rules, registry)
 
 
+#: Changes of DISTRIBUTOR rules under discussion, by ordinal: two more states are
+#: served, ages end at 75, and whoever is under 18 has no salary.
+PROPOSED_CHANGES = {2: {"args": ("PARIS", "INDIA", "OKLAHOMA", "TEXAS", "LYON")},
+                    10: {"args": ("0", "75")},
+                    16: {"filter_sql": "AGE < 18"}}
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str,
+                       changes: dict[int, dict] = PROPOSED_CHANGES) -> DataFrame:
+    """What each DISTRIBUTOR rule would alter on all past deliveries if `changes` were made to the rules in force."""
+    feed, rules, registry = distributor_inputs(spark, data_dir)
+    proposed = [replace(r, **changes.get(r.ordinal, {})) for r in rules]
+    return rule_changes(feed, rules, proposed, deliveries=["src_file", "landed_at"], registry=registry)
+
+
 def row_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feed row and DISTRIBUTOR rule it breaks."""
     feed, rules, registry = distributor_inputs(spark, data_dir)
@@ -281,3 +299,9 @@ RULE_CATALOG_SQL = (
     f"JOIN check_rules r ON r.dataset = 'RATE_TABLE' AND r.ordinal = c.ordinal")
 ROW_VIOLATIONS_SQL = S.violations_sql(S.distributor_rules(), "distributor_feed",
                                       ["src_file", "line_no", "landed_at"])
+
+_PROPOSED = {2: ("(\"STATE\" IS NULL OR \"STATE\" IN ('PARIS', 'INDIA', 'OKLAHOMA', 'TEXAS', 'LYON'))", None),
+             10: (f"({S.num('AGE')} BETWEEN 0 AND 75)", None),
+             16: (f"({S.num('SALARY')} = 0)", f"({S.num('AGE')} < 18)")}
+RULE_CHANGES_SQL = S.rule_changes_sql(S.distributor_rules(), [(o, c, *_PROPOSED.get(o, rule)) for o, c, *rule in S.distributor_rules()],
+                                      "distributor_feed", ["src_file", "landed_at"])
