@@ -4,6 +4,7 @@ import hashlib
 import random
 from itertools import product
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tablecheck.llm import conversations, manifest, toxicity
@@ -46,6 +47,28 @@ def test_toxicity_without_labels_or_documents(spark):
     assert toxicity.score_toxicity(docs.limit(0), model, "doc_id").count() == 0
 
 
+def test_toxicity_learns_from_long_texts_and_in_many_parts(spark, monkeypatch):
+    # Made-up texts; the ones with insults are all long.
+    rows = [(i, text + (" w301" * 12_000 if toxic else ""), lang, toxic, x)
+            for i, text, lang, toxic, x in made_up_documents(45, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int, score string")
+    model, _ = toxicity.learn_toxicity(docs, docs.select("doc_id", "toxic"))
+    assert len({r[0] for r in toxicity.score_toxicity(docs, model).collect()}) > 1
+
+    monkeypatch.setattr(toxicity, "PART_TEXTS", 250)
+    docs = spark.createDataFrame(made_up_documents(1500, 1), docs.schema)
+    model, _ = toxicity.learn_toxicity(docs, docs.select("doc_id", "toxic"))
+    unseen = spark.createDataFrame(made_up_documents(300, 2), docs.schema).drop("score")
+    rows = toxicity.score_toxicity(unseen, model, "toxic").collect()
+    assert sum((r["score"] >= 0.3) == bool(r["toxic"]) for r in rows) >= 0.95 * len(rows)
+
+
+def test_calibration_of_few_confident_errors_stays_moderate():
+    model = toxicity.TextNetwork()
+    margins = model.calibrate(np.array([-40.0, -30.0, 20.0]), np.array([100.0, 0, 1]), np.array([0, 3.0, 4]))
+    assert np.abs(margins).max() < 20 and (np.diff(margins) > 0).all()
+
+
 # ---- conversations ----
 
 def all_repairs(symbols, most_inserted):
