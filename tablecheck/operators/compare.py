@@ -55,6 +55,9 @@ def is_column_equal(a: DataFrame, b: DataFrame, keys: Sequence[str], column: str
 # Rows of one key beyond which its cells are spread over the cluster.
 HEAVY_KEY_ROWS = 100_000
 
+# Rows that one task unpivots, about; each becomes a cell for every value column.
+TASK_ROWS = 50_000
+
 
 def compared_cells(a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str],
                    read: Callable[[str], Column] = F.col, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
@@ -64,7 +67,8 @@ def compared_cells(a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequ
     Whole rows are sent to the task of their key and unpivoted there, so each
     crosses the network once, not once per value column. Keys with more than
     `heavy_rows` rows, counted first, would make one task too large; their rows
-    are unpivoted before the shuffle, which spreads them by column and value."""
+    are unpivoted before the shuffle, which spreads them by column and value.
+    The number of tasks grows with the rows, so the memory of one does not."""
     rows = _tagged(a, b, [*keys, *values])
     cell = F.inline(F.array(*[F.struct(F.lit(v).alias("column_name"), read(v).alias("value"))
                               for v in values]))
@@ -73,12 +77,14 @@ def compared_cells(a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequ
         return df.select(*keys, SIDE, cell).groupBy(*keys, "column_name", "value").agg(
             (F.min(SIDE) == 0).alias("in_a"), (F.max(SIDE) == 1).alias("in_b"))
 
-    heavy = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > heavy_rows)
-             .select(*[F.col(f"`{k}`").alias(f"__{k}") for k in keys]))
-    if heavy.isEmpty():
-        return cells(rows.repartition(*keys))
+    per_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    heavy = per_key.where(F.col("__n") > heavy_rows).select(*[F.col(f"`{k}`").alias(f"__{k}") for k in keys])
+    total, n_heavy = per_key.agg(F.coalesce(F.sum("__n"), F.lit(0)), F.count_if(F.col("__n") > heavy_rows)).first()
+    tasks = max(a.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_ROWS))
+    if not n_heavy:
+        return cells(rows.repartition(tasks, *keys))
     same = functools.reduce(operator.and_, [F.col(f"`{k}`").eqNullSafe(F.col(f"`__{k}`")) for k in keys])
-    return cells(rows.join(heavy, same, "left_anti").repartition(*keys)).unionByName(
+    return cells(rows.join(heavy, same, "left_anti").repartition(tasks, *keys)).unionByName(
         cells(rows.join(heavy, same, "left_semi")))
 
 

@@ -1,5 +1,6 @@
 """Table comparison operators against brute-force versions on small rows."""
 
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -78,3 +79,11 @@ def test_heavy_keys_give_the_same_cells(spark):
     usual, split = ({tuple(r) for r in C.compared_cells(a, b, ["k1", "k2"], ["v"], heavy_rows=n).collect()}
                     for n in (1000, 20))
     assert usual == split and ("hot", None, "v", "6", True, False) in split
+
+
+def test_cells_are_compared_by_more_tasks_when_there_are_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(C, "TASK_ROWS", 16)
+    rows = spark.range(1000).selectExpr("id AS k", "'1' AS v")
+    cells = C.compared_cells(rows, rows, ["k"], ["v"])
+    assert re.search(r"hashpartitioning\(k#\d+L?, 125\)", cells._jdf.queryExecution().toString())
+    assert cells.where("in_a AND in_b").count() == 1000
