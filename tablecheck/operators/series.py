@@ -48,14 +48,14 @@ def with_current(rows: DataFrame, key: str, landed: str, order: Sequence[str], v
     Of records that landed together the greatest by `order` counts. Rows without a key
     are left out; rows of one landing time don't see each other.
 
-    Only one record for each key and landing time is sorted, and first within periods of
-    30 days, so a key with a large share of the rows is spread over tasks."""
-    known = rows.where(F.col(key).isNotNull())
-    period = F.floor(F.unix_micros(landed) / PERIOD_MICROS).alias("__period")
-    landings = known.groupBy(key, landed).agg(F.max(F.struct(landed, *order, *values)).alias("__record")).withColumn("__period", period)
-    periods = landings.groupBy(key, "__period").agg(F.max("__record").alias("__last"))
+    Whole rows move once, to the task of their key and a period of 30 days, so a key with a
+    large share of the rows is spread over tasks. What was current when a period began comes
+    from one record for each key and period."""
+    known = (rows.where(F.col(key).isNotNull() & F.col(landed).isNotNull())
+             .withColumn("__period", F.floor(F.unix_micros(landed) / PERIOD_MICROS)))
+    record = F.struct(landed, *order, *values)
+    periods = known.groupBy(key, "__period").agg(F.max(record).alias("__last"))
     before = periods.select(key, "__period", F.lag("__last").over(Window.partitionBy(key).orderBy("__period")).alias("__before"))
-    within = Window.partitionBy(key, "__period").orderBy(landed)
-    current = (landings.withColumn("__earlier", F.lag("__record").over(within)).join(before, [key, "__period"])
-               .select(key, landed, F.coalesce("__earlier", "__before").alias("current")))
-    return known.join(current, [key, landed])
+    earlier = Window.partitionBy(key, "__period").orderBy(F.unix_micros(landed)).rangeBetween(Window.unboundedPreceding, -1)
+    return (known.withColumn("__earlier", F.max(record).over(earlier)).join(before, [key, "__period"])
+            .withColumn("current", F.coalesce("__earlier", "__before")).drop("__period", "__earlier", "__before"))

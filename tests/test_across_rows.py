@@ -142,3 +142,14 @@ def test_sql_rules_read_named_columns_as_numbers(spark, sf001, sql):
     result = verify(feed, R.numbered([rule, R.is_complete("STATE")])).orderBy("ordinal").collect()
     assert (result[0]["passed_rows"], result[0]["scope_rows"]) == (typed.where(sql).count(), typed.count())
     assert result[1]["scope_rows"] == feed.count()
+
+
+def test_current_record_moves_whole_rows_once(spark):
+    # Rows made up for the test.
+    rows = [("a", 1, 1, "x"), ("a", 1, 2, "y"), ("a", 3, 1, "z"), ("a", 90 * 86_400, 1, "w"), ("b", 5, 1, "v"), (None, 5, 1, "u")]
+    df = spark.createDataFrame(rows, "id string, s long, line long, v string").withColumn("landed", F.timestamp_seconds("s"))
+    found = series.with_current(df, "id", "landed", ["line"], ["v"])
+    assert sorted((r["id"], r["s"], r["line"], r["current"] and r["current"]["v"]) for r in found.collect()) == [
+        ("a", 1, 1, None), ("a", 1, 2, None), ("a", 3, 1, "y"), ("a", 90 * 86_400, 1, "z"), ("b", 5, 1, None)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Join") == 1 and plan.count("Scan") == 2
