@@ -16,22 +16,37 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecheck.operators.membership import lookup_join
+from tablecheck.operators.membership import fits_broadcast, lookup_join
+from tablecheck.session import stored
 
 RECORD_COLUMNS = ["DISTIBUTOR_ID", "STATE", "GENDER", "AGE", "SALARY"]
 MICROS_PER_DAY = 86_400_000_000
 
 
+def without_repeats(feed: DataFrame) -> DataFrame:
+    """`feed` with one row of each set of equal rows.
+
+    Repeats are rare, so a hash of each row is counted first, and only rows whose hash
+    occurs again are moved and compared; all others stay where they were read. If the
+    repeated hashes are too many to broadcast, all rows are moved."""
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in feed.columns]).alias("__row")
+    again = stored(feed.select(row).groupBy("__row").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__row"), "repeated-rows")
+    if not fits_broadcast(again):
+        return feed.dropDuplicates()
+    hashed = feed.select("*", row)
+    once = hashed.join(F.broadcast(again), "__row", "left_anti").select(*feed.columns)
+    return once.unionByName(hashed.join(F.broadcast(again), "__row", "left_semi").select(*feed.columns).dropDuplicates())
+
+
 def latest_deliveries(feed: DataFrame) -> DataFrame:
     """Rows of each file's latest delivery, exact repeats removed.
 
     Rows are joined with their file's latest landing first, so older
-    deliveries are gone before the shuffle on all columns that removes
-    repeats. The per-file side is broadcast if its measured size allows;
+    deliveries are gone before repeats are looked for. The per-file side is broadcast if its measured size allows;
     else the join is salted, which spreads one huge file over many tasks."""
     latest = feed.groupBy("src_file").agg(F.max("landed_at").alias("__latest"))
     kept = lookup_join(feed, "src_file", latest, "src_file", how="inner").where(F.col("landed_at") == F.col("__latest"))
-    return kept.select(*feed.columns).dropDuplicates(feed.columns)
+    return without_repeats(kept.select(*feed.columns))
 
 
 def deliveries(feed: DataFrame) -> DataFrame:

@@ -72,3 +72,10 @@ def test_retired_rows(spark):
         "DISTIBUTOR_ID string, channel string, home_state string, registered_on date, retired_on date")
     out = FD.retired_rows(feed(spark), registry).collect()
     assert len(out) == 4 and {r["DISTIBUTOR_ID"] for r in out} == {"DST-1"}
+
+
+def test_rows_that_do_not_repeat_stay_where_they_are(spark):
+    latest = FD.latest_deliveries(feed(spark))
+    once = latest._jdf.queryExecution().sparkPlan().children().head().toString()
+    assert "LeftAnti" in once and "Aggregate" not in once.split("LeftAnti")[0]
+    assert FD.without_repeats(feed(spark)).count() == len(set(ROWS))
