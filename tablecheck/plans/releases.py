@@ -108,8 +108,10 @@ def publish_distributor_records(spark: SparkSession, data_dir: str) -> DataFrame
     feed, rules, registry = distributor_inputs(spark, data_dir)
     folder = run_folder(spark, "distributor-release")
     repaired = repair_records(latest_deliveries(feed), registry)
-    checked = _stored(failed_ordinals(repaired, rules, registry=registry), f"{folder}/checked")
     clean = F.size("failed") == 0
+    # Only quarantined rows are wanted as delivered.
+    checked = _stored(failed_ordinals(repaired, rules, registry=registry)
+                      .withColumn("delivered", F.when(~clean, F.col("delivered"))), f"{folder}/checked")
     where_from = [c for c in FEED_COLUMNS if c not in RECORD_COLUMNS]
     checked.where(~clean).select(*where_from, "delivered.*", "failed").write.parquet(f"{folder}/quarantine")
     return _stored(checked.where(clean).select(*FEED_COLUMNS), f"{folder}/published")
