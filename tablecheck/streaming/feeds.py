@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from tablecheck.functions.time import utc_midnight
-from tablecheck.operators.feed import MASTER_COLUMNS, _winner_struct
+from tablecheck.operators.feed import MASTER_COLUMNS, _winner_struct, without_repeats
 from tablecheck.operators.rules import Rule
 from tablecheck.operators.verify import verify
 from tablecheck.sources.versioned import KeyedTable
@@ -117,7 +117,7 @@ def drop_repeats_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> Dat
     spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct()
+        fresh = without_repeats(batch)
         written = _before(spark, out_dir, batch_id)
         first, last = batch.agg(F.min("landed_at"), F.max("landed_at")).first()
         if written is not None:
