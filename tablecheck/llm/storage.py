@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +18,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def open_storage(uri: str):
-    """(Arrow file system, path) of a folder or file that every executor can reach."""
-    from pyarrow import fs
-    if re.match("file:/", uri) or "://" not in uri:
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
-    return fs.FileSystem.from_uri(uri)
-
-
 def id_remainder(id_col: str, modulus: int) -> Column:
     """CRC-32 of the id's decimal text modulo `modulus`; a missing id counts as empty text."""
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % modulus

@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.llm.storage import open_storage, written
-from tablecheck.session import run_folder
+from tablecheck.llm.storage import written
+from tablecheck.session import open_storage, run_folder
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 

@@ -9,7 +9,7 @@ from tablecheck.operators.verify import verify
 from tablecheck.sources.landing import header_drift, parse_lines
 from tablecheck.sources.readers import read_csv, read_table
 from tablecheck.sources.requests import parse_requests
-from tablecheck.sources.writers import write_csv_parts
+from tablecheck.sources.writers import report_name, write_csv_parts, write_reports
 from tablecheck.plans.sinks import csv_round_trip
 from tablecheck.plans.validation import validate_csv
 
@@ -131,3 +131,14 @@ def test_csv_parts_are_validated_with_empty_fields_missing(spark, tmp_path):
     report = validate_csv(spark, folder, rules, "FILE", report_dir=str(tmp_path / "report"))
     assert [r["Result"] for r in report.orderBy("ordinal").collect()] == ["Failure", "Failure", "Success"]
     assert read_csv(spark, str(tmp_path / "report")).count() == 3
+
+
+def test_each_file_gets_its_own_report(spark, tmp_path):
+    long = "s3://bucket/" + "x" * 300 + ".csv"
+    results = spark.createDataFrame([("a/b.csv", 2, "Failure"), ("a/b.csv", 1, "Success"), (long, 1, None)],
+                                    "file_path string, ordinal int, status string")
+    folder = write_reports(results, str(tmp_path / "reports"), "file_path", "ordinal")
+    read = lambda name: open(os.path.join(folder, report_name(name))).read()
+    assert read("a/b.csv") == "ordinal,status\n1,Success\n2,Failure\n"
+    assert read(long) == "ordinal,status\n1,\n"
+    assert len(os.listdir(folder)) == 2
