@@ -206,9 +206,10 @@ def quarantine_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both are written as Parquet below the checkpoint folder: `validated`
     holds the clean rows, `quarantine` the others with their failed rules.
-    The union of the two written tables is returned."""
+    The union of the two written tables is returned. The rules are checked
+    once for both."""
     feed, rules, registry = distributor_inputs(spark, data_dir)
-    split = quarantine_rows(feed, rules, registry)
+    split = stored(quarantine_rows(feed, rules, registry), "checked-rows")
     base = run_folder(spark, "quarantine")
     split.where("clean").write.parquet(f"{base}/validated")
     split.where("NOT clean").write.parquet(f"{base}/quarantine")

@@ -1,10 +1,12 @@
 """Released tables, and what is set aside, on rows made up for the tests."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from tablecheck.operators.drift import value_drift
-from tablecheck.plans import rates, releases
-from tablecheck.plans.tables import RATE_KEYS, RATE_VALUES
+from tablecheck.plans import rates, releases, validation
+from tablecheck.plans.tables import RATE_KEYS, RATE_VALUES, load
 
 SCHEMA = ", ".join(f"{c} string" for c in [*RATE_KEYS, *RATE_VALUES])
 
@@ -53,3 +55,14 @@ def test_drift_is_symmetric_and_needs_numbers(spark):
     assert drift("abc") == {("1", "word"): 0.666666667, ("1", "amount"): 0.5, ("2", "word"): 0.5, ("2", "amount"): None}
     assert drift("ba") == {("1", "word"): 0.666666667, ("1", "amount"): 0.5}
     assert drift("a") == {}
+
+
+def test_rows_are_checked_once_for_both_tables(spark, sf0001, monkeypatch):
+    # A result that differs each time it is computed, made up for the test.
+    chance = F.udf(lambda: random.random() < 0.5, "boolean").asNondeterministic()
+    checked = validation.quarantine_rows
+    monkeypatch.setattr(validation, "quarantine_rows", lambda *a: checked(*a).withColumn("clean", chance()))
+    found = validation.quarantine_failing_rows(spark, sf0001)
+    feed = load(spark, sf0001, "distributor_feed")
+    assert found.select("src_file", "line_no", "landed_at").exceptAll(feed.select("src_file", "line_no", "landed_at")).isEmpty()
+    assert found.count() == feed.count()
