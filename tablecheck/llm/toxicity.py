@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tablecheck.llm.shingles import word_hashes
 from tablecheck.llm.storage import id_remainder, written
+from tablecheck.operators.membership import fits_broadcast
 
 #: Texts that one task trains the network on, about, and tasks that add up what the others changed.
 PART_TEXTS, SUMS = 8_000, 2
@@ -30,6 +31,9 @@ BUCKETS, DIMENSIONS, WIDTHS, FILTERS = 1 << 15, 16, (1, 2, 3), 16
 #: Passes over the first part and least steps on it; texts in a step, step length, pull towards 0.
 EPOCHS, MIN_STEPS, BATCH, LEARNING_RATE, DECAY = 4, 300, 32, 0.05, 5e-3
 
+#: Labelled documents that every task may be given; each takes some 20 bytes.
+LABEL_LIMIT = 1 << 22
+
 #: Share of the words that a training step doesn't see, so that no single one is relied on.
 HIDDEN_SHARE = 0.5
 
@@ -248,7 +252,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
             words = pa.array([word_buckets(t.as_py()).astype(np.uint16).tobytes() for t in batch.column(0)], pa.binary())
             yield pa.RecordBatch.from_arrays([words, *batch.columns[1:]], names=["words", "lang", "doc_id"])
 
-    # Buckets take a third of the text's bytes, so they are what moves to the labels.
+    # Labels move to the texts. Where they are too many for that, the buckets move, which take a third of the text's bytes.
+    if fits_broadcast(labels, LABEL_LIMIT):
+        labels = F.broadcast(labels)
     words = docs.select("text", F.coalesce("lang", F.lit("")).alias("lang"), "doc_id").mapInArrow(
         buckets, "words binary, lang string, doc_id " + dict(docs.dtypes)["doc_id"])
     return (words.join(labels, "doc_id").groupBy("words").agg(F.min(F.struct("doc_id", "lang", "label")).alias("first"))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecheck.llm import (bpe, components, decontamination, jaccard, language, lm, pseudonyms, quality, sharding,
-                            shingles, topk, warc)
+                            shingles, topk, toxicity, warc)
 
 DOCS = "doc_id long, text string, size int, score string"  # the last two clash with result names
 
@@ -438,3 +438,16 @@ def test_dates_are_permuted_without_collisions(spark):
     days = spark.range(0, 146097, 29).select("id", F.expr("cast(date_add(date'1800-01-01', cast(id as int)) as string)").alias("text"))
     changed = pseudonyms.pseudonymise(days, "k").select("text").distinct()
     assert changed.count() == days.count() and changed.filter("try_to_timestamp(text) is null").count() == 0
+
+
+def test_labels_are_sent_to_the_texts(spark):
+    docs = spark.createDataFrame([(1, "one", "en"), (2, "two", None)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for labels above Spark's own limit
+    try:
+        texts = toxicity.labelled_texts(docs, labels)
+        assert "BroadcastHashJoin" in texts._jdf.queryExecution().sparkPlan().toString()
+        assert [r["label"] for r in texts.collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
