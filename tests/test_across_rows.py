@@ -87,6 +87,23 @@ def test_dependencies_equal_trying_all_sets(spark):
         (tuple(names[i] for i in left), names[right]): e for (left, right), e in want.items()}
 
 
+@pytest.mark.parametrize("task_rows", [20, 300])
+def test_dependencies_ruled_out_by_parts_are_not_counted_over_all_rows(spark, monkeypatch, task_rows):
+    df = spark.createDataFrame([(i % 200, i % 3, i, i % 200 // 2) for i in range(3000)], "id int, few int, row int, half int").repartition(2)
+    usual = {tuple(map(str, r)) for r in dependencies.dependencies(df, ["id", "few"], df.columns, 0.02).collect()}
+    assert usual == {("['id']", "half", "0.0")}
+    monkeypatch.setattr(dependencies, "TASK_ROWS", task_rows)
+    errors, counted = dependencies._errors, []
+
+    def recorded(hashed, candidates, within=()):
+        counted.extend([] if within else candidates)
+        return errors(hashed, candidates, within)
+
+    monkeypatch.setattr(dependencies, "_errors", recorded)
+    assert usual == {tuple(map(str, r)) for r in dependencies.dependencies(df, ["id", "few"], df.columns, 0.02).collect()}
+    assert (("id", "few"), "row") not in counted and (("few",), "half") not in counted
+
+
 def test_nearest_entries_equal_comparing_all(spark):
     def distance(a, b):
         row = list(range(len(b) + 1))
