@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tablecheck.operators import rules as R
 from tablecheck.operators.verify import verify
 from tablecheck.plans import landing, profiles, rates
 from tablecheck.plans.tables import RATE_KEYS, load
+from tablecheck.sources import quoted
 from tablecheck.sources.quoted import read_quoted_csv
 
 
@@ -36,6 +38,20 @@ def test_records_do_not_depend_on_file_splits(spark, tmp_path, split):
             spark.conf.set(name, value)
 
 
+def test_quotes_are_counted_where_lines_are_read():
+    rng = random.Random(3)
+    parts = sorted(rng.randrange(6) for _ in range(60))
+    lines = [{"file": "f", "part": p, "part_id": p, "position": i, "line": "", "quotes": rng.randrange(2)} for i, p in enumerate(parts)]
+    cuts = [0, 1, 9, 9, 30, 60]
+    found = [r for b in quoted._placed(pa.RecordBatch.from_pylist(lines[i:j], schema=pa.schema(
+        {"file": pa.string(), "part": pa.int64(), "part_id": pa.int64(), "position": pa.int64(), "line": pa.string(), "quotes": pa.int64()}))
+        for i, j in zip(cuts, cuts[1:])) for r in b.to_pylist()]
+    for i, (r, line) in enumerate(zip(found, lines, strict=True)):
+        before = {j: sum(x["quotes"] for x in lines[:j] if x["part"] == line["part"]) % 2 for j in range(i + 1) if parts[j] == parts[i]}
+        latest = [max((j for j, odd in before.items() if odd == parity), default=None) for parity in (0, 1)]
+        assert (r["position"], r["before"], r["even"], r["odd"]) == (i, before[i], *latest)
+
+
 def test_tree_difference_equals_symmetric_difference(spark, sf001):
     a, b = load(spark, sf001, "rate_extract"), load(spark, sf001, "rate_published")
     h = F.xxhash64(*RATE_KEYS)
