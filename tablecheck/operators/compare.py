@@ -11,8 +11,6 @@ pass by unpivoting them to (column_name, value) where their key's rows meet.
 
 from __future__ import annotations
 
-import functools
-import operator
 from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -56,7 +54,7 @@ def is_column_equal(a: DataFrame, b: DataFrame, keys: Sequence[str], column: str
 HEAVY_KEY_ROWS = 100_000
 
 # Rows that one task unpivots, about; each becomes a cell for every value column.
-TASK_ROWS = 50_000
+TASK_ROWS = 10_000
 
 
 def compared_cells(a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str],
@@ -77,15 +75,17 @@ def compared_cells(a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequ
         return df.select(*keys, SIDE, cell).groupBy(*keys, "column_name", "value").agg(
             (F.min(SIDE) == 0).alias("in_a"), (F.max(SIDE) == 1).alias("in_b"))
 
-    per_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    heavy = per_key.where(F.col("__n") > heavy_rows).select(*[F.col(f"`{k}`").alias(f"__{k}") for k in keys])
+    # Counted by hash: should two keys share one, both are treated as the larger group is.
+    hashed = F.xxhash64(*[F.col(f"`{k}`") for k in keys]).alias("__key")
+    per_key = rows.select(hashed).groupBy("__key").agg(F.count(F.lit(1)).alias("__n"))
+    heavy = per_key.where(F.col("__n") > heavy_rows).select("__key")
     total, n_heavy = per_key.agg(F.coalesce(F.sum("__n"), F.lit(0)), F.count_if(F.col("__n") > heavy_rows)).first()
     tasks = max(a.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_ROWS))
     if not n_heavy:
         return cells(rows.repartition(tasks, *keys))
-    same = functools.reduce(operator.and_, [F.col(f"`{k}`").eqNullSafe(F.col(f"`__{k}`")) for k in keys])
-    return cells(rows.join(heavy, same, "left_anti").repartition(tasks, *keys)).unionByName(
-        cells(rows.join(heavy, same, "left_semi")))
+    keyed = rows.select("*", hashed)
+    return cells(keyed.join(heavy, "__key", "left_anti").repartition(tasks, *keys)).unionByName(
+        cells(keyed.join(heavy, "__key", "left_semi")))
 
 
 def column_set_differences(a: DataFrame, b: DataFrame, keys: Sequence[str],

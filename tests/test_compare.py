@@ -87,3 +87,9 @@ def test_cells_are_compared_by_more_tasks_when_there_are_more_rows(spark, monkey
     cells = C.compared_cells(rows, rows, ["k"], ["v"])
     assert re.search(r"hashpartitioning\(k#\d+L?, 125\)", cells._jdf.queryExecution().toString())
     assert cells.where("in_a AND in_b").count() == 1000
+
+
+def test_a_task_compares_the_cells_of_few_rows(spark):
+    rows = spark.range(200_000).selectExpr("id AS k", "'1' AS v")
+    plan = C.compared_cells(rows, rows, ["k"], ["v"])._jdf.queryExecution().toString()
+    assert int(re.search(r"hashpartitioning\(k#\d+L?, (\d+)\)", plan)[1]) >= 40
