@@ -10,7 +10,7 @@ from tablecheck.operators import feed as FD
 from tablecheck.operators.normalize import apply_to_columns as apply_fn, trim_columns as trim_fn
 from tablecheck.operators.series import with_current
 from tablecheck.plans.tables import RECORD_COLUMNS, load
-from tablecheck.session import run_folder
+from tablecheck.session import reading_small_parts, run_folder
 from tablecheck.sources.versioned import KeyedTable
 
 
@@ -41,7 +41,7 @@ def latest_distributor_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed's current records into a distributor master table
     (a new table below the checkpoint folder) and return the table."""
     master = KeyedTable(spark, run_folder(spark, "distributor-master"), ["DISTIBUTOR_ID"])
-    return upsert_master(master, FD.latest_records(_feed(spark, data_dir)))
+    return upsert_master(master, FD.latest_records(_feed(reading_small_parts(spark), data_dir)))
 
 
 def check_against_current_record(spark: SparkSession, data_dir: str) -> DataFrame:

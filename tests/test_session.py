@@ -1,6 +1,7 @@
 """Job folders live below the session's checkpoint folder, one per run."""
 
-from tablecheck.session import checkpoint_root, run_folder
+from tablecheck.plans import feed
+from tablecheck.session import checkpoint_root, reading_small_parts, run_folder
 
 
 def test_run_folders_are_new_and_below_the_checkpoint_root(spark):
@@ -8,3 +9,19 @@ def test_run_folders_are_new_and_below_the_checkpoint_root(spark):
     assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
     a, b = run_folder(spark, "report"), run_folder(spark, "report")
     assert a != b and a.startswith(root + "/report-") and b.startswith(root + "/report-")
+
+
+def test_small_parts_leave_other_settings_alone(spark):
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    small = reading_small_parts(spark, "1m")
+    assert small.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+    assert small.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
+def test_current_records_are_sorted_in_small_parts(spark, sf0001, monkeypatch):
+    seen, latest = [], feed.FD.latest_records
+    monkeypatch.setattr(feed.FD, "latest_records", lambda df: seen.append(df.sparkSession) or latest(df))
+    feed.latest_distributor_record(spark, sf0001).createOrReplaceTempView("current_records")
+    assert spark.table("current_records").count() > 0
+    assert [s.conf.get("spark.sql.files.maxPartitionBytes") for s in seen] == ["4m"]
