@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablecheck.operators.rules import load_rule_set
 from tablecheck.plans.tables import RECORD_COLUMNS, load
 from tablecheck.plans.validation import DISTRIBUTOR
-from tablecheck.session import run_folder
+from tablecheck.session import reading_small_parts, run_folder
 from tablecheck.streaming import feeds as S
 from tablecheck.streaming.corrections import overdue_corrections_stream
 
@@ -65,8 +65,8 @@ def stream_drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_distributor_record(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "stream-latest-record")
-    return S.latest_record_stream(stream_of(spark, data_dir, "distributor_feed"),
-                                  f"{base}/master", f"{base}/checkpoint")
+    return S.latest_record_stream(stream_of(reading_small_parts(spark), data_dir, "distributor_feed"),
+                                  f"{base}/master", f"{base}/checkpoint", spark)
 
 
 def stream_overdue_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

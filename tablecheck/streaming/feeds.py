@@ -136,14 +136,15 @@ def drop_repeats_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> Dat
 
 # -- current record per id -----------------------------------------------------
 
-def latest_record_stream(stream: DataFrame, master_dir: str, checkpoint: str) -> DataFrame:
+def latest_record_stream(stream: DataFrame, master_dir: str, checkpoint: str, spark: SparkSession | None = None) -> DataFrame:
     """Keep a master table of the current record per id up to date.
 
     Spark keeps, per id, the greatest (landed_at, line_no, src_file) row and
     the row count as streaming state; each micro-batch's updated ids replace
     their rows in the master table. Only the buckets of these ids are written,
-    as version <batch id>, so a replayed batch writes the same version."""
-    spark = stream.sparkSession
+    as version <batch id>, so a replayed batch writes the same version. The table is
+    read in session `spark`, by default that of the stream."""
+    spark = spark or stream.sparkSession
     agg = (stream.where(F.col("DISTIBUTOR_ID").isNotNull()).groupBy("DISTIBUTOR_ID")
            .agg(F.max(_winner_struct()).alias("w"), F.count(F.lit(1)).alias("records")))
     updates = agg.select("DISTIBUTOR_ID", "w.STATE", "w.GENDER", "w.AGE", "w.SALARY", "w.src_file",

@@ -1,6 +1,6 @@
 """Job folders live below the session's checkpoint folder, one per run."""
 
-from tablecheck.plans import feed
+from tablecheck.plans import feed, streams
 from tablecheck.session import checkpoint_root, reading_small_parts, run_folder
 
 
@@ -25,3 +25,11 @@ def test_current_records_are_sorted_in_small_parts(spark, sf0001, monkeypatch):
     feed.latest_distributor_record(spark, sf0001).createOrReplaceTempView("current_records")
     assert spark.table("current_records").count() > 0
     assert [s.conf.get("spark.sql.files.maxPartitionBytes") for s in seen] == ["4m"]
+
+
+def test_streamed_current_records_are_sorted_in_small_parts(spark, sf0001, monkeypatch):
+    seen, latest = [], streams.S.latest_record_stream
+    monkeypatch.setattr(streams.S, "latest_record_stream", lambda stream, *args: seen.append(stream.sparkSession) or latest(stream, *args))
+    streams.stream_latest_distributor_record(spark, sf0001).createOrReplaceTempView("streamed_records")
+    assert spark.table("streamed_records").count() > 0
+    assert [s.conf.get("spark.sql.files.maxPartitionBytes") for s in seen] == ["4m"]
