@@ -26,9 +26,12 @@ from pyspark.sql import functions as F
 
 from tablecheck.operators.membership import lookup_join
 from tablecheck.operators.partitioning import spread
-from tablecheck.session import run_folder
+from tablecheck.session import reading_many_files, run_folder
 
 BYTE_ORDER_MARK = "\ufeff"
+# Lines in one stored file. Tasks read whole small files, the largest ones together, so
+# files of very different sizes would leave most lines to one task.
+STORED_LINES = 10_000
 # One CSV field, preceded by its separating comma (a comma is prepended to
 # each line so that every field, the first included, has one).
 # Written as an unrolled loop so long fields never recurse in the matcher.
@@ -154,14 +157,14 @@ def file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of all text files below `folder`, in the form that `parse_lines` takes.
 
     line_no is 1 for a file's first line; the others have larger numbers with gaps.
-    Large files are read in several tasks. The lines are stored once in the shared
-    folder, since their positions depend on how the scan was split."""
-    lines = spark.read.options(recursiveFileLookup="true", lineSep="\n").text(folder).select(
+    Large files are read in several tasks, many small ones in one. The lines are stored once
+    in the shared folder, since their positions depend on how the scan was split."""
+    lines = reading_many_files(spark).read.options(recursiveFileLookup="true", lineSep="\n").text(folder).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("block_start"), F.col("value").alias("line"),
         F.monotonically_increasing_id().alias("position"))
     stored = run_folder(spark, "file-lines")
-    lines.write.parquet(stored)
+    lines.write.option("maxRecordsPerFile", STORED_LINES).parquet(stored)
     lines = spark.read.schema(lines.schema).parquet(stored)
     first = lines.where("block_start = 0").groupBy("file_path").agg(F.min("position").alias("position"))
     marked = lines.join(first.select("position", F.lit(True).alias("is_first")), "position", "left")

@@ -1,7 +1,7 @@
 """Job folders live below the session's checkpoint folder, one per run."""
 
 from tablecheck.plans import feed, streams
-from tablecheck.session import checkpoint_root, reading_small_parts, run_folder
+from tablecheck.session import checkpoint_root, reading_many_files, reading_small_parts, run_folder
 
 
 def test_run_folders_are_new_and_below_the_checkpoint_root(spark):
@@ -19,6 +19,14 @@ def test_small_parts_leave_other_settings_alone(spark):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
 
 
+def test_many_files_leave_other_settings_alone(spark):
+    usual = spark.conf.get("spark.sql.files.openCostInBytes")
+    many = reading_many_files(spark)
+    assert many.conf.get("spark.sql.files.openCostInBytes") == "256k"
+    assert many.conf.get("spark.sql.files.maxPartitionBytes") == spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == usual
+
+
 def test_current_records_are_sorted_in_small_parts(spark, sf0001, monkeypatch):
     seen, latest = [], feed.FD.latest_records
     monkeypatch.setattr(feed.FD, "latest_records", lambda df: seen.append(df.sparkSession) or latest(df))

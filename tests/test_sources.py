@@ -2,10 +2,12 @@
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tablecheck.operators.rules import is_complete, is_trimmed, numbered
 from tablecheck.operators.verify import verify
+from tablecheck.sources import landing
 from tablecheck.sources.landing import header_drift, parse_lines
 from tablecheck.sources.readers import read_csv, read_table
 from tablecheck.sources.requests import parse_requests
@@ -142,3 +144,13 @@ def test_each_file_gets_its_own_report(spark, tmp_path):
     assert read("a/b.csv") == "ordinal,status\n1,Success\n2,Failure\n"
     assert read(long) == "ordinal,status\n1,\n"
     assert len(os.listdir(folder)) == 2
+
+
+def test_lines_of_uneven_files_are_stored_evenly(spark, tmp_path):
+    for i in range(400):
+        (tmp_path / f"small-{i}.csv").write_text(f"a,b\n{i},x\n")
+    (tmp_path / "large.csv").write_text("a,b\n" + "1,y\n" * 25_000)
+    lines = landing.file_lines(spark, str(tmp_path))
+    assert (lines.count(), lines.where("line_no = 1 AND line = 'a,b'").count()) == (25_801, 401)
+    stored = [pq.read_metadata(f.removeprefix("file:").replace("///", "/")).num_rows for f in lines.inputFiles()]
+    assert max(stored) <= landing.STORED_LINES and len(stored) < 10
