@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import copy
 import itertools
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +60,17 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def words_of_all(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of each text, as `words_of` gives them, one text after another, and their numbers."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    words = lists.flatten().cast(pa.binary())
+    # White space at the start or end of a text leaves an empty string there.
+    full = pc.greater(pc.binary_length(words), 0)
+    before = np.append(0, np.cumsum(full.to_numpy(zero_copy_only=False)))
+    ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+    return words.filter(full), np.diff(before[ends])
+
+
 # ---- network ---------------------------------------------------------------
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -240,21 +251,11 @@ class GatedNetwork:
 def word_counts(docs: DataFrame) -> DataFrame:
     """word (binary) and its count n over all texts, with one `END` for each text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-
-        def flush() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                               names=["word", "n"])
-            counts.clear()
-            return batch
-
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(words_of(text.as_py()))
-                counts[END] += 1
-                if len(counts) > 500_000:
-                    yield flush()
-        yield flush()
+            found = pc.value_counts(words_of_all(batch.column(0))[0])
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays([found.field("values"), pa.array([END], pa.binary())]),
+                                              pa.concat_arrays([found.field("counts"), pa.array([batch.num_rows], pa.int64())])],
+                                             names=["word", "n"])
 
     return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -263,7 +264,7 @@ class Lexicon:
     """Frequent words in order of their counts; the first have weights in the network."""
 
     def __init__(self, words: list[bytes], counts: np.ndarray, n_tokens: int, n_words: int) -> None:
-        self.rank = {w: i for i, w in enumerate(words)}
+        self.words = pa.array(words, pa.binary())
         self.counts, self.n_tokens, self.n_words = counts, n_tokens, n_words
         self.modelled = min(len(words), CLASSES * CLASS_WORDS)
         self.rare_tokens = n_tokens - int(counts[:self.modelled].sum())
@@ -271,9 +272,17 @@ class Lexicon:
 
     def ranks(self, text: str | None) -> tuple[np.ndarray, list[bytes]]:
         """Rank of every word of the text and its end, -1 if it is not in the lexicon, and the words that are not."""
-        words = [*words_of(text), END]
-        rank = np.fromiter(map(self.rank.get, words, itertools.repeat(-1)), np.int32, len(words))
-        return rank, [words[i] for i in np.flatnonzero(rank < 0).tolist()]
+        rank, _, others = self.ranks_of_all(pa.array([text], pa.string()))
+        return rank, others[0].as_py()
+
+    def ranks_of_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """The ranks of each text, one text after another, where each text's begin and end, and each text's other words."""
+        words, sizes = words_of_all(texts)
+        rank = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
+        borders = np.append(0, np.cumsum(sizes))
+        other = rank < 0
+        others = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(other))[borders], pa.int32()), words.filter(pa.array(other)))
+        return np.insert(rank, borders[1:], 0), borders + np.arange(len(borders)), others
 
     def ids(self, rank: np.ndarray) -> np.ndarray:
         """Network ids of ranks."""
@@ -305,8 +314,10 @@ def training_parts(training: DataFrame, lexicon: Lexicon) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = known.value
         for batch in batches:
-            ids = [lexicon.ids(lexicon.ranks(t.as_py())[0]).astype(np.uint16).tobytes() for t in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary())],
+            rank, borders, _ = lexicon.ranks_of_all(batch.column(2))
+            ids = lexicon.ids(rank).astype(np.uint16)
+            texts = [ids[i:j].tobytes() for i, j in itertools.pairwise(borders.tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.binary())],
                                              names=["part", "place", "ids"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -391,17 +402,15 @@ def score_texts(docs: DataFrame, counts: DataFrame, lexicon: Lexicon, network: G
         log_count = np.log10(lexicon.counts + SMOOTHING)
         for whole in batches:
             for batch in (whole.slice(at, 2048) for at in range(0, whole.num_rows, 2048)):
-                found = [lexicon.ranks(t.as_py()) for t in batch.column(1)]
-                ranks = [r for r, _ in found]
-                logp = network.score([lexicon.ids(r) for r in ranks]) / np.log(10)
-                held = [r[r >= 0] for r in ranks]
-                columns = [pa.array([len(r) for r in ranks], pa.int64()),
-                           pa.array([int((lexicon.counts[r] > 0).sum()) for r in held], pa.int64()),
-                           pa.array([log_count[r].sum() for r in held], pa.float64()),
-                           pa.array(logp, pa.float64()),
-                           pa.array([log_count[r[r >= lexicon.modelled]].sum() for r in held], pa.float64()),
-                           pa.array([int(((r < 0) | (r >= lexicon.modelled)).sum()) for r in ranks], pa.int64()),
-                           pa.array([w for _, w in found], pa.list_(pa.binary()))]
+                rank, borders, others = lexicon.ranks_of_all(batch.column(1))
+                starts, held, rare = borders[:-1], rank >= 0, (rank < 0) | (rank >= lexicon.modelled)
+                logs = np.where(held, log_count[rank], 0.0)
+                # Every text has at least its end, so no sum is empty.
+                columns = [np.diff(borders), np.add.reduceat(held & (lexicon.counts[rank] > 0), starts, dtype=np.int64),
+                           np.add.reduceat(logs, starts),
+                           network.score(np.split(lexicon.ids(rank), starts[1:])) / np.log(10),
+                           np.add.reduceat(np.where(rare, logs, 0.0), starts), np.add.reduceat(rare, starts, dtype=np.int64)]
+                columns = [*map(pa.array, columns), others]
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names)
 
     names = ["doc_id", "n_tokens", "held_known", "held_log", "network_log", "rare_log", "n_rare", "others"]

@@ -8,6 +8,7 @@ import zipfile
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -202,6 +203,18 @@ def test_network_gradients_match_differences():
         assert (sides[0] - sides[1]) / 2e-5 == pytest.approx(grads[name][at], rel=1e-3)
 
 
+def test_words_of_many_texts_are_those_of_each():
+    texts = [*ODD_TEXTS, " a\x0b\x0cb\x1cC\x85  É\n", "\t", "", None, "Never seen"]
+    lexicon = lm.Lexicon([lm.END, b"a", b"seen"], np.array([3, 2, 1]), 6, 3)
+    words, sizes = lm.words_of_all(pa.array(texts, pa.string()))
+    assert words.to_pylist() == [w for t in texts for w in lm.words_of(t)]
+    assert sizes.tolist() == [len(lm.words_of(t)) for t in texts]
+    rank, borders, others = lexicon.ranks_of_all(pa.array(texts, pa.string()))
+    known = {lm.END: 0, b"a": 1, b"seen": 2}
+    assert [r.tolist() for r in np.split(rank, borders[1:-1])] == [[*(known.get(w, -1) for w in lm.words_of(t)), 0] for t in texts]
+    assert others.to_pylist() == [[w for w in lm.words_of(t) if w not in known] for t in texts]
+
+
 def test_scores_of_complete_texts(spark, monkeypatch):
     monkeypatch.setattr(lm, "LEXICON_WORDS", 60)
     docs = table(spark, [*ODD_TEXTS, *(" ".join(made_up_words(i, 200, 90)) for i in range(60))])
